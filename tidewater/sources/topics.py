@@ -74,8 +74,9 @@ def write_archive_segments(messages: DataFrame, path: str, segments: int) -> lis
     """Lay a topic table out as an archive of ``segments`` consecutive offset
     ranges per partition, one folder of files per range, written oldest first.
 
-    Streaming the result with one folder's files per trigger replays every
-    partition in offset order over several micro-batches, as a broker would.
+    Streaming the result (:func:`stream_archive` on ``archive_files(path)``)
+    replays every partition in offset order over several micro-batches, as a
+    broker would, since older folders are written, and so read, first.
     The ranges come from each partition's least and greatest offset, a small
     aggregate joined back by position, so no partition is sorted in one task.
     """
@@ -90,8 +91,11 @@ def write_archive_segments(messages: DataFrame, path: str, segments: int) -> lis
     written = []
     try:
         for s in range(segments):
-            out = f"{path}/segment={s:05d}"
+            out = f"{path}/segment-{s:05d}"
+            # One file per topic partition and range keeps each partition's
+            # messages in offset order however files are grouped into batches.
             (tagged.where(F.col("_segment") == s).drop("_segment")
+             .repartition("topic", "partition").sortWithinPartitions(*POSITION)
              .write.mode("errorifexists").parquet(out))
             written.append(out)
     finally:
@@ -99,6 +103,11 @@ def write_archive_segments(messages: DataFrame, path: str, segments: int) -> lis
     return written
 
 
+def archive_files(path: str) -> str:
+    """Glob of the part files written by :func:`write_archive_segments`."""
+    return f"{path}/*/*.parquet"
+
+
 def read_range(messages: DataFrame, start, end) -> DataFrame:
     """Replay a time range the way a broker's offsets-for-times lookup does.
 
