@@ -270,3 +270,55 @@ def batch_duration_model(spark, base):
 def slow_batch_outliers(spark, base):
     """Micro-batches far slower than their job's duration model."""
     return progress.slow_batch_outliers(load(spark, base, "batch_progress"))
+
+
+# --- export files and capacity ----------------------------------------------------------
+
+def line_hygiene(spark, base):
+    """Per export file: blank lines, byte-order marks, carriage returns,
+    invalid lines, lines repeating the one before, and the longest line."""
+    from tidewater.functions.json import is_json_text
+    from tidewater.functions.text import drop_one_cr, is_blank
+    from tidewater.operators.batching import previous_row
+
+    lines = load(spark, base, "beacon_lines").select("file_name", "line_no", "value")
+    paired = previous_row(lines, "line_no", ["value"], ["file_name"])
+    return paired.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(is_blank(F.col("value"))).alias("blank"),
+        F.count_if(F.col("value").startswith("\ufeff")).alias("with_bom"),
+        F.count_if(F.col("value").endswith("\r")).alias("with_cr"),
+        F.count_if(~is_json_text(drop_one_cr("value"))).alias("invalid"),
+        F.count_if(F.col("value") == F.col("prev_value")).alias("repeated"),
+        F.max(F.length("value")).cast("bigint").alias("max_chars"))
+
+
+def ingest_volume_forecast(spark, base, days: int = 7):
+    """Hourly message volume per topic for the day after the data ends.
+
+    Each hour of that day gets the mean volume of the same hour of day over
+    the last ``days`` days (hours without messages count as zero), scaled by
+    the ratio of the last ``days`` days to the ``days`` before them, so a
+    growing topic is planned for its growth."""
+    msgs = messages(spark, base)
+    hourly = msgs.groupBy("topic", F.date_trunc("hour", "timestamp").alias("hour")).agg(
+        F.count(F.lit(1)).alias("messages"))
+    ends = hourly.groupBy("topic").agg(F.max("hour").alias("_last"))
+    recent = (hourly.join(ends, "topic")
+              .withColumn("_age_days", F.floor((F.unix_seconds("_last") - F.unix_seconds("hour")) / 86400)))
+    window = recent.where(F.col("_age_days") < days)
+    before = recent.where((F.col("_age_days") >= days) & (F.col("_age_days") < 2 * days))
+    growth = (window.groupBy("topic").agg(F.sum("messages").alias("_now"))
+              .join(before.groupBy("topic").agg(F.sum("messages").alias("_before")), "topic", "left")
+              .select("topic", F.coalesce(F.try_divide(F.col("_now"), F.col("_before")), F.lit(1.0))
+                      .alias("growth")))
+    profile = (window.groupBy("topic", F.hour("hour").alias("hour_of_day"))
+               .agg((F.sum("messages") / F.lit(float(days))).alias("_mean")))
+    day = (ends.select("topic", "_last",
+                       F.explode(F.sequence(F.lit(1), F.lit(24))).alias("_ahead"))
+           .select("topic", (F.col("_last") + F.make_interval(hours=F.col("_ahead"))).alias("hour")))
+    return (day.withColumn("hour_of_day", F.hour("hour"))
+            .join(profile, ["topic", "hour_of_day"], "left").join(growth, "topic")
+            .select("topic", "hour",
+                    (F.coalesce(F.col("_mean"), F.lit(0.0)) * F.col("growth")).alias("forecast_messages"),
+                    "growth"))

@@ -15,6 +15,23 @@ from pyspark.sql import functions as F
 from tidewater.functions.text import drop_one_cr
 
 
+UTF8_BOM = b"\xef\xbb\xbf"
+
+
+def _file_heads(paths):
+    """For each file path, whether its bytes start with a UTF-8 byte-order mark."""
+    import pandas as pd
+    from pyarrow import fs
+
+    for pdf in paths:
+        starts = []
+        for path in pdf["_path"]:
+            filesystem, local = fs.FileSystem.from_uri(path)
+            with filesystem.open_input_stream(local) as stream:
+                starts.append(stream.read(3) == UTF8_BOM)
+        yield pd.DataFrame({"_path": pdf["_path"], "_bom": starts})
+
+
 def scan_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line of every file under ``root``: file_name (path relative to
     ``root``), line_no (1-based) and value.  Empty, blank, invalid and very
@@ -31,10 +48,16 @@ def scan_lines(spark: SparkSession, root: str) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first_row")))
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_base", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    # The line reader drops a byte-order mark at the start of a file; one
+    # small job over the file list reads each file's first bytes to put it back.
+    heads = raw.select("_path").distinct().mapInPandas(_file_heads, "_path string, _bom boolean")
     path = F.regexp_replace(F.col("_path"), "^file:(//)?", "")
     prefix = F.regexp_replace(F.lit(base), "^file:(//)?", "")
-    return (raw.join(splits, ["_path", "_block"])
+    line_no = F.col("_base") + F.col("_row") - F.col("_first_row") + 1
+    value = F.when((line_no == 1) & F.col("_bom"), F.concat(F.lit("\ufeff"), F.col("value"))) \
+        .otherwise(F.col("value"))
+    return (raw.join(splits, ["_path", "_block"]).join(heads, "_path")
             .select(F.when(path.startswith(prefix), F.substring(path, F.length(prefix) + 1, 1 << 30))
                     .otherwise(path).alias("file_name"),
-                    (F.col("_base") + F.col("_row") - F.col("_first_row") + 1).alias("line_no"),
-                    drop_one_cr("value").alias("value")))
+                    line_no.alias("line_no"),
+                    drop_one_cr(value).alias("value")))
