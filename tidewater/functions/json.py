@@ -176,6 +176,19 @@ def record_struct(v) -> Column:
     ))
 
 
+def type_probe(text) -> Column:
+    """A VARIANT of a record text for type checks only.
+
+    Spark's variant parser stores ``1.0`` as the decimal ``1``, which would
+    make a number written with a fraction look like an integer.  In this copy
+    every fraction made only of zeros becomes ``.5`` first, so numbers keep
+    the kind they were written with; text inside strings may change too, but
+    strings stay strings, so no kind changes.  Values must not be read from
+    it."""
+    marked = F.regexp_replace(_col(text), "(?<=[0-9])\\.0+(?![0-9eE])", ".5")
+    return F.try_parse_json(marked)
+
+
 def top_level_fields(v) -> Column:
     """Map of top-level key -> variant value of a record (last repeated key wins)."""
     return _col(v).try_cast("map<string,variant>")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.json import (event_time, json_kind, json_text_value, parse_record,
-                                      record_struct, string_field, top_level_fields)
+                                      record_struct, string_field, top_level_fields, type_probe)
 from tidewater.functions.text import JSON_WS_CLASS, decode_utf8, is_strict_utf8, strict_text
 from tidewater.operators.validate import with_validity
 
@@ -103,7 +103,7 @@ def infer_table(messages: DataFrame) -> DataFrame:
     Types merge as an aggregate with partial aggregation, so a hot key costs
     no more than any other and nothing is collected in one place."""
     fields = (records(messages)
-              .select(F.explode(top_level_fields(F.col("_rec"))).alias("field", "v")))
+              .select(F.explode(top_level_fields(type_probe(F.col("_text")))).alias("field", "v")))
     merged = fields.groupBy("field").agg(F.expr("schema_of_variant_agg(v)").alias("_vt"))
     return merged.select("field", spark_type_ddl(F.col("_vt")).alias("data_type"))
 
@@ -114,9 +114,10 @@ def field_type_profile(messages: DataFrame) -> DataFrame:
     Present kinds are counted from the exploded fields; ``missing`` is the
     topic's record count minus the field's present count, so no record is
     ever paired with a field it lacks."""
-    recs = records(messages).select("topic", "_rec")
+    recs = records(messages).select("topic", "_text")
     per_topic = recs.groupBy("topic").agg(F.count(F.lit(1)).alias("_records"))
-    present = (recs.select("topic", F.explode(top_level_fields(F.col("_rec"))).alias("field", "v"))
+    present = (recs.select("topic", F.explode(top_level_fields(type_probe(F.col("_text"))))
+                           .alias("field", "v"))
                .groupBy("topic", "field", json_kind(F.col("v")).alias("kind"))
                .agg(F.count(F.lit(1)).alias("records")))
     missing = (present.groupBy("topic", "field").agg(F.sum("records").alias("_present"))

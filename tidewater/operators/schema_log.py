@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.json import top_level_fields
+from tidewater.functions.json import top_level_fields, type_probe
 from tidewater.operators.batching import with_batches
 from tidewater.operators.records import records, spark_type_ddl
 
@@ -24,7 +24,7 @@ GROUP = ["topic", "partition"]
 
 def schema_evolution_log(messages: DataFrame, batch_size: int = 5000) -> DataFrame:
     batched = with_batches(messages.select("topic", "partition", "offset", "value"), batch_size)
-    recs = records(batched).select(*GROUP, "batch_no", "_rec")
+    recs = records(batched).select(*GROUP, "batch_no", type_probe(F.col("_text")).alias("_rec"))
     recs = recs.checkpoint(eager=True)
     per_batch = recs.groupBy(*GROUP, "batch_no").agg(F.count(F.lit(1)).alias("_recs"))
     so_far = Window.partitionBy(*GROUP).orderBy("batch_no").rowsBetween(Window.unboundedPreceding, 0)
