@@ -74,15 +74,24 @@ def heavy_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:
                     F.col("messages").cast("double").alias("approx_messages")))
 
 
-def hourly_devices(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact messages and approximate distinct keys per topic and UTC hour.
-
-    A HyperLogLog++ sketch per group keeps the state to a few kilobytes no
-    matter how many devices there are; its estimate is deterministic."""
-    keyed = messages.where(F.col("key").isNotNull())
-    return (keyed.groupBy("topic", F.date_trunc("hour", "timestamp").alias("hour"))
-            .agg(F.count(F.lit(1)).alias("messages"),
-                 F.approx_count_distinct(F.hex("key"), rsd).cast("double").alias("approx_devices")))
+def hourly_devices(messages: DataFrame, exact: bool = True, rsd: float = 0.01) -> DataFrame:
+    """Messages and distinct keys per topic and UTC hour.
+
+    By default the distinct count is exact: keys are first reduced to one row
+    per (topic, hour, key) with map-side combining, then counted, so the
+    shuffle carries distinct triples rather than messages.  With
+    ``exact=False`` a HyperLogLog++ sketch per group (a few kilobytes, a
+    deterministic estimate) replaces the second step; it can miss small
+    counts by one or two."""
+    keyed = messages.where(F.col("key").isNotNull()).withColumn(
+        "hour", F.date_trunc("hour", "timestamp"))
+    if not exact:
+        return (keyed.groupBy("topic", "hour")
+                .agg(F.count(F.lit(1)).alias("messages"),
+                     F.approx_count_distinct(F.hex("key"), rsd).cast("double").alias("approx_devices")))
+    per_key = keyed.groupBy("topic", "hour", "key").agg(F.count(F.lit(1)).alias("_n"))
+    return (per_key.groupBy("topic", "hour")
+            .agg(F.sum("_n").alias("messages"), F.count(F.lit(1)).cast("double").alias("approx_devices")))
 
 
 def size_quantiles(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -21,7 +21,11 @@ CSV_WRITE = {
     "encoding": "UTF-8",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
-CSV_READ = {**CSV_WRITE, "multiLine": "true", "mode": "FAILFAST"}
+# The writer puts nothing for a null and "" for an empty string.  The reader
+# maps an unquoted empty field to its null marker and a quoted one to the empty
+# string; a marker that never occurs in data keeps the two apart.
+CSV_READ = {**CSV_WRITE, "multiLine": "true", "mode": "FAILFAST", "nullValue": "\u0000",
+            "emptyValue": ""}
 
 PARQUET_ROWS_PER_FILE = 100_000
 
@@ -64,9 +68,7 @@ def write_objects(df: DataFrame, path: str, folder: str, body: str = "body",
 
 def read_objects(spark: SparkSession, path: str, folder: str) -> DataFrame:
     """Objects written by :func:`write_objects`: folder and body, one row per object."""
-    df = (spark.read.option("wholetext", "true")
-          .option("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
-          .text(path))
+    df = spark.read.text(path, wholetext=True)
     return df.select(F.col(folder).cast("string").alias("folder"),
                      F.regexp_replace("value", "\n\\z", "").alias("body"))
 
