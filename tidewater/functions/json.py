@@ -52,6 +52,73 @@ def json_text_value(text) -> Column:
                   F.variant_get(listed, "$[0]", "variant"))
 
 
+def with_json(df, text: str = "_text") -> "DataFrame":
+    """Add ``_valid`` (the text is exactly one JSON value) and ``_json`` (its
+    VARIANT, SQL null when not valid).
+
+    Both wrapper parses run once per row inside a generator.  A later filter
+    on ``_valid`` or ``_json`` cannot be pushed below a generator, so Spark
+    never re-evaluates the parses to filter first and project after."""
+    t = F.col(text)
+    parsed = df.select("*", F.inline(F.array(F.struct(
+        _in_list(t).alias("_listed"), _in_object(t).isNotNull().alias("_wrapped")))))
+    valid = F.coalesce(F.col("_listed").isNotNull() & F.col("_wrapped"), F.lit(False))
+    return (parsed.withColumn("_valid", valid)
+            .withColumn("_json", F.when(F.col("_valid"), F.variant_get("_listed", "$[0]", "variant")))
+            .drop("_listed", "_wrapped"))
+
+
+def with_record(df, value: str = "value") -> "DataFrame":
+    """Add ``_text`` (strict UTF-8 text or null), ``_valid`` and ``_rec``:
+    the VARIANT of a message that is exactly one JSON object, else null."""
+    staged = with_json(df.withColumn("_text", strict_text(value)))
+    return staged.withColumn("_rec", F.when(F.col("_valid") & is_object_text(F.col("_text")),
+                                            F.col("_json"))).drop("_json")
+
+
+SCALAR_KINDS = {
+    "string": lambda k: k == "STRING",
+    "bigint": lambda k: k.isin(*INTEGRAL_KINDS),
+    "double": lambda k: k.isin(*INTEGRAL_KINDS, "DOUBLE", "FLOAT") | k.startswith("DECIMAL"),
+}
+
+
+def extract(df, rec: str, fields: dict) -> "DataFrame":
+    """Add typed columns taken from the record variant ``rec``.
+
+    ``fields`` maps an output name to ``(path, type)``, type one of string,
+    bigint, double, text (a string's content or a number's text), timestamp
+    (event time: epoch milliseconds or ISO-8601 with zone) or object (true
+    when the value is a JSON object).  Work is staged so every path is looked
+    up once and every kind computed once: values, then kinds, then results."""
+    names = list(fields)
+    staged = df.select("*", *[F.variant_get(F.col(rec), path, "variant").alias(f"_v_{n}")
+                              for n, (path, _) in fields.items()])
+    staged = staged.select("*", *[F.schema_of_variant(F.col(f"_v_{n}")).alias(f"_k_{n}")
+                                  for n, (_, kind) in fields.items() if kind != "object"]
+                           + [F.try_variant_get(F.col(f"_v_{n}"), "$", "map<string,variant>").isNotNull()
+                              .alias(f"_k_{n}") for n, (_, kind) in fields.items() if kind == "object"])
+    out = []
+    for n, (_, kind) in fields.items():
+        v, k = F.col(f"_v_{n}"), F.col(f"_k_{n}")
+        number = k.isin(*INTEGRAL_KINDS, "DOUBLE", "FLOAT") | k.startswith("DECIMAL")
+        if kind in SCALAR_KINDS:
+            col = F.when(SCALAR_KINDS[kind](k), F.try_variant_get(v, "$", kind))
+        elif kind == "text":
+            col = (F.when(k == "STRING", F.variant_get(v, "$", "string"))
+                   .when(number, F.to_json(v)))
+        elif kind == "timestamp":
+            s = F.variant_get(v, "$", "string")
+            col = (F.when(k.isin(*INTEGRAL_KINDS), F.timestamp_millis(F.variant_get(v, "$", "bigint")))
+                   .when((k == "STRING") & F.regexp_like(s, F.lit(ISO_INSTANT)), F.try_to_timestamp(s)))
+        elif kind == "object":
+            col = k
+        else:
+            raise ValueError(f"unknown field type {kind!r}")
+        out.append(col.alias(n))
+    return staged.select(*[c for c in df.columns], *out)
+
+
 def is_json_message(value) -> Column:
     """True when message bytes are strict UTF-8 and exactly one JSON value."""
     return is_json_text(strict_text(value))

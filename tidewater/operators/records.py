@@ -10,23 +10,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.json import (event_time, json_kind, json_text_value, parse_record,
-                                      record_struct, string_field, top_level_fields, type_probe)
+from tidewater.functions.json import (extract, json_kind, json_text_value, top_level_fields,
+                                      type_probe, with_record)
 from tidewater.functions.text import JSON_WS_CLASS, decode_utf8, is_strict_utf8, strict_text
 from tidewater.operators.validate import with_validity
 
 
 def records(messages: DataFrame) -> DataFrame:
     """Keep records only, adding ``_text`` (the JSON text) and ``_rec`` (its VARIANT)."""
-    return (messages.withColumn("_text", strict_text("value"))
-            .withColumn("_rec", parse_record("value"))
-            .where(F.col("_rec").isNotNull()))
+    return with_record(messages).where(F.col("_rec").isNotNull()).drop("_valid")
+
+
+BEACON_FIELDS = {
+    "event_id": ("$.event_id", "string"), "device_id": ("$.device_id", "string"),
+    "ts": ("$.ts", "text"), "type": ("$.type", "string"), "rssi": ("$.rssi", "bigint"),
+    "battery": ("$.battery", "double"), "site": ("$.site", "string"),
+    "_props": ("$.props", "object"), "k": ("$.props.k", "bigint"), "fw": ("$.props.fw", "string"),
+    "_geo": ("$.props.geo", "object"), "lat": ("$.props.geo.lat", "double"),
+    "lon": ("$.props.geo.lon", "double"),
+}
 
 
 def parse(messages: DataFrame) -> DataFrame:
-    """Records with the declared beacon schema; other messages are left out."""
-    return records(messages).select("topic", "partition", "offset",
-                                    record_struct(F.col("_rec")).alias("record"))
+    """Records with the declared beacon schema; other messages are left out.
+    A field of another JSON type than declared, JSON null or absent is null."""
+    typed = extract(records(messages), "_rec", BEACON_FIELDS)
+    geo = F.when(F.col("_geo"), F.struct("lat", "lon"))
+    props = F.when(F.col("_props"), F.struct("k", "fw", geo.alias("geo")))
+    return typed.select("topic", "partition", "offset", F.struct(
+        "event_id", "device_id", "ts", "type", "rssi", "battery", "site",
+        props.alias("props")).alias("record"))
 
 
 def normalize(messages: DataFrame) -> DataFrame:
@@ -170,15 +183,14 @@ def repeated_keys(messages: DataFrame) -> DataFrame:
 def key_payload_mismatch(messages: DataFrame) -> DataFrame:
     """Records whose message key (valid UTF-8) differs from their device_id."""
     keyed = messages.where(F.col("key").isNotNull() & is_strict_utf8("key"))
-    recs = records(keyed).select("topic", "partition", "offset",
-                                 F.col("key").cast("string").alias("key_text"),
-                                 string_field(F.col("_rec"), "device_id").alias("device_id"))
+    recs = extract(records(keyed), "_rec", {"device_id": ("$.device_id", "string")}).select(
+        "topic", "partition", "offset", F.col("key").cast("string").alias("key_text"), "device_id")
     return recs.where(F.col("device_id").isNull() | (F.col("device_id") != F.col("key_text")))
 
 
 def with_event_time(messages: DataFrame) -> DataFrame:
     """Records with ``event_time`` from their ``ts`` field, where it has one."""
-    return (records(messages).withColumn("event_time", event_time(F.col("_rec")))
+    return (extract(records(messages), "_rec", {"event_time": ("$.ts", "timestamp")})
             .where(F.col("event_time").isNotNull()))
 
 
@@ -197,8 +209,8 @@ def late_messages(messages: DataFrame, threshold_seconds: float = 3600.0) -> Dat
 
 def dedupe_event_ids(messages: DataFrame) -> DataFrame:
     """One row per event_id: the copy that arrived first, and how many copies."""
-    ids = records(messages).select("topic", "partition", "offset", "timestamp",
-                                   string_field(F.col("_rec"), "event_id").alias("event_id"))
+    ids = extract(records(messages), "_rec", {"event_id": ("$.event_id", "string")}).select(
+        "topic", "partition", "offset", "timestamp", "event_id")
     first = F.min_by(F.struct("topic", "partition", "offset"),
                      F.struct("timestamp", "topic", "partition", "offset"))
     return (ids.where(F.col("event_id").isNotNull()).groupBy("event_id")
@@ -226,4 +238,5 @@ def decoded(messages: DataFrame) -> DataFrame:
 __all__ = ["records", "parse", "normalize", "header", "encode_progress", "infer_table",
            "field_type_profile", "key_set_drift", "case_conflict_keys", "repeated_keys",
            "key_payload_mismatch", "late_messages", "dedupe_event_ids", "latest_per_second",
-           "with_event_time", "lag_seconds", "decoded", "spark_type_ddl", "json_text_value"]
+           "with_event_time", "lag_seconds", "decoded", "spark_type_ddl", "json_text_value",
+           "BEACON_FIELDS"]

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType)
 
-from tidewater.functions.csv import csv_line, header_line
-from tidewater.functions.json import (integer_field, json_text_value, number_field, object_field,
-                                      parse_record, string_field, text_or_number_field)
+from tidewater.functions.csv import header_line, with_csv_line
+from tidewater.functions.json import extract, json_text_value, with_record
 from tidewater.functions.text import decode_utf8, drop_one_cr, strict_text
 from tidewater.operators import records as rec_ops
 from tidewater.operators.batching import number_in_partition, survivors
@@ -144,20 +143,16 @@ LANDED_COLUMNS = ["topic", "partition", "offset", "event_id", "device_id", "type
                   "rssi", "battery", "k"]
 
 
+LANDED_FIELDS = {name: rec_ops.BEACON_FIELDS[name]
+                 for name in ["event_id", "device_id", "type", "site", "ts", "rssi", "battery", "k"]}
+
+
 def parsed_fields(df: DataFrame) -> DataFrame:
-    """Accepted records flattened to the landed beacon columns, plus a rejects flag."""
-    rec = parse_record("value")
-    props = object_field(F.col("_rec"), "props")
-    return (df.withColumn("_rec", rec).select(
-        "topic", "partition", "offset", "value", F.col("_rec").isNotNull().alias("_accepted"),
-        string_field(F.col("_rec"), "event_id").alias("event_id"),
-        string_field(F.col("_rec"), "device_id").alias("device_id"),
-        string_field(F.col("_rec"), "type").alias("type"),
-        string_field(F.col("_rec"), "site").alias("site"),
-        text_or_number_field(F.col("_rec"), "ts").alias("ts"),
-        integer_field(F.col("_rec"), "rssi").alias("rssi"),
-        number_field(F.col("_rec"), "battery").alias("battery"),
-        integer_field(props, "k").alias("k")))
+    """Messages with the landed beacon columns and ``_accepted`` (a record);
+    the columns are null for messages that are not records."""
+    staged = with_record(df.select("topic", "partition", "offset", "value"))
+    return extract(staged.withColumn("_accepted", F.col("_rec").isNotNull()), "_rec", LANDED_FIELDS) \
+        .drop("_text", "_valid", "_rec")
 
 
 def _land_parsed(spark, base, job) -> str:
@@ -298,9 +293,10 @@ def aligned_lines(records_df: DataFrame, header: list[str]) -> DataFrame:
     have no key outside the header."""
     keys = F.array_distinct(F.json_object_keys("_text"))
     outside = F.array_except(keys, F.array(*[F.lit(h) for h in header])) if header else keys
-    return records_df.select("topic", "partition", "offset", "value",
-                             (F.size(outside) == 0).alias("_fits"),
-                             csv_line(F.col("_rec"), F.col("_text"), header).alias("csv_line"))
+    lined = with_csv_line(records_df.select("topic", "partition", "offset", "value", "_rec", "_text"),
+                          "_rec", "_text", header)
+    return lined.select("topic", "partition", "offset", "value", (F.size(outside) == 0).alias("_fits"),
+                        "csv_line")
 
 
 def write_csv_parts(lines: DataFrame, out: str, header: list[str], batch_id: int | None = None) -> None:
@@ -332,7 +328,7 @@ def land_topic_csv(spark, base):
     out, log, rejects = f"{work}/csv", f"{work}/log", f"{work}/rejects"
 
     def write(df, batch_id):
-        staged = df.withColumn("_text", strict_text("value")).withColumn("_rec", parse_record("value"))
+        staged = with_record(df)
         recs = staged.where(F.col("_rec").isNotNull())
         lines = aligned_lines(recs, header).persist()
         try:
@@ -362,11 +358,9 @@ def land_rolling_ring(spark, base):
     Slots are partition folders; a dynamic partition overwrite replaces only
     the slots this run touches."""
     work = _fresh(spark, "land_rolling_ring")
-    recs = rec_ops.records(messages(spark, base)).select(
-        "topic", "partition", "offset",
-        string_field(F.col("_rec"), "event_id").alias("event_id"),
-        string_field(F.col("_rec"), "device_id").alias("device_id"),
-        string_field(F.col("_rec"), "type").alias("type"))
+    recs = extract(rec_ops.records(messages(spark, base)), "_rec",
+                   {n: rec_ops.BEACON_FIELDS[n] for n in ["event_id", "device_id", "type"]}).select(
+        "topic", "partition", "offset", "event_id", "device_id", "type")
     numbered = number_in_partition(recs).withColumn(
         "batch_no", F.floor(F.col("n") / RING_SIZE).cast("bigint")).drop("n")
     ring = survivors(numbered, RING_SLOTS)

@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from tidewater.functions.json import event_time, parse_record, string_field
+from tidewater.functions.json import extract, with_record
 from tidewater.functions.text import decode_utf8
 from tidewater.plans.audit import RAW, V2, messages
 from tidewater.plans.landing import _fresh, replay
@@ -18,12 +18,11 @@ from tidewater.streaming import aggregates, runner, udfs
 
 
 def _records_with_time(stream):
-    rec = F.col("_rec")
-    return (stream.withColumn("_rec", parse_record("value")).where(rec.isNotNull())
-            .select("topic", "partition", "offset", "timestamp",
-                    event_time(rec).alias("event_time"),
-                    string_field(rec, "device_id").alias("device_id"),
-                    string_field(rec, "event_id").alias("event_id")))
+    recs = with_record(stream).where(F.col("_rec").isNotNull())
+    return extract(recs, "_rec", {"event_time": ("$.ts", "timestamp"),
+                                  "device_id": ("$.device_id", "string"),
+                                  "event_id": ("$.event_id", "string")}) \
+        .select("topic", "partition", "offset", "timestamp", "event_time", "device_id", "event_id")
 
 
 def _land_updates(spark, stream, work, name, mode="update"):

@@ -51,10 +51,12 @@ def read_broker(spark: SparkSession, options: dict, stream: bool = True) -> Data
 def read_archive(spark: SparkSession, path: str, topics: Iterable[str] | None = None) -> DataFrame:
     """Archived topic rows (Parquet in the topic layout) as a batch DataFrame,
     optionally limited to some topics; the filter reaches the Parquet scan."""
+    from tidewater.sources.tables import spread
+
     df = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
     if topics is not None:
         df = df.where(F.col("topic").isin(list(topics)))
-    return df
+    return spread(df)
 
 
 def stream_archive(spark: SparkSession, path: str, topics: Iterable[str] | None = None,
