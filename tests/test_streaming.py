@@ -68,3 +68,17 @@ def test_watermarked_windows_drop_only_late_records(spark, sf):
     total = got.agg(F.sum("records")).first()[0]
     assert total > 0
     assert got.groupBy("topic", "window_start").count().where("count > 1").count() == 0
+
+
+def test_ring_replaces_old_slots_across_micro_batches(spark):
+    configure(spark)
+    # Made-up messages for the test: one partition of 23 JSON objects, two non-objects.
+    rows = [(None, ('{"event_id":"e%d","type":"t"}' % i).encode(), "t", 0, i * 2, None, 0) for i in range(23)]
+    rows += [(None, b"[1]", "t", 0, 100, None, 0), (None, b"{bad", "t", 0, 101, None, 0)]
+    msgs = spark.createDataFrame(rows, topics.MESSAGE_SCHEMA).withColumn("timestamp", F.current_timestamp())
+    work, stream = _replay(spark, msgs, 5)
+    ring = landing.run_ring(spark, stream, work, size=5, slots=3)
+    got = sorted({(r.batch_no, r.slot) for r in ring.collect()})
+    assert got == [(2, 2), (3, 0), (4, 1)]
+    assert ring.count() == 5 + 5 + 3
+    assert spark.read.parquet(f"{work}/rejects").count() == 2

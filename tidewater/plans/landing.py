@@ -29,7 +29,7 @@ from tidewater.sinks import arrow, files
 from tidewater.sinks import topics as topic_sink
 from tidewater.sources import topics
 from tidewater.sources.tables import load
-from tidewater.streaming import runner
+from tidewater.streaming import aggregates, runner
 
 SEGMENTS = 3
 FILES_PER_TRIGGER = 4
@@ -349,35 +349,78 @@ def land_topic_csv(spark, base):
 # --- ring of count batches --------------------------------------------------------------
 
 RING_SIZE, RING_SLOTS = 5000, 100
+RING_FIELDS = ["event_id", "device_id", "type"]
+
+
+def land_ring_batch(spark: SparkSession, rows: DataFrame, work: str, batch_id: int,
+                    slots: int = RING_SLOTS) -> None:
+    """Land one micro-batch of numbered records into the ring.
+
+    Rows are first staged under their micro-batch (replacing any earlier
+    attempt of the same micro-batch).  Every count batch this micro-batch
+    touched is then rebuilt from all its staged rows, since a count batch can
+    span micro-batches, and written to slot ``batch_no mod slots`` of its
+    partition: a dynamic partition overwrite replaces exactly the touched
+    slots, as Parquet, and the Arrow IPC export replaces their files."""
+    if rows.isEmpty():
+        return
+    staged = f"{work}/staged"
+    runner.write_batch(rows, staged, batch_id, partition_by=["topic", "partition", "batch_no"])
+    touched = rows.select("topic", "partition", "batch_no").distinct()
+    layout = StructType([f for f in rows.schema.fields if f.name not in ("topic", "partition", "batch_no")]
+                        + [StructField("batch_id", LongType()), StructField("topic", StringType()),
+                           StructField("partition", IntegerType()), StructField("batch_no", LongType())])
+    history = spark.read.schema(layout).parquet(staged).drop("batch_id")
+    rebuilt = (history.join(F.broadcast(touched), ["topic", "partition", "batch_no"])
+               .withColumn("slot", F.pmod(F.col("batch_no"), F.lit(slots)).cast("int")))
+    rebuilt = rebuilt.checkpoint(eager=True)
+    (rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("topic", "partition", "slot").parquet(f"{work}/ring_parquet"))
+    arrow.export_arrow(rebuilt.select("topic", "partition", "slot", "offset", "batch_no", *RING_FIELDS),
+                       f"{work}/ring_arrow", ["topic", "partition", "slot"], "offset") \
+        .write.mode("overwrite").parquet(runner.batch_folder(f"{work}/ring_arrow_manifest", batch_id))
+
+
+def run_ring(spark: SparkSession, stream: DataFrame, work: str, size: int = RING_SIZE,
+             slots: int = RING_SLOTS) -> DataFrame:
+    """Land a message stream into a ring of count batches under ``work``.
+
+    Records are numbered per partition by a checkpointed counter, cut into
+    batches of ``size``, and each batch lands in slot ``batch_no mod slots``,
+    replacing the older batch there; non-records go to ``work/rejects``.
+    Returns the ring's Parquet contents."""
+    staged = with_record(stream)
+    recs = extract(staged.where(F.col("_rec").isNotNull()), "_rec",
+                   {n: rec_ops.BEACON_FIELDS[n] for n in RING_FIELDS})
+    numbered = aggregates.count_positions(recs, size, carry=RING_FIELDS)
+    rejects = f"{work}/rejects"
+    checkpoint = f"{work}/checkpoint"
+
+    def start_rejects():
+        return (staged.where(F.col("_rec").isNull())
+                .select("topic", "partition", "offset", decode_utf8("value").alias("value"))
+                .writeStream.queryName(f"ring_rejects_{uuid.uuid4().hex[:8]}")
+                .option("checkpointLocation", f"{checkpoint}/rejects").trigger(availableNow=True)
+                .foreachBatch(lambda df, b: runner.write_batch(df, rejects, b)).start())
+
+    def start_ring():
+        return (numbered.drop("position").writeStream.queryName(f"ring_{uuid.uuid4().hex[:8]}")
+                .option("checkpointLocation", f"{checkpoint}/ring").trigger(availableNow=True)
+                .foreachBatch(lambda df, b: land_ring_batch(spark, df, work, b, slots)).start())
+
+    runner.run_to_completion(start_ring)
+    runner.run_to_completion(start_rejects)
+    return spark.read.parquet(f"{work}/ring_parquet").select(
+        "topic", "partition", "offset", F.col("batch_no").cast("bigint").alias("batch_no"),
+        F.col("slot").cast("int").alias("slot"), *RING_FIELDS)
 
 
 def land_rolling_ring(spark, base):
-    """Records cut into batches of 5,000 per partition, only the newest 100
-    kept, each in slot batch_no mod 100, as Parquet and Arrow IPC files.
-
-    Slots are partition folders; a dynamic partition overwrite replaces only
-    the slots this run touches."""
+    """Records cut into batches of 5,000 per partition by a checkpointed
+    counter per partition, only the newest 100 batches kept, each in slot
+    batch_no mod 100, as Parquet and Arrow IPC files; non-records rejected."""
     work = _fresh(spark, "land_rolling_ring")
-    recs = extract(rec_ops.records(messages(spark, base)), "_rec",
-                   {n: rec_ops.BEACON_FIELDS[n] for n in ["event_id", "device_id", "type"]}).select(
-        "topic", "partition", "offset", "event_id", "device_id", "type")
-    numbered = number_in_partition(recs).withColumn(
-        "batch_no", F.floor(F.col("n") / RING_SIZE).cast("bigint")).drop("n")
-    ring = survivors(numbered, RING_SLOTS)
-    ring = ring.checkpoint(eager=True)
-    parquet_ring = f"{work}/ring_parquet"
-    (ring.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("topic", "partition", "slot").parquet(parquet_ring))
-    manifest = arrow.export_arrow(ring.withColumn("slot_key", F.col("slot")),
-                                  f"{work}/ring_arrow", ["topic", "partition", "slot_key"], "offset")
-    manifest.write.mode("errorifexists").parquet(f"{work}/ring_arrow_manifest")
-    rejects = messages(spark, base).join(recs.select("topic", "partition", "offset"),
-                                         ["topic", "partition", "offset"], "left_anti")
-    rejects.select("topic", "partition", "offset", decode_utf8("value").alias("value")) \
-        .write.mode("errorifexists").parquet(f"{work}/rejects")
-    return spark.read.parquet(parquet_ring).select("topic", "partition", "offset", "batch_no",
-                                                   F.col("slot").cast("int").alias("slot"),
-                                                   "event_id", "device_id", "type")
+    return run_ring(spark, replay(spark, base, work, [RAW, V2]), work)
 
 
 ARROW_SCHEMA = StructType([StructField("topic", StringType()), StructField("partition", IntegerType()),

@@ -57,13 +57,16 @@ POSITION_OUT = StructType([StructField("topic", StringType()), StructField("part
 COUNTER = StructType([StructField("seen", LongType())])
 
 
-def count_positions(stream: DataFrame, size: int) -> DataFrame:
+def count_positions(stream: DataFrame, size: int, carry: list[str] | None = None) -> DataFrame:
     """Exact count batches on a stream: per topic partition a counter of the
     messages seen so far is the only state.  Each micro-batch's messages of a
     partition are numbered on from the counter in offset order, so gaps in
     offsets never shift numbers and batches may span micro-batches.  Offsets
     must arrive in increasing order per partition, as a broker delivers them.
+    ``carry`` names string columns passed through to the output.
     """
+    carry = carry or []
+    out_schema = StructType(POSITION_OUT.fields + [StructField(c, StringType()) for c in carry])
 
     def number(key, frames, state):
         seen = state.get[0] if state.exists else 0
@@ -72,9 +75,10 @@ def count_positions(stream: DataFrame, size: int) -> DataFrame:
         state.update((seen + len(pdf),))
         yield pd.DataFrame({"topic": pdf["topic"].values, "partition": pdf["partition"].values,
                             "offset": pdf["offset"].values, "batch_no": n // size,
-                            "position": (n % size).astype(np.int32)})
+                            "position": (n % size).astype(np.int32),
+                            **{c: pdf[c].values for c in carry}})
 
-    return (stream.select("topic", "partition", "offset")
+    return (stream.select("topic", "partition", "offset", *carry)
             .groupBy("topic", "partition")
-            .applyInPandasWithState(number, POSITION_OUT, COUNTER, "append",
+            .applyInPandasWithState(number, out_schema, COUNTER, "append",
                                     GroupStateTimeout.NoTimeout))
