@@ -59,3 +59,22 @@ def kind(value):
     if isinstance(value, dict):
         return "object"
     return "array"
+
+
+
+class _TopPairs(list):
+    """Pairs of one decoded JSON object, written order and repeats kept."""
+
+
+def _nested(value):
+    if isinstance(value, _TopPairs):
+        return {k: _nested(v) for k, v in value}
+    if isinstance(value, list):
+        return [_nested(v) for v in value]
+    return value
+
+
+def top_level_values(text):
+    """Every top-level (key, value) of an object text, repeated keys included;
+    nested objects as dicts."""
+    return [(k, _nested(v)) for k, v in json.loads(text, object_pairs_hook=_TopPairs)]

@@ -4,7 +4,7 @@ import datetime as dt
 import json
 from collections import Counter, defaultdict
 
-from tests.brute import kind, pairs, record, rows, strict_json, strict_text
+from tests.brute import kind, pairs, record, rows, strict_json, strict_text, top_level_values
 from tidewater.plans import audit
 from tidewater.session import table_path
 
@@ -127,9 +127,9 @@ def _ddl(t):
 def test_json_infer_table(spark, sf):
     got = {r.field: r.data_type for r in audit.json_infer_table(spark, sf).collect()}
     merged = {}
-    for _, rec, _ in _records(sf):
-        for k, v in rec.items():
-            merged[k] = _merge(merged.get(k), _type_of(v))
+    for _, _, text in _records(sf):
+        for k, v in top_level_values(text):
+            merged[k] = _merge(merged.get(k), _type_of(v)) if k in merged else _type_of(v)
     assert got == {k: _ddl(t) for k, t in merged.items()}
 
 
@@ -248,7 +248,7 @@ def test_schema_evolution_log(spark, sf):
                 if rec is None:
                     continue
                 seen += 1
-                for k, v in rec.items():
+                for k, v in top_level_values(strict_text(r["value"])):
                     schema[k] = _merge(schema.get(k), _type_of(v)) if k in schema else _type_of(v)
                     schema.setdefault(k, None)
             for k in schema:

@@ -22,23 +22,26 @@ def delivery_report(receipts: DataFrame) -> DataFrame:
 
 def delivery_reconciliation(receipts: DataFrame, messages: DataFrame) -> DataFrame:
     """Per topic: messages, those with and without a successful receipt,
-    receipts pointing at no message, and failures."""
+    receipts pointing at no message, and failures.
+
+    Positions identify messages (the topic layout never repeats one), so the
+    topic is scanned once: its positions are joined with the distinct
+    successful receipt positions in one full outer join, which yields the
+    matched, unmatched and orphan counts together.  Topics present on either
+    side come from outer joins of the small per-topic results."""
     good = (receipts.where(F.col("error").isNull() & F.col("partition").isNotNull()
                            & F.col("offset").isNotNull())
-            .select(*POSITION).distinct())
-    positions = messages.select(*POSITION).distinct()
-    matched = positions.join(good.withColumn("_r", F.lit(True)), POSITION, "left")
+            .select(*POSITION).distinct().withColumn("_r", F.lit(True)))
+    positions = messages.select(*POSITION).withColumn("_m", F.lit(True))
+    matched = positions.join(good, POSITION, "full_outer")
     per_topic = matched.groupBy("topic").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count_if(F.col("_r").isNotNull()).alias("receipted"))
-    orphans = (good.join(positions, POSITION, "left_anti")
-               .groupBy("topic").agg(F.count(F.lit(1)).alias("orphan_receipts")))
+        F.count_if(F.col("_m").isNotNull()).alias("messages"),
+        F.count_if(F.col("_m").isNotNull() & F.col("_r").isNotNull()).alias("receipted"),
+        F.count_if(F.col("_m").isNull()).alias("orphan_receipts"))
     failures = (receipts.where(F.col("error").isNotNull()).distinct()
                 .groupBy("topic").agg(F.count(F.lit(1)).alias("failures")))
-    topics = (messages.select("topic").union(receipts.select("topic")).distinct())
     zero = F.lit(0).cast("bigint")
-    return (topics.join(per_topic, "topic", "left").join(orphans, "topic", "left")
-            .join(failures, "topic", "left")
+    return (per_topic.join(failures, "topic", "full_outer")
             .select("topic", F.coalesce("messages", zero).alias("messages"),
                     F.coalesce("receipted", zero).alias("receipted"),
                     (F.coalesce("messages", zero) - F.coalesce("receipted", zero)).alias("unreceipted"),

@@ -7,8 +7,10 @@ and type inference all stay inside the JVM.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tidewater.functions.json import (extract, json_kind, json_text_value, top_level_fields,
                                       type_probe, with_record)
@@ -110,13 +112,55 @@ def spark_type_ddl(variant_type: Column) -> Column:
     return out
 
 
+class _Pairs(list):
+    """Key/value pairs of one JSON object, in written order, repeats kept."""
+
+
+def _plain(value):
+    if isinstance(value, _Pairs):
+        return {k: _plain(v) for k, v in value}
+    if isinstance(value, list):
+        return [_plain(v) for v in value]
+    return value
+
+
+def _all_pairs(text: str):
+    import json
+
+    pairs = json.loads(text, object_pairs_hook=_Pairs)
+    return [(k, json.dumps(_plain(v), ensure_ascii=False)) for k, v in pairs]
+
+
+@F.pandas_udf(ArrayType(StructType([StructField("field", StringType()),
+                                    StructField("value", StringType())])))
+def every_pair(texts: pd.Series) -> pd.Series:
+    """All top-level (key, JSON text) pairs of object texts, repeats included."""
+    return texts.map(lambda t: None if t is None else [{"field": k, "value": v} for k, v in _all_pairs(t)])
+
+
+def field_values(recs: DataFrame, *keep: str) -> DataFrame:
+    """One row per top-level (key, value) of each record, typed for inference.
+
+    A record without repeated keys is exploded from its VARIANT.  A record
+    that repeats a key (rare; found by comparing key counts in the JVM) is
+    exploded from a small Python helper that lists every occurrence, so each
+    repeated value counts; only those records reach Python."""
+    keys = F.json_object_keys("_text")
+    repeats = F.size(keys) > F.size(F.array_distinct(keys))
+    plain = (recs.where(~repeats)
+             .select(*keep, F.explode(top_level_fields(type_probe(F.col("_text")))).alias("field", "v")))
+    repeated = (recs.where(repeats)
+                .select(*keep, F.explode(every_pair("_text")).alias("_p"))
+                .select(*keep, F.col("_p.field").alias("field"), type_probe(F.col("_p.value")).alias("v")))
+    return plain.unionByName(repeated)
+
+
 def infer_table(messages: DataFrame) -> DataFrame:
     """One row per top-level key (case-sensitive) with its merged type.
 
     Types merge as an aggregate with partial aggregation, so a hot key costs
     no more than any other and nothing is collected in one place."""
-    fields = (records(messages)
-              .select(F.explode(top_level_fields(type_probe(F.col("_text")))).alias("field", "v")))
+    fields = field_values(records(messages))
     merged = fields.groupBy("field").agg(F.expr("schema_of_variant_agg(v)").alias("_vt"))
     return merged.select("field", spark_type_ddl(F.col("_vt")).alias("data_type"))
 

@@ -15,24 +15,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.json import top_level_fields, type_probe
 from tidewater.operators.batching import with_batches
-from tidewater.operators.records import records, spark_type_ddl
+from tidewater.operators.records import field_values, records, spark_type_ddl
 
 GROUP = ["topic", "partition"]
 
 
 def schema_evolution_log(messages: DataFrame, batch_size: int = 5000) -> DataFrame:
     batched = with_batches(messages.select("topic", "partition", "offset", "value"), batch_size)
-    recs = records(batched).select(*GROUP, "batch_no", type_probe(F.col("_text")).alias("_rec"))
+    recs = records(batched).select(*GROUP, "batch_no", "_text")
     recs = recs.checkpoint(eager=True)
     per_batch = recs.groupBy(*GROUP, "batch_no").agg(F.count(F.lit(1)).alias("_recs"))
     so_far = Window.partitionBy(*GROUP).orderBy("batch_no").rowsBetween(Window.unboundedPreceding, 0)
     per_batch = per_batch.select(*GROUP, "batch_no",
                                  F.sum("_recs").over(so_far).alias("records_so_far"))
 
-    values = recs.select(*GROUP, "batch_no",
-                         F.explode(top_level_fields(F.col("_rec"))).alias("field", "v"))
+    values = field_values(recs, *GROUP, "batch_no")
     kinds = (values.groupBy(*GROUP, "field", F.schema_of_variant("v").alias("_t"))
              .agg(F.min("batch_no").alias("batch_no"), F.min_by("v", "batch_no").alias("_sample")))
     upto = Window.partitionBy(*GROUP, "field").orderBy("batch_no") \
