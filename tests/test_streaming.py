@@ -82,3 +82,50 @@ def test_ring_replaces_old_slots_across_micro_batches(spark):
     assert got == [(2, 2), (3, 0), (4, 1)]
     assert ring.count() == 5 + 5 + 3
     assert spark.read.parquet(f"{work}/rejects").count() == 2
+
+
+def test_hourly_active_devices_and_stream_dedupe(spark, sf):
+    import datetime as dt
+    import re
+    from collections import defaultdict
+
+    from tests.brute import record, rows
+    from tidewater.plans import streams
+    from tidewater.session import table_path
+
+    got = {(r.topic, r.hour): (r.records, r.devices) for r in streams.hourly_active_devices(spark, sf).collect()}
+    per_hour, devices, ids = defaultdict(int), defaultdict(set), set()
+    for m in rows(table_path(sf, "beacon_messages")):
+        rec = record(m["value"])
+        if rec is None:
+            continue
+        if isinstance(rec.get("event_id"), str):
+            ids.add(rec["event_id"])
+        ts, dev = rec.get("ts"), rec.get("device_id")
+        if isinstance(ts, int) and not isinstance(ts, bool):
+            et = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ts)
+        elif isinstance(ts, str) and re.fullmatch(
+                r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})", ts):
+            et = dt.datetime.fromisoformat(ts.replace("Z", "+00:00")).astimezone(dt.timezone.utc).replace(tzinfo=None)
+        else:
+            continue
+        if not isinstance(dev, str):
+            continue
+        hour = et.replace(minute=0, second=0, microsecond=0)
+        per_hour[(m["topic"], hour)] += 1
+        devices[(m["topic"], hour)].add(dev)
+    assert got == {k: (n, len(devices[k])) for k, n in per_hour.items()}
+
+    firsts = streams.stream_dedupe_event_ids(spark, sf).collect()
+    assert sorted(r.event_id for r in firsts) == sorted(ids)
+
+
+def test_unlanded_messages(spark, sf):
+    from tests.brute import rows
+    from tidewater.session import table_path
+
+    landed = {(r["topic"], r["partition"], r["offset"]) for r in rows(table_path(sf, "landed_raw"))}
+    expected = {(m["partition"], m["offset"]) for m in rows(table_path(sf, "beacon_messages"))
+                if m["topic"] == "beacon-raw" and (m["topic"], m["partition"], m["offset"]) not in landed}
+    got = [(r.partition, r.offset) for r in audit.unlanded_messages(spark, sf).collect()]
+    assert len(got) == len(set(got)) and set(got) == expected
