@@ -371,6 +371,8 @@ def land_ring_batch(spark: SparkSession, rows: DataFrame, work: str, batch_id: i
                         + [StructField("batch_id", LongType()), StructField("topic", StringType()),
                            StructField("partition", IntegerType()), StructField("batch_no", LongType())])
     history = spark.read.schema(layout).parquet(staged).drop("batch_id")
+    # A micro-batch touches at most (its rows / size + 1) count batches per
+    # topic partition, so the list of touched batches is small by construction.
     rebuilt = (history.join(F.broadcast(touched), ["topic", "partition", "batch_no"])
                .withColumn("slot", F.pmod(F.col("batch_no"), F.lit(slots)).cast("int")))
     rebuilt = rebuilt.checkpoint(eager=True)

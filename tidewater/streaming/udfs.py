@@ -92,34 +92,38 @@ BUFFER_SUMMARY_SCHEMA = ("flush long, topic string, partition int, rows long, "
 
 class JsonLinesWriter:
     """A sink object with ``open``/``process``/``close`` per task and epoch:
-    every row becomes one JSON line in a file named by partition and epoch, so
-    a replayed epoch rewrites its own file.  Works on any Hadoop-free path
-    that the tasks can write (local or mounted storage)."""
+    every row becomes one JSON line in a file named by partition and epoch.
+    The file is written under a temporary name and renamed when the task
+    closes without error, so a replayed epoch replaces its own file and
+    readers never see a partial one.  Paths go through pyarrow's filesystem
+    layer (local, HDFS or object stores)."""
 
     def __init__(self, folder: str):
         self.folder = folder
-        self.handle = None
+        self.stream = None
+        self.fs = None
         self.path = None
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
-        import os
+        from pyarrow import fs
 
-        os.makedirs(self.folder, exist_ok=True)
-        self.path = f"{self.folder}/part-{epoch_id:08d}-{partition_id:05d}.jsonl"
-        self.handle = open(self.path + ".tmp", "w", encoding="utf-8")
+        self.fs, base = fs.FileSystem.from_uri(self.folder if "://" in self.folder
+                                               else "file://" + self.folder)
+        self.fs.create_dir(base, recursive=True)
+        self.path = f"{base}/part-{epoch_id:08d}-{partition_id:05d}.jsonl"
+        self.stream = self.fs.open_output_stream(self.path + ".tmp")
         return True
 
     def process(self, row) -> None:
         import json
 
-        self.handle.write(json.dumps(row.asDict(), ensure_ascii=False, default=str) + "\n")
+        line = json.dumps(row.asDict(), ensure_ascii=False, default=str) + "\n"
+        self.stream.write(line.encode("utf-8"))
 
     def close(self, error) -> None:
-        import os
-
-        if self.handle is not None:
-            self.handle.close()
+        if self.stream is not None:
+            self.stream.close()
             if error is None:
-                os.replace(self.path + ".tmp", self.path)
+                self.fs.move(self.path + ".tmp", self.path)
             else:
-                os.remove(self.path + ".tmp")
+                self.fs.delete_file(self.path + ".tmp")
