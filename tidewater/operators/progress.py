@@ -63,7 +63,9 @@ def duration_model(progress: DataFrame) -> DataFrame:
         F.avg("x").alias("_mx"), F.avg("y").alias("_my"))
     slope = F.col("_cxy") / F.col("_vx")
     fitted = stats.where(F.col("_xs") >= 2).withColumn("ms_per_row", slope)
-    r2 = F.when(F.col("_vy") > 0, F.pow(F.col("_cxy"), 2) / (F.col("_vx") * F.col("_vy")))
+    # With constant durations every fit is exact: r2 is 1 by convention.
+    r2 = F.when(F.col("_vy") > 0, F.pow(F.col("_cxy"), 2) / (F.col("_vx") * F.col("_vy"))) \
+        .otherwise(F.lit(1.0))
     return fitted.select("query_name", "batches",
                          (F.col("_my") - F.col("ms_per_row") * F.col("_mx")).alias("intercept_ms"),
                          "ms_per_row", r2.alias("r2"))

@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tidewater.functions.json import (extract, json_kind, json_text_value, top_level_fields,
                                       type_probe, with_record)
-from tidewater.functions.text import JSON_WS_CLASS, decode_utf8, is_strict_utf8, strict_text
+from tidewater.functions.text import JSON_WS_CLASS, decode_utf8, is_strict_utf8
 from tidewater.operators.validate import with_validity
 
 

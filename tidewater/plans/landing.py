@@ -9,7 +9,6 @@ root and returns what it landed, read back from storage.
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,19 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType)
 
-from tidewater.functions.csv import header_line, with_csv_line
-from tidewater.functions.json import extract, json_text_value, with_record
-from tidewater.functions.text import decode_utf8, drop_one_cr, strict_text
+from tidewater.functions.json import json_text_value
+from tidewater.functions.text import decode_utf8, drop_one_cr
 from tidewater.operators import records as rec_ops
-from tidewater.operators.batching import number_in_partition, survivors
-from tidewater.operators.validate import with_validity
+from tidewater.operators.batching import number_in_partition
 from tidewater.plans.audit import RAW, V2, messages
 from tidewater.session import configure, work_dir
 from tidewater.sinks import arrow, files
 from tidewater.sinks import topics as topic_sink
 from tidewater.sources import topics
 from tidewater.sources.tables import load
-from tidewater.streaming import aggregates, runner
+from tidewater.streaming import landing as stream_landing
+from tidewater.streaming import runner
 
 SEGMENTS = 3
 FILES_PER_TRIGGER = 4
@@ -75,8 +73,8 @@ def resume_after_stop(spark, base):
     work = _fresh(spark, "resume_after_stop")
     stream = replay(spark, base, work, [RAW, V2]).select("topic", "partition", "offset", "value")
     out = f"{work}/out"
-    runner.land(stream, lambda df, b: runner.write_batch(df, out, b), f"{work}/checkpoint",
-                f"resume_{uuid.uuid4().hex[:8]}", drill=runner.FailOnce(after_batch=1))
+    stream_landing.land_exactly_once(stream, out, f"{work}/checkpoint",
+                                     drill=runner.FailOnce(after_batch=1))
     return runner.read_batches(spark, out, schema=_with_batch(RAW_POSITION_SCHEMA))
 
 
@@ -86,21 +84,10 @@ def fan_out(spark, base):
     work = _fresh(spark, "fan_out")
     stream = replay(spark, base, work, [RAW]).select("partition", "offset", "value")
     sinks = {"a": f"{work}/a", "b": f"{work}/b"}
-
-    def both(df, batch_id):
-        df.persist()
-        try:
-            for path in sinks.values():
-                runner.write_batch(df, path, batch_id)
-        finally:
-            df.unpersist()
-
-    runner.land(stream, both, f"{work}/checkpoint", f"fan_out_{uuid.uuid4().hex[:8]}",
-                drill=runner.FailOnce(after_batch=1))
-    counts = [runner.read_batches(spark, path).select(
-        F.lit(name).alias("sink"), "partition", "offset") for name, path in sinks.items()]
-    landed = counts[0].unionByName(counts[1])
-    return landed.groupBy("sink").agg(
+    stream_landing.fan_out_to(stream, sinks, f"{work}/checkpoint", drill=runner.FailOnce(after_batch=1))
+    landed = [runner.read_batches(spark, path).select(F.lit(name).alias("sink"), "partition", "offset")
+              for name, path in sinks.items()]
+    return landed[0].unionByName(landed[1]).groupBy("sink").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_distinct("partition", "offset").alias("distinct_positions"))
 
@@ -114,8 +101,7 @@ def stream_to_table(spark, base):
     projected = spark.sql(
         f"SELECT topic, partition, offset, make_valid_utf8(CAST(value AS STRING)) AS value FROM {view}")
     out = f"{work}/out"
-    runner.land(projected, lambda df, b: runner.write_batch(df, out, b), f"{work}/checkpoint",
-                f"view_{uuid.uuid4().hex[:8]}")
+    stream_landing.land_exactly_once(projected, out, f"{work}/checkpoint")
     return runner.read_batches(spark, out).select("topic", "partition", "offset", "value")
 
 
@@ -124,54 +110,22 @@ def land_raw_table(spark, base):
     DDL, through a streaming temporary view and a checkpointed table sink."""
     work = _fresh(spark, "land_raw_table")
     table = f"raw_landing_{uuid.uuid4().hex[:8]}"
-    files.create_table(spark, table, "value STRING", f"{work}/table")
-    view = f"raw_stream_{uuid.uuid4().hex[:8]}"
-    replay(spark, base, work, [RAW]).createOrReplaceTempView(view)
-    cast = spark.sql(f"SELECT make_valid_utf8(CAST(value AS STRING)) AS value FROM {view}")
-
-    def start():
-        return (cast.writeStream.queryName(table).option("checkpointLocation", f"{work}/checkpoint")
-                .trigger(availableNow=True).toTable(table))
-
-    runner.run_to_completion(start)
+    stream_landing.land_into_table(spark, replay(spark, base, work, [RAW]), table, f"{work}/table",
+                                   f"{work}/checkpoint")
     return spark.table(table)
 
 
 # --- parsed landing -------------------------------------------------------------------
 
-LANDED_COLUMNS = ["topic", "partition", "offset", "event_id", "device_id", "type", "site", "ts",
-                  "rssi", "battery", "k"]
-
-
-LANDED_FIELDS = {name: rec_ops.BEACON_FIELDS[name]
-                 for name in ["event_id", "device_id", "type", "site", "ts", "rssi", "battery", "k"]}
-
-
-def parsed_fields(df: DataFrame) -> DataFrame:
-    """Messages with the landed beacon columns and ``_accepted`` (a record);
-    the columns are null for messages that are not records."""
-    staged = with_record(df.select("topic", "partition", "offset", "value"))
-    return extract(staged.withColumn("_accepted", F.col("_rec").isNotNull()), "_rec", LANDED_FIELDS) \
-        .drop("_text", "_valid", "_rec")
+LANDED_COLUMNS = stream_landing.LANDED_COLUMNS
+parsed_fields = stream_landing.parsed_fields
 
 
 def _land_parsed(spark, base, job) -> str:
     work = _fresh(spark, job)
-    stream = replay(spark, base, work, [RAW, V2])
-    out, rejects = f"{work}/landed", f"{work}/rejects"
-
-    def write(df, batch_id):
-        parsed = parsed_fields(df).persist()
-        try:
-            runner.write_batch(parsed.where("_accepted").select(*LANDED_COLUMNS), out, batch_id,
-                               options={"compression": "snappy",
-                                        "maxRecordsPerFile": files.PARQUET_ROWS_PER_FILE})
-            runner.write_batch(parsed.where(~F.col("_accepted")).select(
-                "topic", "partition", "offset", decode_utf8("value").alias("value")), rejects, batch_id)
-        finally:
-            parsed.unpersist()
-
-    runner.land(stream, write, f"{work}/checkpoint", f"{job}_{uuid.uuid4().hex[:8]}")
+    out = f"{work}/landed"
+    stream_landing.land_parsed(replay(spark, base, work, [RAW, V2]), out, f"{work}/rejects",
+                               f"{work}/checkpoint")
     return out
 
 
@@ -193,71 +147,23 @@ def land_time_labelled_objects(spark, base):
     """Valid messages of both topics re-serialised and stored one object each,
     under a name made of the message time in epoch seconds."""
     work = _fresh(spark, "land_time_labelled_objects")
-    stream = replay(spark, base, work, [RAW, V2])
-    objects, log, rejects = f"{work}/objects", f"{work}/log", f"{work}/rejects"
-
-    def write(df, batch_id):
-        checked = with_validity(df).persist()
-        try:
-            valid = checked.where("_valid")
-            labelled = rec_ops.normalize(valid.drop("_text", "_valid")).join(
-                valid.select("topic", "partition", "offset", "timestamp"),
-                ["topic", "partition", "offset"])
-            labelled = labelled.select(
-                "topic", "partition", "offset", F.unix_seconds("timestamp").alias("label"),
-                F.concat(F.lit("beacon_"), F.unix_seconds("timestamp").cast("string"),
-                         F.lit(".txt")).alias("object_name"),
-                F.col("normalized").alias("body")).persist()
-            runner.write_batch(labelled.select("object_name", "body"), objects, batch_id, fmt="text",
-                               options={"maxRecordsPerFile": 1}, partition_by=["object_name"])
-            runner.write_batch(labelled, log, batch_id)
-            runner.write_batch(checked.where(~F.col("_valid")).select(
-                "topic", "partition", "offset", decode_utf8("value").alias("value")), rejects, batch_id)
-            labelled.unpersist()
-        finally:
-            checked.unpersist()
-
-    runner.land(stream, write, f"{work}/checkpoint", f"objects_{uuid.uuid4().hex[:8]}")
+    log = f"{work}/log"
+    stream_landing.land_objects(replay(spark, base, work, [RAW, V2]), f"{work}/objects", log,
+                                f"{work}/rejects", f"{work}/checkpoint")
     return runner.read_batches(spark, log)
 
 
-def _printer(rows):
-    for row in rows:
-        print(row.value)
-
-
-def print_batch(df: DataFrame) -> None:
-    """Print every row's ``value`` from the tasks that hold it."""
-    df.foreachPartition(_printer)
-
-
 def land_text_with_metrics(spark, base):
     """beacon-raw printed and appended as text lines by one read, with a run
     metrics row (records, seconds, throughput) kept as a side output."""
     work = _fresh(spark, "land_text_with_metrics")
-    stream = replay(spark, base, work, [RAW]).where(F.col("value").isNotNull()) \
-        .select(decode_utf8("value").alias("value"))
-    text, log, metrics = f"{work}/text", f"{work}/log", f"{work}/metrics"
-
-    def write(df, batch_id):
-        df.persist()
-        try:
-            print_batch(df)
-            runner.write_batch(df, text, batch_id, fmt="text", options={"lineSep": "\n"})
-            runner.write_batch(df, log, batch_id)
-        finally:
-            df.unpersist()
-
-    started = time.time()
-    runner.land(stream, write, f"{work}/checkpoint", f"text_{uuid.uuid4().hex[:8]}")
-    seconds = time.time() - started
-    landed = runner.read_batches(spark, log)
-    (landed.agg(F.count(F.lit(1)).alias("records"))
-     .select("records", F.lit(seconds).alias("seconds"),
-             F.try_divide(F.col("records"), F.lit(seconds)).alias("records_per_second"),
-             F.try_divide(F.lit(seconds), F.col("records")).alias("seconds_per_record"))
-     .write.mode("errorifexists").parquet(metrics))
-    return landed
+    log = f"{work}/log"
+    metrics = stream_landing.land_text(replay(spark, base, work, [RAW]), f"{work}/text", log,
+                                       f"{work}/checkpoint")
+    spark.createDataFrame([metrics], "records bigint, seconds double, records_per_second double, "
+                                     "seconds_per_record double") \
+        .write.mode("errorifexists").parquet(f"{work}/metrics")
+    return runner.read_batches(spark, log)
 
 
 def console_sink(spark, base):
@@ -270,7 +176,7 @@ def console_sink(spark, base):
     def write(df, batch_id):
         df.persist()
         try:
-            print_batch(df)
+            stream_landing.print_batch(df)
             runner.write_batch(df, log, batch_id)
         finally:
             df.unpersist()
@@ -279,142 +185,19 @@ def console_sink(spark, base):
     return runner.read_batches(spark, log)
 
 
-def _first_record_keys(records_df: DataFrame) -> list[str]:
-    """Keys of the record with the least (partition, offset): the CSV header.
-    Only that one short list reaches the driver."""
-    first = (records_df.select(F.struct("partition", "offset").alias("_p"),
-                               F.array_distinct(F.json_object_keys("_text")).alias("keys"))
-             .agg(F.min_by("keys", "_p").alias("keys")).first())
-    return list(first["keys"] or [])
-
-
-def aligned_lines(records_df: DataFrame, header: list[str]) -> DataFrame:
-    """Records as CSV lines in ``header`` order, flagged ``_fits`` when they
-    have no key outside the header."""
-    keys = F.array_distinct(F.json_object_keys("_text"))
-    outside = F.array_except(keys, F.array(*[F.lit(h) for h in header])) if header else keys
-    lined = with_csv_line(records_df.select("topic", "partition", "offset", "value", "_rec", "_text"),
-                          "_rec", "_text", header)
-    return lined.select("topic", "partition", "offset", "value", (F.size(outside) == 0).alias("_fits"),
-                        "csv_line")
-
-
-def write_csv_parts(lines: DataFrame, out: str, header: list[str], batch_id: int | None = None) -> None:
-    """Write CSV lines as text part files that each begin with the header line."""
-    head = header_line(header)
-
-    def with_header(batches):
-        import pandas as pd
-
-        first = True
-        for pdf in batches:
-            if first and len(pdf):
-                pdf = pd.concat([pd.DataFrame({"csv_line": [head]}), pdf], ignore_index=True)
-                first = False
-            yield pdf
-
-    parts = lines.select("csv_line").mapInPandas(with_header, "csv_line string")
-    target = runner.batch_folder(out, batch_id) if batch_id is not None else out
-    parts.write.mode("overwrite" if batch_id is not None else "append") \
-        .option("lineSep", "\n").text(target)
-
-
 def land_topic_csv(spark, base):
     """beacon-raw landed as CSV with the first record's keys as header, values
     aligned by key name; records with other keys and non-records are rejected."""
     work = _fresh(spark, "land_topic_csv")
-    header = _first_record_keys(rec_ops.records(messages(spark, base, [RAW])))
-    stream = replay(spark, base, work, [RAW])
-    out, log, rejects = f"{work}/csv", f"{work}/log", f"{work}/rejects"
-
-    def write(df, batch_id):
-        staged = with_record(df)
-        recs = staged.where(F.col("_rec").isNotNull())
-        lines = aligned_lines(recs, header).persist()
-        try:
-            good = lines.where("_fits")
-            write_csv_parts(good, out, header, batch_id)
-            runner.write_batch(good.select("partition", "offset", "csv_line"), log, batch_id)
-            bad = staged.where(F.col("_rec").isNull()).select("topic", "partition", "offset", "value") \
-                .unionByName(lines.where(~F.col("_fits")).select("topic", "partition", "offset", "value"))
-            runner.write_batch(bad.select("topic", "partition", "offset",
-                                          decode_utf8("value").alias("value")), rejects, batch_id)
-        finally:
-            lines.unpersist()
-
-    runner.land(stream, write, f"{work}/checkpoint", f"csv_{uuid.uuid4().hex[:8]}")
+    header = stream_landing.first_record_keys(rec_ops.records(messages(spark, base, [RAW])))
+    log = f"{work}/log"
+    stream_landing.land_csv(replay(spark, base, work, [RAW]), header, f"{work}/csv", log,
+                            f"{work}/rejects", f"{work}/checkpoint")
     return runner.read_batches(spark, log)
 
 
-# --- ring of count batches --------------------------------------------------------------
-
-RING_SIZE, RING_SLOTS = 5000, 100
-RING_FIELDS = ["event_id", "device_id", "type"]
-
-
-def land_ring_batch(spark: SparkSession, rows: DataFrame, work: str, batch_id: int,
-                    slots: int = RING_SLOTS) -> None:
-    """Land one micro-batch of numbered records into the ring.
-
-    Rows are first staged under their micro-batch (replacing any earlier
-    attempt of the same micro-batch).  Every count batch this micro-batch
-    touched is then rebuilt from all its staged rows, since a count batch can
-    span micro-batches, and written to slot ``batch_no mod slots`` of its
-    partition: a dynamic partition overwrite replaces exactly the touched
-    slots, as Parquet, and the Arrow IPC export replaces their files."""
-    if rows.isEmpty():
-        return
-    staged = f"{work}/staged"
-    runner.write_batch(rows, staged, batch_id, partition_by=["topic", "partition", "batch_no"])
-    touched = rows.select("topic", "partition", "batch_no").distinct()
-    layout = StructType([f for f in rows.schema.fields if f.name not in ("topic", "partition", "batch_no")]
-                        + [StructField("batch_id", LongType()), StructField("topic", StringType()),
-                           StructField("partition", IntegerType()), StructField("batch_no", LongType())])
-    history = spark.read.schema(layout).parquet(staged).drop("batch_id")
-    # A micro-batch touches at most (its rows / size + 1) count batches per
-    # topic partition, so the list of touched batches is small by construction.
-    rebuilt = (history.join(F.broadcast(touched), ["topic", "partition", "batch_no"])
-               .withColumn("slot", F.pmod(F.col("batch_no"), F.lit(slots)).cast("int")))
-    rebuilt = rebuilt.checkpoint(eager=True)
-    (rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("topic", "partition", "slot").parquet(f"{work}/ring_parquet"))
-    arrow.export_arrow(rebuilt.select("topic", "partition", "slot", "offset", "batch_no", *RING_FIELDS),
-                       f"{work}/ring_arrow", ["topic", "partition", "slot"], "offset") \
-        .write.mode("overwrite").parquet(runner.batch_folder(f"{work}/ring_arrow_manifest", batch_id))
-
-
-def run_ring(spark: SparkSession, stream: DataFrame, work: str, size: int = RING_SIZE,
-             slots: int = RING_SLOTS) -> DataFrame:
-    """Land a message stream into a ring of count batches under ``work``.
-
-    Records are numbered per partition by a checkpointed counter, cut into
-    batches of ``size``, and each batch lands in slot ``batch_no mod slots``,
-    replacing the older batch there; non-records go to ``work/rejects``.
-    Returns the ring's Parquet contents."""
-    staged = with_record(stream)
-    recs = extract(staged.where(F.col("_rec").isNotNull()), "_rec",
-                   {n: rec_ops.BEACON_FIELDS[n] for n in RING_FIELDS})
-    numbered = aggregates.count_positions(recs, size, carry=RING_FIELDS)
-    rejects = f"{work}/rejects"
-    checkpoint = f"{work}/checkpoint"
-
-    def start_rejects():
-        return (staged.where(F.col("_rec").isNull())
-                .select("topic", "partition", "offset", decode_utf8("value").alias("value"))
-                .writeStream.queryName(f"ring_rejects_{uuid.uuid4().hex[:8]}")
-                .option("checkpointLocation", f"{checkpoint}/rejects").trigger(availableNow=True)
-                .foreachBatch(lambda df, b: runner.write_batch(df, rejects, b)).start())
-
-    def start_ring():
-        return (numbered.drop("position").writeStream.queryName(f"ring_{uuid.uuid4().hex[:8]}")
-                .option("checkpointLocation", f"{checkpoint}/ring").trigger(availableNow=True)
-                .foreachBatch(lambda df, b: land_ring_batch(spark, df, work, b, slots)).start())
-
-    runner.run_to_completion(start_ring)
-    runner.run_to_completion(start_rejects)
-    return spark.read.parquet(f"{work}/ring_parquet").select(
-        "topic", "partition", "offset", F.col("batch_no").cast("bigint").alias("batch_no"),
-        F.col("slot").cast("int").alias("slot"), *RING_FIELDS)
+RING_SIZE, RING_SLOTS = stream_landing.RING_SIZE, stream_landing.RING_SLOTS
+run_ring = stream_landing.run_ring
 
 
 def land_rolling_ring(spark, base):
