@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.brute import pairs, record, rows, strict_text
 from tidewater.functions.csv import csv_line
-from tidewater.functions.json import parse_record
-from tidewater.functions.text import strict_text as strict_text_col
+from tidewater.functions.json import with_record
 from tidewater.plans import audit, landing
 from tidewater.session import configure, table_path, work_dir
 from tidewater.sinks import arrow, files
@@ -113,8 +112,7 @@ def test_csv_lines_match_python(spark, sf):
     configure(spark)
     header = ["event_id", "device_id", "ts", "type", "rssi", "battery", "site", "props"]
     msgs = audit.messages(spark, sf, ["beacon-raw"])
-    recs = (msgs.withColumn("_text", strict_text_col("value")).withColumn("_rec", parse_record("value"))
-            .where(F.col("_rec").isNotNull()))
+    recs = with_record(msgs).where(F.col("_rec").isNotNull())
     got = {(r.partition, r.offset): r.line for r in
            recs.select("partition", "offset", csv_line(F.col("_rec"), F.col("_text"), header).alias("line"))
            .collect()}

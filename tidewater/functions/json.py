@@ -17,7 +17,7 @@ message costs two parses and no Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import JSON_WS_CLASS, strict_text
@@ -52,7 +52,7 @@ def json_text_value(text) -> Column:
                   F.variant_get(listed, "$[0]", "variant"))
 
 
-def with_json(df, text: str = "_text") -> "DataFrame":
+def with_json(df, text: str = "_text") -> DataFrame:
     """Add ``_valid`` (the text is exactly one JSON value) and ``_json`` (its
     VARIANT, SQL null when not valid).
 
@@ -68,7 +68,7 @@ def with_json(df, text: str = "_text") -> "DataFrame":
             .drop("_listed", "_wrapped"))
 
 
-def with_record(df, value: str = "value") -> "DataFrame":
+def with_record(df, value: str = "value") -> DataFrame:
     """Add ``_text`` (strict UTF-8 text or null), ``_valid`` and ``_rec``:
     the VARIANT of a message that is exactly one JSON object, else null."""
     staged = with_json(df.withColumn("_text", strict_text(value)))
@@ -83,7 +83,7 @@ SCALAR_KINDS = {
 }
 
 
-def extract(df, rec: str, fields: dict) -> "DataFrame":
+def extract(df, rec: str, fields: dict) -> DataFrame:
     """Add typed columns taken from the record variant ``rec``.
 
     ``fields`` maps an output name to ``(path, type)``, type one of string,
@@ -119,31 +119,11 @@ def extract(df, rec: str, fields: dict) -> "DataFrame":
     return staged.select(*[c for c in df.columns], *out)
 
 
-def is_json_message(value) -> Column:
-    """True when message bytes are strict UTF-8 and exactly one JSON value."""
-    return is_json_text(strict_text(value))
-
-
 def is_object_text(text) -> Column:
     """For a text already known to be valid JSON: true when it is an object."""
     return F.regexp_like(_col(text), F.lit(f"^{JSON_WS_CLASS}*\\{{"))
 
 
-def record_text(value) -> Column:
-    """Text of a message that is strict UTF-8 and exactly one JSON object, else null."""
-    t = strict_text(value)
-    return F.when(is_json_text(t) & is_object_text(t), t)
-
-
-def parse_record(value) -> Column:
-    """VARIANT of a message that is strict UTF-8 and one JSON object, else null.
-
-    Keys keep their exact case; a repeated key keeps its last value.
-    """
-    t = strict_text(value)
-    return F.when(is_object_text(t), json_text_value(t))
-
-
 def kind_of(v) -> Column:
     """Spark's type name for a variant value: STRING, BIGINT, DECIMAL(p,s),
     DOUBLE, BOOLEAN, OBJECT<...>, ARRAY<...> or VOID (JSON null).  Null when
@@ -167,82 +147,9 @@ def json_kind(v) -> Column:
             .otherwise("string"))
 
 
-def field(v, name: str) -> Column:
-    """Top-level field ``name`` of a record variant (exact, case-sensitive key)."""
-    if not name.replace("_", "").isalnum():
-        raise ValueError(f"unsupported field name: {name!r}")
-    return F.variant_get(_col(v), f"$.{name}", "variant")
-
-
-def string_field(v, name: str) -> Column:
-    """Field as text when it is a JSON string, else null."""
-    x = field(v, name)
-    return F.when(kind_of(x) == "STRING", F.variant_get(x, "$", "string"))
-
-
-def integer_field(v, name: str) -> Column:
-    """Field as BIGINT when it is a JSON integer that fits, else null."""
-    x = field(v, name)
-    return F.when(kind_of(x).isin(*INTEGRAL_KINDS), F.variant_get(x, "$", "bigint"))
-
-
-def number_field(v, name: str) -> Column:
-    """Field as DOUBLE when it is any JSON number, else null."""
-    x = field(v, name)
-    k = kind_of(x)
-    return F.when(k.isin(*INTEGRAL_KINDS, "DOUBLE", "FLOAT") | k.startswith("DECIMAL"),
-                  F.try_variant_get(x, "$", "double"))
-
-
-def object_field(v, name: str) -> Column:
-    """Field as a variant when it is a JSON object, else null."""
-    x = field(v, name)
-    return F.when(kind_of(x).startswith("OBJECT"), x)
-
-
-def text_or_number_field(v, name: str) -> Column:
-    """A string's content, or a number's decimal text; null for anything else."""
-    x = field(v, name)
-    k = kind_of(x)
-    return (F.when(k == "STRING", F.variant_get(x, "$", "string"))
-            .when(k.isin(*INTEGRAL_KINDS, "DOUBLE", "FLOAT") | k.startswith("DECIMAL"), F.to_json(x)))
-
-
 ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
 
 
-def event_time(v, name: str = "ts") -> Column:
-    """Event time of a record: a JSON integer is epoch milliseconds; an
-    ISO-8601 string with a ``Z`` or ``±hh:mm`` zone is that instant; anything
-    else is null."""
-    x = field(v, name)
-    k = kind_of(x)
-    s = F.variant_get(x, "$", "string")
-    return (F.when(k.isin(*INTEGRAL_KINDS), F.timestamp_millis(F.variant_get(x, "$", "bigint")))
-            .when((k == "STRING") & F.regexp_like(s, F.lit(ISO_INSTANT)), F.try_to_timestamp(s)))
-
-
-def record_struct(v) -> Column:
-    """The declared beacon record, each field typed strictly by JSON kind."""
-    props = object_field(v, "props")
-    geo = object_field(props, "geo")
-    return F.when(_col(v).isNotNull(), F.struct(
-        string_field(v, "event_id").alias("event_id"),
-        string_field(v, "device_id").alias("device_id"),
-        text_or_number_field(v, "ts").alias("ts"),
-        string_field(v, "type").alias("type"),
-        integer_field(v, "rssi").alias("rssi"),
-        number_field(v, "battery").alias("battery"),
-        string_field(v, "site").alias("site"),
-        F.when(props.isNotNull(), F.struct(
-            integer_field(props, "k").alias("k"),
-            string_field(props, "fw").alias("fw"),
-            F.when(geo.isNotNull(), F.struct(number_field(geo, "lat").alias("lat"),
-                                             number_field(geo, "lon").alias("lon"))).alias("geo"),
-        )).alias("props"),
-    ))
-
-
 def type_probe(text) -> Column:
     """A VARIANT of a record text for type checks only.
 
@@ -261,6 +168,3 @@ def top_level_fields(v) -> Column:
     return _col(v).try_cast("map<string,variant>")
 
 
-def top_level_keys(text) -> Column:
-    """Top-level keys of an object text in written order, repeats included."""
-    return F.json_object_keys(_col(text))
