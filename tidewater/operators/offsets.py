@@ -67,7 +67,8 @@ def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     return (latest.join(logs, ["topic", "partition"], "left")
             .join(below, group, "left")
             .select(*group, "resume_offset", "log_end",
-                    F.greatest(F.col("log_end") - F.col("resume_offset"), F.lit(0)).alias("offset_lag"),
+                    F.when(F.col("log_end").isNotNull(),
+                           F.greatest(F.col("log_end") - F.col("resume_offset"), F.lit(0))).alias("offset_lag"),
                     F.coalesce(F.col("_messages") - F.col("_below"), F.lit(0)).alias("message_lag")))
 
 

@@ -6,7 +6,7 @@ WITH latest AS (
 ends AS (SELECT topic, "partition", max("offset") + 1 AS log_end FROM beacon_messages
          GROUP BY topic, "partition")
 SELECT l.group_id, l.topic, l."partition", l.resume_offset, e.log_end,
-       greatest(e.log_end - l.resume_offset, 0) AS offset_lag,
+       CASE WHEN e.log_end IS NOT NULL THEN greatest(e.log_end - l.resume_offset, 0) END AS offset_lag,
        (SELECT count(*) FROM beacon_messages m
         WHERE m.topic = l.topic AND m."partition" = l."partition"
           AND m."offset" >= l.resume_offset)::BIGINT AS message_lag
