@@ -129,3 +129,20 @@ def test_unlanded_messages(spark, sf):
                 if m["topic"] == "beacon-raw" and (m["topic"], m["partition"], m["offset"]) not in landed}
     got = [(r.partition, r.offset) for r in audit.unlanded_messages(spark, sf).collect()]
     assert len(got) == len(set(got)) and set(got) == expected
+
+
+def test_progress_log_feeds_run_metrics(spark, sf):
+    from tidewater.operators import progress
+
+    configure(spark)
+    msgs = audit.messages(spark, sf, ["beacon-v2"])
+    work, stream = _replay(spark, msgs, 3)
+    log = f"{work}/progress"
+    restarts = landing.stream_landing.land_exactly_once(
+        stream.select("topic", "partition", "offset", "value"), f"{work}/out", f"{work}/cp",
+        drill=runner.FailOnce(after_batch=1), progress_log=log)
+    assert restarts == 1
+    runs = progress.run_throughput(spark.read.parquet(log)).collect()
+    assert len(runs) == 2
+    metrics = progress.ingest_metrics(spark.read.parquet(log)).collect()[0]
+    assert metrics.records_once == msgs.count() and metrics.records >= metrics.records_once

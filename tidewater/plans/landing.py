@@ -74,7 +74,8 @@ def resume_after_stop(spark, base):
     stream = replay(spark, base, work, [RAW, V2]).select("topic", "partition", "offset", "value")
     out = f"{work}/out"
     stream_landing.land_exactly_once(stream, out, f"{work}/checkpoint",
-                                     drill=runner.FailOnce(after_batch=1))
+                                     drill=runner.FailOnce(after_batch=1),
+                                     progress_log=f"{work}/progress")
     return runner.read_batches(spark, out, schema=_with_batch(RAW_POSITION_SCHEMA))
 
 
@@ -125,7 +126,7 @@ def _land_parsed(spark, base, job) -> str:
     work = _fresh(spark, job)
     out = f"{work}/landed"
     stream_landing.land_parsed(replay(spark, base, work, [RAW, V2]), out, f"{work}/rejects",
-                               f"{work}/checkpoint")
+                               f"{work}/checkpoint", progress_log=f"{work}/progress")
     return out
 
 

@@ -48,10 +48,11 @@ def parsed_fields(df: DataFrame) -> DataFrame:
 
 
 def land_exactly_once(stream: DataFrame, out: str, checkpoint: str, name: str | None = None,
-                      drill: runner.FailOnce | None = None, log: list | None = None) -> int:
+                      drill: runner.FailOnce | None = None, log: list | None = None,
+                      progress_log: str | None = None) -> int:
     """Land rows as they are, each micro-batch replacing its own folder."""
     return runner.land(stream, lambda df, b: runner.write_batch(df, out, b), checkpoint,
-                       name or _name("land"), drill=drill, log=log)
+                       name or _name("land"), drill=drill, log=log, progress_log=progress_log)
 
 
 def fan_out_to(stream: DataFrame, sinks: dict[str, str], checkpoint: str, name: str | None = None,
@@ -70,7 +71,8 @@ def fan_out_to(stream: DataFrame, sinks: dict[str, str], checkpoint: str, name:
 
 
 def land_parsed(stream: DataFrame, out: str, rejects: str, checkpoint: str,
-                name: str | None = None, drill: runner.FailOnce | None = None) -> int:
+                name: str | None = None, drill: runner.FailOnce | None = None,
+                progress_log: str | None = None) -> int:
     """Valid object messages landed as Snappy Parquet (at most 100,000 rows
     per file) with the beacon columns; other messages to ``rejects``."""
 
@@ -84,7 +86,8 @@ def land_parsed(stream: DataFrame, out: str, rejects: str, checkpoint: str,
         finally:
             parsed.unpersist()
 
-    return runner.land(stream, write, checkpoint, name or _name("land_parsed"), drill=drill)
+    return runner.land(stream, write, checkpoint, name or _name("land_parsed"), drill=drill,
+                       progress_log=progress_log)
 
 
 def land_into_table(spark: SparkSession, stream: DataFrame, table: str, location: str,

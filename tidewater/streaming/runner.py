@@ -72,18 +72,48 @@ def for_each_batch(fn: BatchFn, drill: FailOnce | None = None,
     return run
 
 
+PROGRESS_SCHEMA = ("query_name string, run_id string, batch_id bigint, trigger_at timestamp, "
+                   "num_input_rows bigint, duration_ms bigint")
+
+
+def progress_rows(query) -> list[tuple]:
+    """One row per micro-batch the query ran (in this start): the progress log
+    layout that ``tidewater.operators.progress`` summarises."""
+    from datetime import datetime
+
+    rows = []
+    for p in query.recentProgress:
+        started = datetime.fromisoformat(p.timestamp.replace("Z", "+00:00"))
+        rows.append((p.name, str(p.runId), p.batchId, started, p.numInputRows,
+                     int(p.durationMs.get("triggerExecution", 0))))
+    return rows
+
+
+def record_progress(query, progress_log: str | None) -> None:
+    """Append the query's micro-batch progress to the table at ``progress_log``."""
+    if not progress_log:
+        return
+    rows = progress_rows(query)
+    if rows:
+        spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+        spark.createDataFrame(rows, PROGRESS_SCHEMA).write.mode("append").parquet(progress_log)
+
+
 def run_to_completion(start: Callable[[], object], restarts: int = 3,
-                      delay_ms: int = 1000) -> int:
+                      delay_ms: int = 1000, progress_log: str | None = None) -> int:
     """Start a query that processes what is available and stops, restarting it
-    from its checkpoint up to ``restarts`` times, ``delay_ms`` apart.  Returns
-    the number of restarts used."""
+    from its checkpoint up to ``restarts`` times, ``delay_ms`` apart.  Each
+    start's micro-batches are appended to ``progress_log`` when given, a
+    restart showing up as a new run id.  Returns the number of restarts used."""
     used = 0
     while True:
         query = start()
         try:
             query.awaitTermination()
+            record_progress(query, progress_log)
             return used
         except StreamingQueryException:
+            record_progress(query, progress_log)
             if used >= restarts:
                 raise
             used += 1
@@ -92,7 +122,7 @@ def run_to_completion(start: Callable[[], object], restarts: int = 3,
 
 def land(stream: DataFrame, fn: BatchFn, checkpoint: str, name: str,
          drill: FailOnce | None = None, restarts: int = 3, delay_ms: int = 1000,
-         log: list | None = None) -> int:
+         log: list | None = None, progress_log: str | None = None) -> int:
     """Run ``fn`` on every micro-batch of ``stream`` until it has caught up."""
     writer_fn = for_each_batch(fn, drill, log)
 
@@ -102,7 +132,7 @@ def land(stream: DataFrame, fn: BatchFn, checkpoint: str, name: str,
                 .trigger(availableNow=True)
                 .foreachBatch(writer_fn).start())
 
-    return run_to_completion(start, restarts, delay_ms)
+    return run_to_completion(start, restarts, delay_ms, progress_log)
 
 
 def latest_version(df: DataFrame, key: list[str], version: str = "batch_id") -> DataFrame:
