@@ -72,21 +72,28 @@ def stream_archive(spark: SparkSession, path: str, topics: Iterable[str] | None
     return df
 
 
-def write_archive_segments(messages: DataFrame, path: str, segments: int) -> list[str]:
-    """Lay a topic table out as an archive of ``segments`` consecutive offset
-    ranges per partition, one folder of files per range, written oldest first.
+def write_archive_segments(messages: DataFrame, path: str, segments: int,
+                           rows_per_file: int = 1_000_000) -> list[str]:
+    """Lay a topic table out as an archive of consecutive offset ranges per
+    partition, one folder of files per range, written oldest first.
 
     Streaming the result (:func:`stream_archive` on ``archive_files(path)``)
     replays every partition in offset order over several micro-batches, as a
     broker would, since older folders are written, and so read, first.
     The ranges come from each partition's least and greatest offset, a small
     aggregate joined back by position, so no partition is sorted in one task.
+    At least ``segments`` ranges are used, more when the largest partition
+    would otherwise put over ``rows_per_file`` rows into one file.
     """
     bounds = (messages.groupBy("topic", "partition")
-              .agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi")))
+              .agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"),
+                   F.count(F.lit(1)).alias("_rows")))
+    bounds = bounds.checkpoint(eager=True)
+    largest = bounds.agg(F.max("_rows")).first()[0] or 0
+    segments = max(segments, -(-largest // rows_per_file))
     span = F.col("_hi") - F.col("_lo") + 1
     seg = F.least(F.floor((F.col("offset") - F.col("_lo")) * segments / span), F.lit(segments - 1))
-    tagged = (messages.join(bounds, ["topic", "partition"])
+    tagged = (messages.join(bounds.drop("_rows"), ["topic", "partition"])
               .withColumn("_segment", seg.cast("int"))
               .select(*MESSAGE_COLUMNS, "_segment"))
     tagged = tagged.persist()
