@@ -113,3 +113,41 @@ def dedupe_retries(messages: DataFrame) -> DataFrame:
                   .select("topic", "partition", "offset", "key", "value",
                           F.lit(1).cast("bigint").alias("copies")))
     return groups.unionByName(tombstones)
+
+
+def retry_profile(messages: DataFrame) -> DataFrame:
+    """Per topic and device key: messages the producer sent more than once
+    (same key and value bytes), the extra copies, and the longest time between
+    a message's first and last copy.  Keyless messages form one group."""
+    copies = (messages.where(F.col("value").isNotNull())
+              .groupBy("topic", "key", "value")
+              .agg(F.count(F.lit(1)).alias("_copies"),
+                   ((F.unix_micros(F.max("timestamp")) - F.unix_micros(F.min("timestamp")))
+                    / F.lit(1_000_000.0)).alias("_delay"))
+              .where(F.col("_copies") > 1))
+    return (copies.groupBy("topic", "key")
+            .agg(F.count(F.lit(1)).alias("retried_messages"),
+                 F.sum(F.col("_copies") - 1).alias("extra_copies"),
+                 F.max("_delay").alias("max_retry_delay_seconds"))
+            .select("topic", decode_utf8("key").alias("key"), "retried_messages", "extra_copies",
+                    "max_retry_delay_seconds"))
+
+
+def landing_completeness(messages: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per topic partition of the log: messages, positions the landing table
+    holds, positions still missing, landed rows beyond one per position, and
+    landed positions the log does not have.  One full outer join of distinct
+    positions gives all counts."""
+    log = messages.select(*POSITION).withColumn("_in_log", F.lit(True))
+    held = (landed.groupBy(*POSITION).agg(F.count(F.lit(1)).alias("_rows")))
+    both = log.join(held, POSITION, "full_outer")
+    per_partition = both.groupBy("topic", "partition").agg(
+        F.count_if(F.col("_in_log").isNotNull()).alias("log_messages"),
+        F.count_if(F.col("_in_log").isNotNull() & F.col("_rows").isNotNull()).alias("landed_positions"),
+        F.coalesce(F.sum(F.col("_rows") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"),
+        F.count_if(F.col("_in_log").isNull()).alias("orphan_positions"))
+    return per_partition.select(
+        "topic", "partition", "log_messages", "landed_positions",
+        (F.col("log_messages") - F.col("landed_positions")).alias("missing"),
+        "duplicate_rows", "orphan_positions",
+        F.try_divide(F.col("landed_positions"), F.col("log_messages")).alias("landed_fraction"))

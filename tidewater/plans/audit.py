@@ -322,3 +322,17 @@ def ingest_volume_forecast(spark, base, days: int = 7):
             .select("topic", "hour",
                     (F.coalesce(F.col("_mean"), F.lit(0.0)) * F.col("growth")).alias("forecast_messages"),
                     "growth"))
+
+
+# --- producer retries and landing completeness ----------------------------------------
+
+def producer_retry_profile(spark, base):
+    """Per topic and device key: retried messages, extra copies and the longest
+    delay between copies, to tune producer retry settings."""
+    return offsets.retry_profile(messages(spark, base))
+
+
+def landing_completeness(spark, base):
+    """Per partition of beacon-raw: how much of the log the raw landing table
+    holds, with missing positions, duplicate rows and orphan positions."""
+    return offsets.landing_completeness(messages(spark, base, [RAW]), load(spark, base, "landed_raw"))
