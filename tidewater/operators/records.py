@@ -138,18 +138,33 @@ def every_pair(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: None if t is None else [{"field": k, "value": v} for k, v in _all_pairs(t)])
 
 
+REPEATS_PER_TASK = 100_000
+
+
+def with_repeat_flag(recs: DataFrame) -> DataFrame:
+    """Add ``_repeats``: the record writes some top-level key more than once."""
+    keys = F.json_object_keys("_text")
+    return recs.withColumn("_repeats", F.size(keys) > F.size(F.array_distinct(keys)))
+
+
 def field_values(recs: DataFrame, *keep: str) -> DataFrame:
     """One row per top-level (key, value) of each record, typed for inference.
 
     A record without repeated keys is exploded from its VARIANT.  A record
-    that repeats a key (rare; found by comparing key counts in the JVM) is
-    exploded from a small Python helper that lists every occurrence, so each
-    repeated value counts; only those records reach Python."""
-    keys = F.json_object_keys("_text")
-    repeats = F.size(keys) > F.size(F.array_distinct(keys))
-    plain = (recs.where(~repeats)
+    that repeats a key (rare; flagged in the JVM) is exploded from a small
+    Python helper that lists every occurrence, so each repeated value counts.
+    Only flagged records reach Python, spread over as many tasks as their
+    count needs (none at all when there are none)."""
+    if "_repeats" not in recs.columns:
+        recs = with_repeat_flag(recs)
+    plain = (recs.where(~F.col("_repeats"))
              .select(*keep, F.explode(top_level_fields(type_probe(F.col("_text")))).alias("field", "v")))
-    repeated = (recs.where(repeats)
+    flagged = recs.where(F.col("_repeats"))
+    count = flagged.count()
+    if count == 0:
+        return plain
+    tasks = -(-count // REPEATS_PER_TASK)
+    repeated = (flagged.repartition(tasks)
                 .select(*keep, F.explode(every_pair("_text")).alias("_p"))
                 .select(*keep, F.col("_p.field").alias("field"), type_probe(F.col("_p.value")).alias("v")))
     return plain.unionByName(repeated)
@@ -160,7 +175,8 @@ def infer_table(messages: DataFrame) -> DataFrame:
 
     Types merge as an aggregate with partial aggregation, so a hot key costs
     no more than any other and nothing is collected in one place."""
-    fields = field_values(records(messages))
+    recs = with_repeat_flag(records(messages).select("_text")).checkpoint(eager=True)
+    fields = field_values(recs)
     merged = fields.groupBy("field").agg(F.expr("schema_of_variant_agg(v)").alias("_vt"))
     return merged.select("field", spark_type_ddl(F.col("_vt")).alias("data_type"))
 

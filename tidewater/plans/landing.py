@@ -52,8 +52,7 @@ def topic_read(spark, base):
     work = _fresh(spark, "topic_read")
     stream = replay(spark, base, work, [RAW, V2])
     out = f"{work}/out"
-    runner.land(stream, lambda df, b: runner.write_batch(df, out, b), f"{work}/checkpoint",
-                f"topic_read_{uuid.uuid4().hex[:8]}")
+    stream_landing.land_exactly_once(stream, out, f"{work}/checkpoint", progress_log=f"{work}/progress")
     return runner.read_batches(spark, out, schema=_with_batch(topics.MESSAGE_SCHEMA))
 
 
