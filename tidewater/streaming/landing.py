@@ -251,25 +251,29 @@ def land_ring_batch(spark: SparkSession, rows: DataFrame, work: str, batch_id: i
                     slots: int = RING_SLOTS) -> None:
     """Land one micro-batch of numbered records into the ring.
 
-    Rows are first staged under their micro-batch (replacing any earlier
-    attempt of the same micro-batch).  Every count batch this micro-batch
-    touched is then rebuilt from all its staged rows, since a count batch can
-    span micro-batches, and written to slot ``batch_no mod slots`` of its
-    partition: a dynamic partition overwrite replaces exactly the touched
-    slots, as Parquet, and the Arrow IPC export replaces their files."""
+    Rows are first staged under their count batch and micro-batch
+    (``staged/topic=/partition=/batch_no=/batch_id=``); a dynamic overwrite
+    replaces any earlier attempt of the same micro-batch.  Every count batch
+    this micro-batch touched is then rebuilt from all its staged rows, since a
+    count batch can span micro-batches, reading only those batches' folders,
+    and written to slot ``batch_no mod slots`` of its partition: a dynamic
+    partition overwrite replaces exactly the touched slots, as Parquet, and
+    the Arrow IPC export replaces their files."""
     if rows.isEmpty():
         return
     staged = f"{work}/staged"
-    runner.write_batch(rows, staged, batch_id, partition_by=["topic", "partition", "batch_no"])
-    touched = rows.select("topic", "partition", "batch_no").distinct()
-    layout = StructType([f for f in rows.schema.fields if f.name not in ("topic", "partition", "batch_no")]
-                        + [StructField("batch_id", LongType()), StructField("topic", StringType()),
-                           StructField("partition", IntegerType()), StructField("batch_no", LongType())])
-    history = spark.read.schema(layout).parquet(staged).drop("batch_id")
+    (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("topic", "partition", "batch_no", "batch_id").parquet(staged))
     # A micro-batch touches at most (its rows / size + 1) count batches per
     # topic partition, so the list of touched batches is small by construction.
-    rebuilt = (history.join(F.broadcast(touched), ["topic", "partition", "batch_no"])
-               .withColumn("slot", F.pmod(F.col("batch_no"), F.lit(slots)).cast("int")))
+    touched = rows.select("topic", "partition", "batch_no").distinct().collect()
+    folders = [f"{staged}/topic={t.topic}/partition={t.partition}/batch_no={t.batch_no}" for t in touched]
+    layout = StructType([f for f in rows.schema.fields if f.name not in ("topic", "partition", "batch_no")]
+                        + [StructField("topic", StringType()), StructField("partition", IntegerType()),
+                           StructField("batch_no", LongType()), StructField("batch_id", LongType())])
+    history = spark.read.schema(layout).option("basePath", staged).parquet(*folders).drop("batch_id")
+    rebuilt = history.withColumn("slot", F.pmod(F.col("batch_no"), F.lit(slots)).cast("int"))
     rebuilt = rebuilt.checkpoint(eager=True)
     (rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("topic", "partition", "slot").parquet(f"{work}/ring_parquet"))
