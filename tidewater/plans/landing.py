@@ -1,10 +1,13 @@
 """Landing jobs: topics streamed into files and tables, and sinks that round-trip.
 
-Streaming jobs replay the archived topics as a stream: the archive is laid
-out in consecutive offset ranges, read a few files per micro-batch, and every
-micro-batch is written into its own folder so a replay replaces rather than
-duplicates it.  Each job works in a fresh folder under the shared checkpoint
-root and returns what it landed, read back from storage.
+Streaming jobs read the archived topics as a stream, a few files per
+micro-batch.  Most stream the archive where it is stored; jobs whose point is
+behaviour across micro-batches (recovery drills, counters and state carried
+between micro-batches, a watermark) first lay the archive out in consecutive
+offset ranges, so every partition arrives in offset order over several
+micro-batches.  Every micro-batch is written into its own folder, so a replay
+replaces rather than duplicates it.  Each job works in a fresh folder under
+the shared checkpoint root and returns what it landed, read back from storage.
 """
 
 from __future__ import annotations
@@ -20,8 +23,8 @@ from tidewater.functions.json import json_text_value
 from tidewater.functions.text import decode_utf8, drop_one_cr
 from tidewater.operators import records as rec_ops
 from tidewater.operators.batching import number_in_partition
-from tidewater.plans.audit import RAW, V2, messages
-from tidewater.session import configure, work_dir
+from tidewater.plans.audit import MESSAGES, RAW, V2, messages
+from tidewater.session import configure, table_path, work_dir
 from tidewater.sinks import arrow, files
 from tidewater.sinks import topics as topic_sink
 from tidewater.sources import topics
@@ -40,6 +43,13 @@ def replay(spark: SparkSession, base: str, work: str, only_topics=None) -> DataF
     return topics.stream_archive(spark, topics.archive_files(archive), only_topics, FILES_PER_TRIGGER)
 
 
+def in_place(spark: SparkSession, base: str, only_topics=None) -> DataFrame:
+    """The archived topics streamed where they are stored, from the earliest
+    offset: every file is read once, a few files per micro-batch."""
+    configure(spark)
+    return topics.stream_archive(spark, table_path(base, MESSAGES) + "*", only_topics, FILES_PER_TRIGGER)
+
+
 def _fresh(spark: SparkSession, job: str) -> str:
     configure(spark)
     return work_dir(spark, job)
@@ -50,7 +60,7 @@ def _fresh(spark: SparkSession, job: str) -> str:
 def topic_read(spark, base):
     """Both topics read as a stream from the earliest offsets, all columns unchanged."""
     work = _fresh(spark, "topic_read")
-    stream = replay(spark, base, work, [RAW, V2])
+    stream = in_place(spark, base, [RAW, V2])
     out = f"{work}/out"
     stream_landing.land_exactly_once(stream, out, f"{work}/checkpoint", progress_log=f"{work}/progress")
     return runner.read_batches(spark, out, schema=_with_batch(topics.MESSAGE_SCHEMA))
@@ -97,7 +107,7 @@ def stream_to_table(spark, base):
     is still a stream, landed here and read back."""
     work = _fresh(spark, "stream_to_table")
     view = f"messages_{uuid.uuid4().hex[:8]}"
-    replay(spark, base, work, [RAW, V2]).createOrReplaceTempView(view)
+    in_place(spark, base, [RAW, V2]).createOrReplaceTempView(view)
     projected = spark.sql(
         f"SELECT topic, partition, offset, make_valid_utf8(CAST(value AS STRING)) AS value FROM {view}")
     out = f"{work}/out"
@@ -110,7 +120,7 @@ def land_raw_table(spark, base):
     DDL, through a streaming temporary view and a checkpointed table sink."""
     work = _fresh(spark, "land_raw_table")
     table = f"raw_landing_{uuid.uuid4().hex[:8]}"
-    stream_landing.land_into_table(spark, replay(spark, base, work, [RAW]), table, f"{work}/table",
+    stream_landing.land_into_table(spark, in_place(spark, base, [RAW]), table, f"{work}/table",
                                    f"{work}/checkpoint")
     return spark.table(table)
 
@@ -124,7 +134,7 @@ parsed_fields = stream_landing.parsed_fields
 def _land_parsed(spark, base, job) -> str:
     work = _fresh(spark, job)
     out = f"{work}/landed"
-    stream_landing.land_parsed(replay(spark, base, work, [RAW, V2]), out, f"{work}/rejects",
+    stream_landing.land_parsed(in_place(spark, base, [RAW, V2]), out, f"{work}/rejects",
                                f"{work}/checkpoint", progress_log=f"{work}/progress")
     return out
 
@@ -148,7 +158,7 @@ def land_time_labelled_objects(spark, base):
     under a name made of the message time in epoch seconds."""
     work = _fresh(spark, "land_time_labelled_objects")
     log = f"{work}/log"
-    stream_landing.land_objects(replay(spark, base, work, [RAW, V2]), f"{work}/objects", log,
+    stream_landing.land_objects(in_place(spark, base, [RAW, V2]), f"{work}/objects", log,
                                 f"{work}/rejects", f"{work}/checkpoint")
     return runner.read_batches(spark, log)
 
@@ -158,7 +168,7 @@ def land_text_with_metrics(spark, base):
     metrics row (records, seconds, throughput) kept as a side output."""
     work = _fresh(spark, "land_text_with_metrics")
     log = f"{work}/log"
-    metrics = stream_landing.land_text(replay(spark, base, work, [RAW]), f"{work}/text", log,
+    metrics = stream_landing.land_text(in_place(spark, base, [RAW]), f"{work}/text", log,
                                        f"{work}/checkpoint")
     spark.createDataFrame([metrics], "records bigint, seconds double, records_per_second double, "
                                      "seconds_per_record double") \
@@ -169,7 +179,7 @@ def land_text_with_metrics(spark, base):
 def console_sink(spark, base):
     """Every message of the stream printed to the console; returns what was printed."""
     work = _fresh(spark, "console_sink")
-    stream = replay(spark, base, work, [RAW, V2]).where(F.col("value").isNotNull()) \
+    stream = in_place(spark, base, [RAW, V2]).where(F.col("value").isNotNull()) \
         .select("topic", "partition", "offset", decode_utf8("value").alias("value"))
     log = f"{work}/log"
 
@@ -191,7 +201,7 @@ def land_topic_csv(spark, base):
     work = _fresh(spark, "land_topic_csv")
     header = stream_landing.first_record_keys(rec_ops.records(messages(spark, base, [RAW])))
     log = f"{work}/log"
-    stream_landing.land_csv(replay(spark, base, work, [RAW]), header, f"{work}/csv", log,
+    stream_landing.land_csv(in_place(spark, base, [RAW]), header, f"{work}/csv", log,
                             f"{work}/rejects", f"{work}/checkpoint")
     return runner.read_batches(spark, log)
 

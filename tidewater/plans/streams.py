@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.json import extract, with_record
 from tidewater.functions.text import decode_utf8
 from tidewater.plans.audit import RAW, V2, messages
-from tidewater.plans.landing import _fresh, replay
+from tidewater.plans.landing import _fresh, in_place, replay
 from tidewater.streaming import aggregates, runner, udfs
 
 
@@ -43,7 +43,7 @@ def stream_minute_counts(spark, base):
     """Messages, keyed messages and distinct keys per topic and minute, kept
     up to date as messages arrive; late messages still count."""
     work = _fresh(spark, "stream_minute_counts")
-    counts = aggregates.minute_counts(replay(spark, base, work, [RAW, V2]))
+    counts = aggregates.minute_counts(in_place(spark, base, [RAW, V2]))
     versions = _land_updates(spark, counts, work, "minute_counts")
     return runner.latest_version(versions, ["topic", "window_start"])
 
@@ -51,7 +51,7 @@ def stream_minute_counts(spark, base):
 def hourly_active_devices(spark, base):
     """Records and exact distinct devices per topic and hour of event time."""
     work = _fresh(spark, "hourly_active_devices")
-    recs = _records_with_time(replay(spark, base, work, [RAW, V2])).where(
+    recs = _records_with_time(in_place(spark, base, [RAW, V2])).where(
         F.col("event_time").isNotNull() & F.col("device_id").isNotNull())
     versions = _land_updates(spark, aggregates.hourly_devices(recs), work, "hourly_devices")
     return runner.latest_version(versions, ["topic", "hour"])
@@ -107,7 +107,7 @@ def custom_sink(spark, base):
     """Every record of the stream handed to user sink code (open, process,
     close per task and epoch) that writes JSON lines; the lines read back."""
     work = _fresh(spark, "custom_sink")
-    stream = replay(spark, base, work, [RAW, V2]).where(F.col("value").isNotNull()) \
+    stream = in_place(spark, base, [RAW, V2]).where(F.col("value").isNotNull()) \
         .select("topic", "partition", "offset", decode_utf8("value").alias("value"))
     folder = f"{work}/sink"
 
