@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import checkpointed
+
 GROUP = ["topic", "partition"]
 
 
@@ -32,7 +34,7 @@ def number_in_partition(messages: DataFrame, order: str | list[str] = "offset",
     tagged = (messages.repartitionByRange(*keys).sortWithinPartitions(*keys)
               .withColumn("_task", F.spark_partition_id())
               .withColumn("_row", F.monotonically_increasing_id()))
-    tagged = tagged.checkpoint(eager=True)
+    tagged = checkpointed(tagged)
     chunks = (tagged.groupBy("_task", *group)
               .agg(F.count(F.lit(1)).alias("_rows"), F.min("_row").alias("_first_row")))
     earlier = Window.partitionBy(*group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)

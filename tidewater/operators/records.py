@@ -16,6 +16,7 @@ from tidewater.functions.json import (extract, json_kind, json_text_value, top_l
                                       type_probe, with_record)
 from tidewater.functions.text import JSON_WS_CLASS, decode_utf8, is_strict_utf8
 from tidewater.operators.validate import with_validity
+from tidewater.session import checkpointed
 
 
 def records(messages: DataFrame) -> DataFrame:
@@ -175,7 +176,7 @@ def infer_table(messages: DataFrame) -> DataFrame:
 
     Types merge as an aggregate with partial aggregation, so a hot key costs
     no more than any other and nothing is collected in one place."""
-    recs = with_repeat_flag(records(messages).select("_text")).checkpoint(eager=True)
+    recs = checkpointed(with_repeat_flag(records(messages).select("_text")))
     fields = field_values(recs)
     merged = fields.groupBy("field").agg(F.expr("schema_of_variant_agg(v)").alias("_vt"))
     return merged.select("field", spark_type_ddl(F.col("_vt")).alias("data_type"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.text import decode_utf8
 from tidewater.operators.batching import number_in_partition
+from tidewater.session import checkpointed
 
 ORDER = ["timestamp", "topic", "partition", "offset"]
 
@@ -22,7 +23,7 @@ def device_sessions(messages: DataFrame, gap_minutes: int = 30) -> DataFrame:
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
     keyed = messages.where(F.col("key").isNotNull()).select("key", *ORDER)
     rows = number_in_partition(keyed, ORDER, ["key"], "n").select("key", "n", "timestamp")
-    rows = rows.checkpoint(eager=True)
+    rows = checkpointed(rows)
     before = rows.select("key", (F.col("n") + 1).alias("n"), F.col("timestamp").alias("_prev"))
     flagged = rows.join(before, ["key", "n"], "left")
     starts = flagged.where(F.col("_prev").isNull() | (F.col("timestamp") > F.col("_prev") + gap)) \

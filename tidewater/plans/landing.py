@@ -24,7 +24,7 @@ from tidewater.functions.text import decode_utf8, drop_one_cr
 from tidewater.operators import records as rec_ops
 from tidewater.operators.batching import number_in_partition
 from tidewater.plans.audit import MESSAGES, RAW, V2, messages
-from tidewater.session import configure, table_path, work_dir
+from tidewater.session import checkpointed, configure, table_path, work_dir
 from tidewater.sinks import arrow, files
 from tidewater.sinks import topics as topic_sink
 from tidewater.sources import topics
@@ -313,7 +313,7 @@ def publish_json_lines(spark, base):
     lines = load(spark, base, "beacon_lines").select(
         "file_name", "line_no", drop_one_cr("value").alias("_line"))
     parsed = lines.withColumn("_valid", json_text_value(F.col("_line")).isNotNull())
-    parsed = parsed.checkpoint(eager=True)
+    parsed = checkpointed(parsed)
     valid = parsed.where("_valid")
     container = F.regexp_like(F.col("_line"), F.lit("^[ \\t\\n\\r]*[\\[{]"))
     trimmed = F.regexp_replace(F.col("_line"), "^[ \\t\\n\\r]+|[ \\t\\n\\r]+\\z", "")

@@ -65,6 +65,19 @@ def shared_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def checkpointed(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used wherever a plan is read twice and must give the same rows both
+    times (numbering, staged parsing); a lost executor then costs a re-read of
+    the checkpoint, not a recomputation that could differ."""
+    spark = df.sparkSession
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_root(spark))
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/{job}/{uuid.uuid4().hex}"

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import drop_one_cr
+from tidewater.session import checkpointed
 
 
 UTF8_BOM = b"\xef\xbb\xbf"
@@ -43,7 +44,7 @@ def scan_lines(spark: SparkSession, root: str) -> DataFrame:
                    F.col("_metadata.file_path").alias("_path"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_row")))
-    raw = raw.checkpoint(eager=True)
+    raw = checkpointed(raw)
     splits = (raw.groupBy("_path", "_block")
               .agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first_row")))
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
+from tidewater.session import checkpointed
+
 MESSAGE_SCHEMA = StructType([
     StructField("key", BinaryType()),
     StructField("value", BinaryType()),
@@ -88,7 +90,7 @@ def write_archive_segments(messages: DataFrame, path: str, segments: int,
     bounds = (messages.groupBy("topic", "partition")
               .agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"),
                    F.count(F.lit(1)).alias("_rows")))
-    bounds = bounds.checkpoint(eager=True)
+    bounds = checkpointed(bounds)
     largest = bounds.agg(F.max("_rows")).first()[0] or 0
     segments = max(segments, -(-largest // rows_per_file))
     span = F.col("_hi") - F.col("_lo") + 1

@@ -23,6 +23,7 @@ from tidewater.operators import records as rec_ops
 from tidewater.sinks import arrow
 from tidewater.sinks.files import PARQUET_ROWS_PER_FILE
 from tidewater.streaming import aggregates, runner
+from tidewater.session import checkpointed
 
 LANDED_COLUMNS = ["topic", "partition", "offset", "event_id", "device_id", "type", "site", "ts",
                   "rssi", "battery", "k"]
@@ -274,7 +275,7 @@ def land_ring_batch(spark: SparkSession, rows: DataFrame, work: str, batch_id: i
                            StructField("batch_no", LongType()), StructField("batch_id", LongType())])
     history = spark.read.schema(layout).option("basePath", staged).parquet(*folders).drop("batch_id")
     rebuilt = history.withColumn("slot", F.pmod(F.col("batch_no"), F.lit(slots)).cast("int"))
-    rebuilt = rebuilt.checkpoint(eager=True)
+    rebuilt = checkpointed(rebuilt)
     (rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("topic", "partition", "slot").parquet(f"{work}/ring_parquet"))
     arrow.export_arrow(rebuilt.select("topic", "partition", "slot", "offset", "batch_no", *RING_FIELDS),
