@@ -146,3 +146,21 @@ def test_progress_log_feeds_run_metrics(spark, sf):
     assert len(runs) == 2
     metrics = progress.ingest_metrics(spark.read.parquet(log)).collect()[0]
     assert metrics.records_once == msgs.count() and metrics.records >= metrics.records_once
+
+
+def test_watermark_drops_only_records_behind_it(spark):
+    from tidewater.plans.streams import _records_with_time
+
+    configure(spark)
+    # Made-up events for the test: the second micro-batch holds two records
+    # behind the watermark (09:00 and 10:29) and one that is late but in time.
+    minutes = ["10:00", "10:10", "10:20", "10:30", "10:40", "10:41", "09:00", "10:35", "10:29", "11:00"]
+    rows = [(None, ('{"ts":"2025-03-01T%s:00Z"}' % m).encode(), "t", 0, i, None, 0)
+            for i, m in enumerate(minutes)]
+    msgs = spark.createDataFrame(rows, topics.MESSAGE_SCHEMA).withColumn("timestamp", F.current_timestamp())
+    work, stream = _replay(spark, msgs, 2)
+    windows = aggregates.event_time_windows(_records_with_time(stream), "10 minutes")
+    got, log, _ = _run(spark, windows, work)
+    assert len(set(log)) >= 2
+    starts = sorted(r.window_start.strftime("%H:%M") for r in got.collect())
+    assert starts == ["10:00", "10:10", "10:20", "10:30", "10:35", "10:40", "10:41"]
