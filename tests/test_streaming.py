@@ -164,3 +164,20 @@ def test_watermark_drops_only_records_behind_it(spark):
     assert len(set(log)) >= 2
     starts = sorted(r.window_start.strftime("%H:%M") for r in got.collect())
     assert starts == ["10:00", "10:10", "10:20", "10:30", "10:35", "10:40", "10:41"]
+
+
+def test_fail_mode_stops_on_a_bad_message(spark):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    configure(spark)
+    # Made-up messages for the test: one is not JSON on purpose.
+    rows = [(None, b'{"event_id":"a"}', "t", 0, 0, None, 0), (None, b"{broken", "t", 0, 1, None, 0)]
+    msgs = spark.createDataFrame(rows, topics.MESSAGE_SCHEMA).withColumn("timestamp", F.current_timestamp())
+    work, stream = _replay(spark, msgs, 1)
+    with pytest.raises(StreamingQueryException, match="not a JSON object record: t/0/1"):
+        landing.stream_landing.land_parsed(stream, f"{work}/out", f"{work}/rej", f"{work}/cp",
+                                           on_error="fail")
+    work, stream = _replay(spark, msgs, 1)
+    landing.stream_landing.land_parsed(stream, f"{work}/out", f"{work}/rej", f"{work}/cp")
+    assert spark.read.parquet(f"{work}/out").count() == 1 and spark.read.parquet(f"{work}/rej").count() == 1

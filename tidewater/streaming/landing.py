@@ -71,14 +71,31 @@ def fan_out_to(stream: DataFrame, sinks: dict[str, str], checkpoint: str, name:
     return runner.land(stream, each, checkpoint, name or _name("fan_out"), drill=drill)
 
 
+def fail_on_rejects(parsed: DataFrame) -> DataFrame:
+    """Make any message that is not a record fail the task that meets it,
+    naming its position; records pass through unchanged."""
+    where = F.concat_ws("/", F.col("topic"), F.col("partition").cast("string"),
+                        F.col("offset").cast("string"))
+    check = F.when(~F.col("_accepted"),
+                   F.raise_error(F.concat(F.lit("message is not a JSON object record: "), where)))
+    return parsed.withColumn("_accepted", F.coalesce(check.cast("boolean"), F.col("_accepted")))
+
+
 def land_parsed(stream: DataFrame, out: str, rejects: str, checkpoint: str,
                 name: str | None = None, drill: runner.FailOnce | None = None,
-                progress_log: str | None = None) -> int:
+                progress_log: str | None = None, on_error: str = "reject") -> int:
     """Valid object messages landed as Snappy Parquet (at most 100,000 rows
-    per file) with the beacon columns; other messages to ``rejects``."""
+    per file) with the beacon columns.  With ``on_error="reject"`` other
+    messages go to ``rejects``; with ``"fail"`` the first one stops the query
+    (it is retried from its checkpoint, then fails for good)."""
+    if on_error not in ("reject", "fail"):
+        raise ValueError(f"on_error must be 'reject' or 'fail', not {on_error!r}")
 
     def write(df, batch_id):
-        parsed = parsed_fields(df).persist()
+        parsed = parsed_fields(df)
+        if on_error == "fail":
+            parsed = fail_on_rejects(parsed)
+        parsed = parsed.persist()
         try:
             runner.write_batch(parsed.where("_accepted").select(*LANDED_COLUMNS), out, batch_id,
                                options={"compression": "snappy",
