@@ -152,18 +152,25 @@ def test_watermark_drops_only_records_behind_it(spark):
     from tidewater.plans.streams import _records_with_time
 
     configure(spark)
-    # Made-up events for the test: the second micro-batch holds two records
-    # behind the watermark (09:00 and 10:29) and one that is late but in time.
-    minutes = ["10:00", "10:10", "10:20", "10:30", "10:40", "10:41", "09:00", "10:35", "10:29", "11:00"]
+    # Made-up events for the test, replayed as three offset ranges.  The first
+    # range moves the watermark to 10:30, the second to 10:35.  Spark filters
+    # late rows against the previous micro-batch's watermark, so the third
+    # range meets a threshold of 10:30 or later however many empty
+    # micro-batches fall between: 09:00 and 10:29 are dropped, 10:35 and
+    # 10:46 are counted, and 11:00 stays in an open window.
+    minutes = ["10:00", "10:10", "10:20", "10:30", "10:40",
+               "10:41", "10:42", "10:43", "10:44", "10:45",
+               "09:00", "10:35", "10:29", "11:00", "10:46"]
     rows = [(None, ('{"ts":"2025-03-01T%s:00Z"}' % m).encode(), "t", 0, i, None, 0)
             for i, m in enumerate(minutes)]
     msgs = spark.createDataFrame(rows, topics.MESSAGE_SCHEMA).withColumn("timestamp", F.current_timestamp())
-    work, stream = _replay(spark, msgs, 2)
+    work, stream = _replay(spark, msgs, 3)
     windows = aggregates.event_time_windows(_records_with_time(stream), "10 minutes")
     got, log, _ = _run(spark, windows, work)
-    assert len(set(log)) >= 2
+    assert len(set(log)) >= 3
     starts = sorted(r.window_start.strftime("%H:%M") for r in got.collect())
-    assert starts == ["10:00", "10:10", "10:20", "10:30", "10:35", "10:40", "10:41"]
+    assert starts == ["10:00", "10:10", "10:20", "10:30", "10:35", "10:40", "10:41", "10:42", "10:43",
+                      "10:44", "10:45", "10:46"]
 
 
 def test_fail_mode_stops_on_a_bad_message(spark):
