@@ -188,3 +188,18 @@ def test_fail_mode_stops_on_a_bad_message(spark):
     work, stream = _replay(spark, msgs, 1)
     landing.stream_landing.land_parsed(stream, f"{work}/out", f"{work}/rej", f"{work}/cp")
     assert spark.read.parquet(f"{work}/out").count() == 1 and spark.read.parquet(f"{work}/rej").count() == 1
+
+
+def test_recovery_jobs_replay_a_failed_micro_batch(spark, sf, monkeypatch):
+    seen = []
+    fire = runner.FailOnce.__call__
+
+    def spy(self, batch_id):
+        seen.append(batch_id)
+        return fire(self, batch_id)
+
+    monkeypatch.setattr(runner.FailOnce, "__call__", spy)
+    for job in (landing.fan_out, landing.resume_after_stop):
+        seen.clear()
+        job(spark, sf).collect()
+        assert seen[:3] == [0, 1, 1] and len(seen) >= 4, (job.__name__, seen)

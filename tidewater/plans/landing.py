@@ -34,13 +34,17 @@ from tidewater.streaming import runner
 
 SEGMENTS = 3
 FILES_PER_TRIGGER = 4
+# A replay reads one file per micro-batch, so its offset ranges (at least
+# SEGMENTS of them) always arrive as several micro-batches.
+REPLAY_FILES_PER_TRIGGER = 1
 
 
 def replay(spark: SparkSession, base: str, work: str, only_topics=None) -> DataFrame:
     """The archived topics as a stream of several micro-batches, from the earliest offset."""
     archive = f"{work}/archive"
     topics.write_archive_segments(messages(spark, base, only_topics), archive, SEGMENTS)
-    return topics.stream_archive(spark, topics.archive_files(archive), only_topics, FILES_PER_TRIGGER)
+    return topics.stream_archive(spark, topics.archive_files(archive), only_topics,
+                                 REPLAY_FILES_PER_TRIGGER)
 
 
 def in_place(spark: SparkSession, base: str, only_topics=None) -> DataFrame:
