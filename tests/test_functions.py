@@ -41,3 +41,12 @@ def test_variant_types_become_spark_types(spark):
     }
     got = _one(spark, list(cases), spark_type_ddl)
     assert got == list(cases.values())
+
+
+def test_simple_lower_casing():
+    from tidewater.operators.records import simple_lower
+
+    assert simple_lower("Type") == "type"
+    assert simple_lower("İD") == "id"
+    assert simple_lower("ΟΔΟΣ") == "οδοσ"
+    assert simple_lower("ÉTÉ") == "été"

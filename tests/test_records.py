@@ -167,7 +167,7 @@ def test_key_sets_conflicts_and_repeats(spark, sf):
     assert drift == dict(expected_drift)
     lower = defaultdict(set)
     for k in spellings:
-        lower[k.lower()].add(k)
+        lower["".join("i" if c == "\u0130" else c.lower() for c in k)].add(k)
     expected_conflicts = {(lk, k, spellings[k]) for lk, ks in lower.items() if len(ks) > 1 for k in ks}
     got_conflicts = {(r.lower_key, r.key, r.records) for r in audit.case_conflict_keys(spark, sf).collect()}
     assert got_conflicts == expected_conflicts

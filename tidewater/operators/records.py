@@ -210,14 +210,27 @@ def key_set_drift(messages: DataFrame) -> DataFrame:
                  F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")))
 
 
+def simple_lower(text: str) -> str:
+    """Unicode simple lower-casing: each character lowered on its own (so no
+    context rules such as a final sigma), with U+0130 mapped to ``i`` rather
+    than to ``i`` plus a combining dot."""
+    return "".join("i" if c == "\u0130" else c.lower() for c in text)
+
+
+@F.pandas_udf(StringType())
+def simple_lower_udf(keys: pd.Series) -> pd.Series:
+    return keys.map(lambda k: None if k is None else simple_lower(k))
+
+
 def case_conflict_keys(messages: DataFrame) -> DataFrame:
     """Top-level key spellings that differ only in letter case, with how many
-    records hold each.  The per-spelling counts are a small table, so the
-    grouping by lower-case form runs on that table only."""
+    records hold each.  The per-spelling counts are a small table (one row per
+    distinct spelling), so lower-casing and the grouping by lower-case form
+    run on that table only."""
     spellings = (records(messages)
                  .select(F.explode(F.array_distinct(F.json_object_keys("_text"))).alias("key"))
                  .groupBy("key").agg(F.count(F.lit(1)).alias("records"))
-                 .withColumn("lower_key", F.lower("key")))
+                 .withColumn("lower_key", simple_lower_udf("key")))
     conflicted = (spellings.groupBy("lower_key").agg(F.count(F.lit(1)).alias("_spellings"))
                   .where(F.col("_spellings") >= 2))
     return spellings.join(conflicted, "lower_key").select("lower_key", "key", "records")
