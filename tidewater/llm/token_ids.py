@@ -1,48 +1,69 @@
-"""Token ids of whole texts, encoding each distinct word once per worker.
+"""Token ids of whole texts by a file of the tokenizers library.
 
-Both supported vocabularies split a text wherever a blank starts a run of white
-space or ends one, so the ids of a text are those of its blank-separated pieces
-in a row.  Pieces repeat far more often than they are new.
+Both byte-level vocabularies with blanks kept and vocabularies that drop white
+space split a text before a blank or line feed that stands between other
+characters, and between a letter and a punctuation mark.  So a text's ids are
+those of its pieces in a row, and the library encodes each distinct piece once
+per worker.
 """
 
 from __future__ import annotations
 
 import os
-import re
-from itertools import chain, islice
 
 import numpy as np
+import pyarrow as pa
 
+from .pieces import PieceIds, spread
+from .text_arrays import SPACES, flat_bytes
 from .workers import kept
 
-#: Pieces that a worker remembers before it starts afresh, to bound its memory.
-MAX_PIECES = 1_000_000
-#: A blank inside or at the end of longer white space, where a text cannot be cut.
-_NO_CUT = re.compile(r"\s (?:\s|$)")
+#: Stands between pieces that are encoded in one call; pieces that hold it go alone.
+MARK = 1
+_SEPARATOR = " \x01\n"
+#: First bytes of all white space beyond ASCII (and of many other characters).
+_WIDE_SPACE = (0xC2, 0xE1, 0xE2, 0xE3)
 
 
-#: A word of Latin letters, with the blank before it: one unit of the merges.
-_LATIN = re.compile("( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)")
+def _flags(values: tuple[int, ...]) -> np.ndarray:
+    flags = np.zeros(256, bool)
+    flags[list(values)] = True
+    return flags
 
 
-class _Numbers(dict):
-    """Numbers texts in the order in which they are first asked for."""
+_SPACE = _flags((*SPACES, 0x1C, 0x1D, 0x1E, 0x1F, *_WIDE_SPACE))
+_ALONE = _flags((MARK, *(x for x in range(256) if _SPACE[x] and x not in (0x20, 0x0A))))
+_PUNCTUATION = _flags((*b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~",))
+_ASCII_LETTER = _flags((*range(65, 91), *range(97, 123)))
 
-    def __missing__(self, piece: str) -> int:
-        self[piece] = number = len(self)
-        return number
 
+def _letters(data: np.ndarray) -> np.ndarray:
+    """Flags the bytes of the letters A-Z, a-z and U+00C0 to U+00FF."""
+    found = _ASCII_LETTER[data]
+    second = (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    found[:-1] |= second
+    found[1:] |= second
+    return found
 
-def _byte_letters() -> dict[int, str]:
-    """The printable character that stands for each byte in byte-level vocabularies:
-    visible Latin-1 characters for themselves, the other bytes from U+0100 on."""
-    own = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    rest = [b for b in range(256) if b not in own]
-    return {b: chr(b) for b in own} | {b: chr(256 + n) for n, b in enumerate(rest)}
 
+def piece_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Offsets of pieces (with the end of the last), and the first piece of each text
+    and of the end.  Empty texts have no piece."""
+    space = np.zeros(len(data) + 2, bool)
+    space[:-2] = _SPACE[data]
+    space[-2:] = True
+    single = (data == 0x20) | (data == 0x0A)
+    cut = single & ~space[1:-1]
+    cut[1:] &= ~space[: len(cut) - 1]
+    letters = _letters(data)
+    cut[1:] |= letters[:-1] & _PUNCTUATION[data[1:]]
+    cut[offsets[:-1][np.diff(offsets) > 0]] = True
+    starts = np.flatnonzero(cut)
+    return np.append(starts, len(data)), np.searchsorted(starts, offsets)
 
-class PieceIds:
-    """Remembers the ids of text pieces, so that each is encoded once."""
+
+class LibraryEncoder:
+    """Encodes new pieces with the tokenizers library, thousands in one call."""
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -50,84 +71,68 @@ class PieceIds:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        the, blank, upper = ([*self._encoded([x])[0]] for x in ("the", " the", "THE"))
-        self.drops_blank, self.lowers = the == blank, the == upper
-        self.letters = _byte_letters()
-        self.forget()
-
-    def _encoded(self, pieces: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-
-    def forget(self) -> None:
-        self.numbers = _Numbers()
-        self.words: dict[str, list[int]] = {}
-        self.ids = np.zeros(1 << 20, np.uint16)
-        self.ends = np.zeros(1 << 16, np.int64)
-
-    def _word(self, blank: str, word: str) -> list[int]:
-        """Ids of a Latin word, by the merges alone."""
-        key = (word.lower() if self.lowers else word).encode().decode("latin-1")
-        key = ("" if self.drops_blank else blank) + key
-        if key not in self.words:
-            self.words[key] = [t.id for t in self.tokenizer.model.tokenize(key.translate(self.letters))]
-        return self.words[key]
-
-    def learn(self, pieces: list[str]) -> None:
-        """Add the ids of ``pieces``, which follow the known ones in number."""
-        count, found = len(self.numbers) - len(pieces), []
-        match, others = _LATIN.match, []
-        for n, piece in enumerate(pieces):
-            if (m := match(piece)) and m.end() >= len(piece) - 1 and (tail := piece[m.end():]) in ("", ".", ","):
-                found.append(self._word(m[1], m[2]) + (self.marks[tail] if tail else []))
-            else:
-                found.append([])
-                others.append(n)
-        for n, ids in zip(others, self._encoded([pieces[n] for n in others])):
-            found[n] = ids
-        new = np.fromiter(chain.from_iterable(found), np.uint16)
-        used = int(self.ends[count])
-        while used + len(new) > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        while len(self.numbers) >= len(self.ends):
-            self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-        self.ids[used: used + len(new)] = new
-        self.ends[count + 1: count + 1 + len(pieces)] = used + np.cumsum([*map(len, found)])
-
-    @property
-    def marks(self) -> dict[str, list[int]]:
-        if not hasattr(self, "_marks"):
-            self._marks = dict(zip(".,", self._encoded([".", ","])))
-        return self._marks
-
-    def encode(self, texts: list[str], end: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts, each followed by ``end``, and the texts' offsets."""
-        if len(self.numbers) > MAX_PIECES:
-            self.forget()
-        pieces: list[str] = []
-        counts = np.zeros(len(texts), np.int64)
-        for n, text in enumerate(texts):
-            whole = "\0" in text or _NO_CUT.search(text)
-            own = [text] if whole else text.replace(" ", "\0 ").split("\0")
-            pieces += own
-            counts[n] = len(own)
-        known = len(self.numbers)
-        numbers = np.fromiter(map(self.numbers.__getitem__, pieces), np.int64, len(pieces))
-        if len(self.numbers) > known:
-            self.learn([*islice(reversed(self.numbers), len(self.numbers) - known)][::-1])
-        begin, sizes = self.ends[numbers], self.ends[numbers + 1] - self.ends[numbers]
-        # one more position after each text's last piece, for the end id
-        last = np.cumsum(counts) - 1
-        room = sizes.copy()
-        room[last] += 1
-        stops = np.cumsum(room)
-        source = np.arange(stops[-1] if len(stops) else 0) + np.repeat(begin - (stops - room), room)
-        offsets = np.concatenate([[0], stops[last]]).astype(np.int64)
-        ids = self.ids[np.minimum(source, len(self.ids) - 1)]
-        ids[offsets[1:] - 1] = end
-        return ids, offsets
-
-
-def encode_texts(path: str, texts: list[str], end: int) -> tuple[np.ndarray, np.ndarray]:
-    """16-bit ids of ``texts`` by the tokenizers file at ``path``, each text closed
-    by the id ``end``, and offsets; special tokens in a text are ordinary text."""
-    return kept(f"piece_ids:{path}", lambda: PieceIds(path)).encode(texts, end)
+        mark = self._ids([_SEPARATOR])[0]
+        alone = self._ids(["\x01"])[0][0]
+        self.mark, self.before, self.after = alone, mark.index(alone), len(mark) - 1 - mark.index(alone)
+        names = self.tokenizer.get_vocab()
+        self.starts = not any(name.endswith("</w>") for name in names)
+        self.edge = np.zeros(max(names.values()) + 1, bool)
+        self.edge[[n for name, n in names.items() if (name[0] == "\u0120" if self.starts else name.endswith("</w>"))]] = True
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def __call__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        before = lambda flags: np.concatenate([[0], np.cumsum(flags)])
+        inner = np.minimum(starts + 1, ends)
+        odd, other = before(_SPACE[data] | (data == MARK)), before(~_letters(data))
+        words = (data[starts] == 0x20) & (other[ends] == other[inner]) & (ends > inner)
+        alone = (odd[ends] > odd[inner]) | _ALONE[data[starts]] | (ends - starts < 2)
+        raw = data.tobytes()
+        texts = [raw[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist())]
+        groups = [(np.flatnonzero(words), self._words), (np.flatnonzero(~words & ~alone), self._marked),
+                  (np.flatnonzero(~words & alone), self._single)]
+        sizes, found = np.zeros(len(starts), np.int64), []
+        for rows, encode in groups:
+            for part in np.array_split(rows, len(rows) // 4096 + 1) if len(rows) else []:
+                ids, sizes[part] = encode([texts[n] for n in part.tolist()])
+                found.append((part, ids))
+        out, begin = np.zeros(int(sizes.sum()), np.uint16), np.cumsum(sizes) - sizes
+        for part, ids in found:
+            out[spread(begin[part], sizes[part])] = ids
+        return out, sizes
+
+    def _words(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Words after a blank: in each, one id starts or one id ends a word."""
+        ids = np.array(self._ids(["".join(texts)])[0], np.int64)
+        edges = np.flatnonzero(self.edge[ids])
+        return ids, np.diff(edges, append=len(ids)) if self.starts else np.diff(edges, prepend=-1)
+
+    def _single(self, texts: list[str]) -> tuple[np.ndarray, list[int]]:
+        ids = self._ids(texts)
+        return np.array([x for own in ids for x in own], np.int64), [*map(len, ids)]
+
+    def _marked(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Other pieces without white space inside, kept apart by a separator."""
+        ids = np.array(self._ids([_SEPARATOR.join(["", *texts, ""])])[0], np.int64)
+        marks = np.flatnonzero(ids == self.mark)
+        begin = marks[:-1] + 1 + self.after
+        sizes = marks[1:] - self.before - begin
+        return ids[spread(begin, sizes)], sizes
+
+
+def encode_texts(path: str, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """16-bit ids of ``texts`` (large_string without nulls) by the tokenizers file at
+    ``path``, each text closed by the id ``end``, and the texts' offsets.  The
+    strings of special tokens in a text are ordinary text."""
+    data, offsets = flat_bytes(texts)
+    pieces, first = piece_spans(data, offsets)
+    cache = kept(f"piece_ids:{path}", lambda: PieceIds(LibraryEncoder(path)))
+    ids, sizes = cache.encode(data, pieces[:-1], pieces[1:])
+    before = np.concatenate([[0], np.cumsum(sizes)])[first]
+    offsets = before + np.arange(len(before))
+    out = np.full(int(offsets[-1]), end, np.uint16)
+    inside = np.ones(len(out), bool)
+    inside[offsets[1:] - 1] = False
+    out[inside] = ids
+    return out, offsets
