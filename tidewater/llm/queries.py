@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewater.session import configure, table_path, work_dir
 
-from . import byte_bpe, embedding_links, packing, shingle_join, token_files
+from . import byte_bpe, embedding_links, packing, quality_rules, shingle_join, token_files
 
 
 def tokenizer_file(name: str) -> str:
@@ -58,3 +58,8 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate vectors: links with a cosine of 0.9 or more, and their groups."""
     return embedding_links.linked_vectors(read(spark, folder, "embeddings"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document and whether the quality rules keep it."""
+    return quality_rules.text_quality(read(spark, folder, "documents"))
