@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from tidewater.session import configure, table_path, work_dir
 
-from . import byte_bpe, embedding_links, packing, quality_rules, shingle_join, token_files
+from . import byte_bpe, embedding_links, packing, quality_rules, shingle_join, surrogates, token_files
+
+#: Key of the surrogates; a deployment sets its own secret one.
+SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "example key")
 
 
 def tokenizer_file(name: str) -> str:
@@ -63,3 +66,14 @@ def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document and whether the quality rules keep it."""
     return quality_rules.text_quality(read(spark, folder, "documents"))
+
+
+def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with personal data and secrets replaced, and how many there were."""
+    path = work_dir(configure(spark), "surrogates")
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    surrogates.with_surrogates(docs, key=SURROGATE_KEY).write.parquet(path)
+    replaced = spark.read.parquet(path)
+    if clash := surrogates.collisions(replaced).first():
+        raise ValueError(f"{clash['n_entities']} entities share a surrogate")
+    return replaced.select("doc_id", "text", F.coalesce(F.size("entities"), F.lit(0)).cast("long").alias("n_entities"))
