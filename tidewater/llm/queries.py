@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewater.session import configure, table_path, work_dir
 
-from . import byte_bpe, embedding_links, packing, quality_rules, shingle_join, surrogates, token_files
+from . import byte_bpe, embedding_links, packing, quality_rules, shingle_join, surrogates, token_files, toxicity
 
 #: Key of the surrogates; a deployment sets its own secret one.
 SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "example key")
@@ -77,3 +77,10 @@ def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     if clash := surrogates.collisions(replaced).first():
         raise ValueError(f"{clash['n_entities']} entities share a surrogate")
     return replaced.select("doc_id", "text", F.coalesce(F.size("entities"), F.lit(0)).cast("long").alias("n_entities"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity scores of all documents, learned without a fixed quarter of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    scores = toxicity.toxicity_scores(read(spark, folder, "documents"), read(spark, folder, "labels"), held_out)
+    return scores.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
