@@ -243,3 +243,12 @@ def similar_groups(docs: DataFrame, percent: int = 80, words: int = WORDS) -> Da
     least = groups.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("least"))
     return groups.join(least, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+
+
+def keep_one_each(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each group the document with the
+    smallest doc_id stays, with its columns.  Rows that repeat it whole go too."""
+    groups = checkpointed(similar_groups(docs, percent))
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
+    own = docs.join(first.withColumnRenamed("doc_id", "_first"), F.col("doc_id").cast("long").eqNullSafe(F.col("_first")), "left_semi")
+    return own.distinct()
