@@ -165,4 +165,7 @@ def keep_good(docs: DataFrame) -> DataFrame:
     estimates = fit(features)
     # the texts are judged where they lie: reading them again costs less than moving them
     whole = docs.select(F.struct("*").alias("row"), *needed)
-    return judge(with_features(with_counts(whole)), estimates).where("kept").select("row.*")
+    # the filter must not be pushed below the generator, where it would repeat the counting
+    found = F.inline(F.array(F.struct("base_failed", *FEATURES)))
+    judged = judge(with_features(with_counts(whole)).select("row", "lang", "source", found), estimates)
+    return judged.where("kept").select("row.*")
