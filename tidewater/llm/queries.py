@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewater.session import configure, table_path, work_dir
 
-from . import byte_bpe, embedding_links, packing, quality_model, quality_rules, shingle_join, surrogates, token_files, toxicity
+from . import byte_bpe, embedding_links, language_model, packing, quality_model, quality_rules, shingle_join, surrogates, token_files, toxicity
 
 #: Key of the surrogates; a deployment sets its own secret one.
 SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "example key")
@@ -89,3 +89,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of all documents under a model of trusted text, and which are kept."""
     return quality_model.text_perplexity(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probabilities of all documents, learned without a fixed tenth of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return language_model.likelihoods(read(spark, folder, "documents"), held_out)
