@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidewater.session import checkpointed, configure, work_dir
 
 SPACES = " \t\n\x0b\f\r"
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "#*$%&|<>"  # as a class of a regular expression
 FEATURES = ["word_length", "symbols", "shouting", "repeats"]
 #: Share of each group that the covariance is fitted to, and steps towards it.
 CORE, STEPS = 0.75, 4
@@ -29,37 +29,34 @@ DISTANCE = 7.0
 LEAST_SPREAD = 0.05
 
 
-def _without(text: Column, characters: str) -> Column:
-    return F.translate(text, characters, "")
+def _count(text: Column, characters: str) -> Column:
+    """How many characters of a regular expression's class ``text`` has."""
+    return F.length(F.regexp_replace(text, f"[^{characters}]+", "")).cast("long")
 
 
 def with_counts(docs: DataFrame) -> DataFrame:
     """Add n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and n_upper."""
     text = F.coalesce("text", F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda x: F.length(_without(x, SPACES)) > 0)
     trimmed = F.btrim(text, F.lit(SPACES))
     out = docs.select(
-        "*", F.length(_without(text, SPACES)).cast("long").alias("word_chars"),
-        (F.length(text) - F.length(_without(text, SYMBOLS))).cast("long").alias("n_symbols"),
-        F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")).cast("long").alias("n_upper"), lines.alias("_lines"),
+        "*", _count(text, SYMBOLS).alias("n_symbols"), _count(text, r"\p{Lu}").alias("n_upper"),
+        F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("_lines"),
         F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+")).alias("_words"))
-    n = F.size("_words")
-    at = lambda k: F.slice("_words", k, F.greatest(n - 2, F.lit(0)))
-    windows = F.zip_with(F.zip_with(at(1), at(2), lambda a, b: F.xxhash64(a, b)), at(3), lambda h, c: F.xxhash64(h, c))
-    # hashes in order, with the window's place in their last bits
-    out = out.select("*", F.pow(2, F.length(F.bin(n))).cast("long").alias("_room"), windows.alias("_windows"))
-    placed = F.transform("_windows", lambda h, i: h - F.pmod(h, F.col("_room")) + i)
-    out = out.select("*", F.sort_array(placed).alias("_sorted"))
-    follow = F.slice("_sorted", 2, F.greatest(n, F.lit(1)))
-    equal = F.zip_with("_sorted", follow, lambda a, b: F.when(
-        a - F.pmod(a, F.col("_room")) == b - F.pmod(b, F.col("_room")),
-        F.array(F.pmod(a, F.col("_room")), F.pmod(b, F.col("_room")))))
-    out = out.select("*", F.sort_array(F.array_distinct(F.flatten(F.filter(equal, lambda x: x.isNotNull())))).alias("_found"))
+    n, words = F.size("_words"), F.col("_words")
+    out = out.select("*", F.length(F.bin(n)).alias("_bits"))
+    bits, found = F.col("_bits"), F.col("_sorted")
+    # a hash of each three-word window, with the window's place in its last bits, in order
+    window = lambda word, i: F.call_function("shiftleft", F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)), bits) + i
+    out = out.select("*", F.sort_array(F.transform(F.slice(words, F.lit(1), F.greatest(n - 2, F.lit(0))), window)).alias("_sorted"))
+    same = lambda a, b: F.coalesce(F.call_function("shiftrightunsigned", a.bitwiseXOR(b), bits) == 0, F.lit(False))
+    again = F.filter(found, lambda x, i: same(x, F.get(found, i + 1)) | same(x, F.get(found, i - 1)))
+    place = lambda x: x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1)
+    out = out.select("*", F.sort_array(F.transform(again, place)).alias("_found"))
     covered = F.zip_with("_found", F.slice("_found", 2, F.greatest(n, F.lit(1))), lambda a, b: F.least(F.coalesce(b - a, F.lit(3)), F.lit(3)))
-    return out.select("*", n.cast("long").alias("n_words"),
+    return out.select("*", n.cast("long").alias("n_words"), F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
                       (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
                       F.aggregate(covered, F.lit(0).cast("long"), lambda a, x: a + x).alias("n_repeat_words")
-                      ).drop("_lines", "_words", "_windows", "_room", "_sorted", "_found")
+                      ).drop("_lines", "_words", "_bits", "_sorted", "_found")
 
 
 def with_features(counted: DataFrame) -> DataFrame:
@@ -160,12 +157,8 @@ def text_quality(docs: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with their columns as they are."""
     configure(docs.sparkSession)
-    needed = ["text", "lang", "source"]
-    features = checkpointed(with_features(with_counts(docs.select(*needed))).drop("text"))
-    estimates = fit(features)
-    # the texts are judged where they lie: reading them again costs less than moving them
-    whole = docs.select(F.struct("*").alias("row"), *needed)
-    # the filter must not be pushed below the generator, where it would repeat the counting
-    found = F.inline(F.array(F.struct("base_failed", *FEATURES)))
-    judged = judge(with_features(with_counts(whole)).select("row", "lang", "source", found), estimates)
-    return judged.where("kept").select("row.*")
+    path = work_dir(docs.sparkSession, "judged_texts")
+    whole = with_features(with_counts(docs.select(F.struct("*").alias("row"), "text", "lang", "source")))
+    whole.select("row", "lang", "source", "base_failed", *FEATURES).write.parquet(path)
+    features = docs.sparkSession.read.parquet(path)
+    return judge(features, fit(features)).where("kept").select("row.*")
