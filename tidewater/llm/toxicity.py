@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidewater.session import checkpointed, configure
 
-from .text_arrays import flat_bytes, lower_ascii, span_hashes, text_slices, word_spans
+from .text_arrays import flat_bytes, lower_ascii, mix, span_hashes, text_slices, word_spans
 
 #: Words of abuse, one list for each voter.
 LEXICONS = {
@@ -39,6 +39,8 @@ LISTS = len(LEXICONS) + 1
 SAMPLE = 50_000
 #: Words learned from labels, at most; their evidence against chance, in nats, at least.
 LEARNED, EVIDENCE = 2_000, 12.0
+#: Each gives another order of words, whose least ones tell copies from other texts.
+_SALTS = mix(np.arange(1, 9, dtype=np.uint64))
 
 _CAST = "doc_id long, key string, votes int, words array<int>"
 
@@ -58,7 +60,8 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         edges = np.searchsorted(text, np.arange(batch.num_rows + 1))
         sets = [np.unique(hashes[a:b]) for a, b in zip(edges, edges[1:])]
         rows = [n for n, x in enumerate(sets) if len(x)]
-        yield pa.record_batch({"least": pa.array([sets[n][0].view(np.int64) for n in rows], pa.int64()),
+        least = [int(sum(mix(sets[n] ^ salt).min() >> np.uint64(4) for salt in _SALTS)) for n in rows]
+        yield pa.record_batch({"least": pa.array(least, pa.int64()),
                                "toxic": batch.column("toxic").take(pa.array(rows, pa.int64())),
                                "words": pa.array([sets[n].view(np.int64) for n in rows], pa.list_(pa.int64()))})
 
@@ -66,7 +69,7 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def learn_words(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     """Hashes of the words that mark toxic texts, from a bounded sample of ``labels``.
 
-    Copies of a text, which mostly share their least word hash, count once."""
+    Copies of a text, which mostly share their least word hashes, count once."""
     sample = F.broadcast(labels.orderBy(F.xxhash64("doc_id")).limit(SAMPLE))  # under a megabyte
     texts = docs.join(sample, "doc_id").select("text", F.col("toxic").cast("double").alias("toxic"))
     texts = texts.mapInArrow(_distinct_words, "least long, toxic double, words array<long>").dropDuplicates(["least"])
