@@ -35,12 +35,22 @@ BUCKETS = 24
 
 _CHUNK = "chunk long, doc_ids array<long>, held_out array<boolean>, lengths binary, places binary, words binary"
 _COUNTS = "chunk long, shard int, keys binary, counts binary"
+_SEEN = "doc_ids array<long>, held_out array<boolean>, lengths binary, words binary, pairs binary"
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """32-bit numbers byte by byte, which compresses well when most are small."""
+    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpack(raw: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
 
 
 def _pairs(words: np.ndarray, places: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each token with the one before it (the end of a text, for the first),
     and the place of that one among the words."""
-    end = int(np.searchsorted(words, END))
+    end = int(np.flatnonzero(words == END)[0])
     before = np.roll(places, 1)
     before[np.cumsum(lengths) - lengths] = end
     return mix(words[before] * np.uint64(3) + words[places]) | np.uint64(1), before
@@ -50,11 +60,14 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     task, number, held, size = TaskContext.get().partitionId(), 0, [], 0
 
     def chunk() -> pa.RecordBatch:
-        words, places = np.unique(np.concatenate([x[2] for x in held] + [np.array([END])]), return_inverse=True)
+        words, places, count = np.unique(np.concatenate([x[2] for x in held]), return_inverse=True, return_counts=True)
+        order = np.argsort(-count, kind="stable")  # frequent words get small places
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order))
         row = {"chunk": pa.array([task << 32 | number]), "doc_ids": pa.array([[y for x in held for y in x[0]]], pa.list_(pa.int64())),
                "held_out": pa.array([[y for x in held for y in x[1]]], pa.list_(pa.bool_()))}
-        for name, value in (("lengths", np.concatenate([x[3] for x in held]).astype(np.int32)), ("places", places[:-1].astype(np.int32)), ("words", words)):
-            row[name] = pa.array([value.tobytes()], pa.binary())
+        for name, value in (("lengths", _pack(np.concatenate([x[3] for x in held]))), ("places", _pack(rank[places])), ("words", words[order].tobytes())):
+            row[name] = pa.array([value], pa.binary())
         return pa.record_batch(row)
 
     for batch in text_slices(batches):
@@ -77,8 +90,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _read(batch: pa.RecordBatch) -> Iterator[tuple]:
     for row in batch.to_pylist():
-        lengths = np.frombuffer(row["lengths"], np.int32).astype(np.int64)
-        places, words = np.frombuffer(row["places"], np.int32), np.frombuffer(row["words"], np.uint64)
+        lengths, places, words = _unpack(row["lengths"]), _unpack(row["places"]), np.frombuffer(row["words"], np.uint64)
         yield row, lengths, places, words, *_pairs(words, places, lengths)
 
 
@@ -93,11 +105,10 @@ def _send(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordB
         for row, lengths, places, words, pairs, _ in _read(batch):
             taught = np.repeat(~np.array(row["held_out"], bool), lengths)
             distinct, pair = np.unique(pairs, return_inverse=True)
-            keys = np.concatenate([words, distinct])
-            counts = np.concatenate([np.bincount(places[taught], minlength=len(words)), np.bincount(pair[taught], minlength=len(distinct))])
-            kind = np.repeat([0, 1], [len(words), len(distinct)])
-            for n in (0, 1):  # words and pairs are counted apart
-                own, number = keys[kind == n], counts[kind == n]
+            order = np.argsort(words)
+            # words and pairs are counted apart
+            for n, (own, number) in enumerate(((words[order], np.bincount(places[taught], minlength=len(words))[order]),
+                                               (distinct, np.bincount(pair[taught], minlength=len(distinct))))):
                 edges = np.searchsorted(own >> room, np.arange(shards + 1, dtype=np.uint64))
                 for shard, (a, b) in enumerate(zip(edges, edges[1:])):
                     if b > a:
@@ -122,15 +133,32 @@ def _add_up(shard: pa.Table) -> pa.Table:
                      "counts": pa.array([*(x.tobytes() for x in parts), totals.tobytes()], pa.binary())})
 
 
-def _estimates(left: pa.Table, right: pa.Table) -> Iterator[tuple]:
-    """For each chunk its row and lengths, and for each token its count, that of its
-    context and of both together."""
+def _seen(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
+    """For each token of a chunk how often it and its pair with the one before were seen."""
     sums = {row["shard"]: np.frombuffer(row["counts"], np.uint32) for row in right.to_pylist()}
-    one, two = (np.concatenate([np.zeros(0, np.uint32), *(sums[n] for n in sorted(sums) if n % 2 == kind)]).astype(np.int64) for kind in (0, 1))
+    one, two = (np.concatenate([np.zeros(0, np.uint32), *(sums[n] for n in sorted(sums) if n % 2 == kind)]) for kind in (0, 1))
+    out = []
     for batch in left.to_batches():
-        for row, lengths, places, words, pairs, before in _read(batch):
+        for row, lengths, places, words, pairs, _ in _read(batch):
+            word = np.empty_like(one)
+            word[np.argsort(words)] = one
             _, pair = np.unique(pairs, return_inverse=True)
-            yield row, lengths, one[places], one[before], two[pair]
+            end = word[places[-1]]  # the last token is an end, the context of every first word
+            out.append({"doc_ids": row["doc_ids"], "held_out": row["held_out"], "lengths": row["lengths"],
+                        "words": _pack(np.append(word[places], end)), "pairs": _pack(two[pair])})
+    kinds = pa.schema([("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), *((n, pa.binary()) for n in ("lengths", "words", "pairs"))])
+    return pa.Table.from_pylist(out, kinds)
+
+
+def _estimates(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Each chunk's row and lengths, and for each token its count, that of its context
+    and of both together."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            lengths, word, both = (_unpack(row[name]) for name in ("lengths", "words", "pairs"))
+            before = np.append(word[-1], word[:-2])
+            before[np.cumsum(lengths) - lengths] = word[-1]
+            yield row, lengths, word[:-1], before, both
 
 
 def _parts(word: np.ndarray, context: np.ndarray, both: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -143,9 +171,9 @@ def _parts(word: np.ndarray, context: np.ndarray, both: np.ndarray, totals: np.n
 
 
 def _learn(totals: np.ndarray, weights: np.ndarray):
-    def run(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
-        shares, seen = np.zeros((BUCKETS, 4)), np.zeros(BUCKETS)
-        for row, lengths, word, context, both in _estimates(left, right):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shares = np.zeros((BUCKETS, 4))
+        for row, lengths, word, context, both in _estimates(batches):
             taught = np.flatnonzero(np.repeat(~np.array(row["held_out"], bool), lengths))
             # each token in turn is held out: its own occurrence is deleted from all counts
             parts, bucket = _parts(word[taught] - 1, context[taught] - 1, both[taught] - 1, totals)
@@ -153,30 +181,24 @@ def _learn(totals: np.ndarray, weights: np.ndarray):
             mixed /= mixed.sum(0)
             for n in range(4):
                 shares[:, n] += np.bincount(bucket, weights=mixed[n], minlength=BUCKETS)
-            seen += np.bincount(bucket, minlength=BUCKETS)
-        return pa.table({"bucket": np.arange(BUCKETS), **{f"w{n}": shares[:, n] for n in range(4)}})
+        yield pa.record_batch({"bucket": np.arange(BUCKETS), **{f"w{n}": shares[:, n] for n in range(4)}})
 
     return run
 
 
 def _score(totals: np.ndarray, weights: np.ndarray):
-    def run(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
-        out = []
-        for row, lengths, word, context, both in _estimates(left, right):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, lengths, word, context, both in _estimates(batches):
             parts, bucket = _parts(word, context, both, totals)
-            first = np.cumsum(lengths) - lengths
-            add = lambda x: np.add.reduceat(x, first) if len(first) else x
-            out.append(pa.table({
+            add = lambda x: np.add.reduceat(x, np.cumsum(lengths) - lengths)
+            yield pa.record_batch({
                 "doc_id": pa.array(row["doc_ids"], pa.int64()), "held_out": pa.array(row["held_out"], pa.bool_()), "n_tokens": lengths,
-                "n_known": add((word > 0).astype(np.int64)), "base_score": add(np.log10(parts[3])), "score": add(np.log10((parts * weights[bucket].T).sum(0)))}))
-        return pa.concat_tables(out) if out else _NONE
+                "n_known": add((word > 0).astype(np.int64)), "base_score": add(np.log10(parts[3])), "score": add(np.log10((parts * weights[bucket].T).sum(0)))})
 
     return run
 
 
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
-_NONE = pa.table({name: pa.array([], kind) for name, kind in (
-    ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64()))})
 
 
 def likelihoods(docs: DataFrame, held_out: Column, rounds: int = 4) -> DataFrame:
@@ -198,12 +220,14 @@ def likelihoods(docs: DataFrame, held_out: Column, rounds: int = 4) -> DataFrame
     found = [(r["shard"], np.frombuffer(r["counts"], np.int64)) for r in sums.where("chunk = -1").collect()]  # one per shard
     totals = sum((x for shard, x in found if shard % 2 == 0), np.zeros(3, np.int64))
     both = chunks.groupBy("chunk").cogroup(sums.where("chunk >= 0").groupBy("chunk"))
+    both.applyInArrow(_seen, _SEEN).write.parquet(f"{path}-seen")
+    seen = spark.read.schema(_SEEN).parquet(f"{path}-seen")
     weights = np.full((BUCKETS, 4), 0.25)
     shares = "bucket long, w0 double, w1 double, w2 double, w3 double"
     for _ in range(rounds):
-        step = both.applyInArrow(_learn(totals, weights), shares).groupBy("bucket").agg(*[F.sum(f"w{n}").alias(f"w{n}") for n in range(4)])
+        step = seen.mapInArrow(_learn(totals, weights), shares).groupBy("bucket").agg(*[F.sum(f"w{n}").alias(f"w{n}") for n in range(4)])
         for row in step.collect():
             new = np.array([row[f"w{n}"] for n in range(4)]) + 0.01
             weights[row["bucket"]] = new / new.sum()
-    scores = both.applyInArrow(_score(totals, weights), _SCORES)
+    scores = seen.mapInArrow(_score(totals, weights), _SCORES)
     return scores.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(int(totals[0])).cast("long").alias("train_tokens"), "base_score", "score")
