@@ -109,7 +109,8 @@ def extract(df, rec: str, fields: dict) -> DataFrame:
                    .when(number, F.to_json(v)))
         elif kind == "timestamp":
             s = F.variant_get(v, "$", "string")
-            col = (F.when(k.isin(*INTEGRAL_KINDS), F.timestamp_millis(F.variant_get(v, "$", "bigint")))
+            millis = F.variant_get(v, "$", "bigint")
+            col = (F.when(k.isin(*INTEGRAL_KINDS), F.when(millis.between(*TIMESTAMP_MILLIS), F.timestamp_millis(millis)))
                    .when((k == "STRING") & F.regexp_like(s, F.lit(ISO_INSTANT)), F.try_to_timestamp(s)))
         elif kind == "object":
             col = k
@@ -119,6 +120,10 @@ def extract(df, rec: str, fields: dict) -> DataFrame:
     return staged.select(*[c for c in df.columns], *out)
 
 
+#: Milliseconds of the years 1 to 9999; other numbers are no event time.
+TIMESTAMP_MILLIS = (-62_135_596_800_000, 253_402_300_799_999)
+
+
 def is_object_text(text) -> Column:
     """For a text already known to be valid JSON: true when it is an object."""
     return F.regexp_like(_col(text), F.lit(f"^{JSON_WS_CLASS}*\\{{"))
@@ -155,11 +160,11 @@ def type_probe(text) -> Column:
 
     Spark's variant parser stores ``1.0`` as the decimal ``1``, which would
     make a number written with a fraction look like an integer.  In this copy
-    every fraction made only of zeros becomes ``.5`` first, so numbers keep
-    the kind they were written with; text inside strings may change too, but
-    strings stay strings, so no kind changes.  Values must not be read from
-    it."""
-    marked = F.regexp_replace(_col(text), "(?<=[0-9])\\.0+(?![0-9eE])", ".5")
+    every number whose fraction is made only of zeros gets ``.5`` instead, so
+    numbers keep the kind they were written with.  Such a number follows a
+    colon, comma or bracket, which keeps keys like ``fw1.0`` as they are.
+    Values must not be read from it."""
+    marked = F.regexp_replace(_col(text), r"(?<=[:,\[]\s{0,9}-?[0-9]{1,40})\.0+(?=\s*(?:[,}\]]|$))", ".5")
     return F.try_parse_json(marked)
 
 

@@ -38,8 +38,7 @@ def delivery_reconciliation(receipts: DataFrame, messages: DataFrame) -> DataFra
         F.count_if(F.col("_m").isNotNull()).alias("messages"),
         F.count_if(F.col("_m").isNotNull() & F.col("_r").isNotNull()).alias("receipted"),
         F.count_if(F.col("_m").isNull()).alias("orphan_receipts"))
-    failures = (receipts.where(F.col("error").isNotNull()).distinct()
-                .groupBy("topic").agg(F.count(F.lit(1)).alias("failures")))
+    failures = receipts.distinct().groupBy("topic").agg(F.count_if(F.col("error").isNotNull()).alias("failures"))
     zero = F.lit(0).cast("bigint")
     return (per_topic.join(failures, "topic", "full_outer")
             .select("topic", F.coalesce("messages", zero).alias("messages"),

@@ -298,22 +298,29 @@ def ingest_volume_forecast(spark, base, days: int = 7):
 
     Each hour of that day gets the mean volume of the same hour of day over
     the last ``days`` days (hours without messages count as zero), scaled by
-    the ratio of the last ``days`` days to the ``days`` before them, so a
-    growing topic is planned for its growth."""
+    the ratio of the hourly volume of the last ``days`` days to that of the
+    ``days`` before them, so a growing topic is planned for its growth.  Only
+    time since the topic's first message counts, in the means as in the ratio."""
     msgs = messages(spark, base)
     hourly = msgs.groupBy("topic", F.date_trunc("hour", "timestamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("messages"))
-    ends = hourly.groupBy("topic").agg(F.max("hour").alias("_last"))
+    ends = hourly.groupBy("topic").agg(F.max("hour").alias("_last"), F.min("hour").alias("_first"))
+    span = (F.unix_seconds("_last") - F.unix_seconds("_first")) / 3600 + 1
+    covered = F.least(span, F.lit(24 * days))
+    ends = ends.select("topic", "_last", covered.alias("_hours"), F.least(span - covered, F.lit(24 * days)).alias("_hours_before"))
     recent = (hourly.join(ends, "topic")
               .withColumn("_age_days", F.floor((F.unix_seconds("_last") - F.unix_seconds("hour")) / 86400)))
     window = recent.where(F.col("_age_days") < days)
     before = recent.where((F.col("_age_days") >= days) & (F.col("_age_days") < 2 * days))
     growth = (window.groupBy("topic").agg(F.sum("messages").alias("_now"))
               .join(before.groupBy("topic").agg(F.sum("messages").alias("_before")), "topic", "left")
-              .select("topic", F.coalesce(F.try_divide(F.col("_now"), F.col("_before")), F.lit(1.0))
-                      .alias("growth")))
+              .join(ends, "topic")
+              .select("topic", F.coalesce(F.try_divide(F.col("_now") / F.col("_hours"), F.try_divide(F.col("_before"), F.col("_hours_before"))),
+                                          F.lit(1.0)).alias("growth")))
+    # how often the hour of day lies in the covered time
+    back = F.pmod(F.hour("_last") - F.hour("hour"), F.lit(24))
     profile = (window.groupBy("topic", F.hour("hour").alias("hour_of_day"))
-               .agg((F.sum("messages") / F.lit(float(days))).alias("_mean")))
+               .agg((F.sum("messages") / F.first(F.floor((F.col("_hours") - 1 - back) / 24) + 1)).alias("_mean")))
     day = (ends.select("topic", "_last",
                        F.explode(F.sequence(F.lit(1), F.lit(24))).alias("_ahead"))
            .select("topic", (F.col("_last") + F.make_interval(hours=F.col("_ahead"))).alias("hour")))

@@ -51,7 +51,9 @@ def in_place(spark: SparkSession, base: str, only_topics=None) -> DataFrame:
     """The archived topics streamed where they are stored, from the earliest
     offset: every file is read once, a few files per micro-batch."""
     configure(spark)
-    return topics.stream_archive(spark, table_path(base, MESSAGES) + "*", only_topics, FILES_PER_TRIGGER)
+    # a pattern that only the table itself matches, be it a file or a folder
+    path = table_path(base, MESSAGES)
+    return topics.stream_archive(spark, f"{path[:-1]}[{path[-1]}]", only_topics, FILES_PER_TRIGGER)
 
 
 def _fresh(spark: SparkSession, job: str) -> str:

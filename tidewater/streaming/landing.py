@@ -283,9 +283,11 @@ def land_ring_batch(spark: SparkSession, rows: DataFrame, work: str, batch_id: i
     (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("topic", "partition", "batch_no", "batch_id").parquet(staged))
-    # A micro-batch touches at most (its rows / size + 1) count batches per
-    # topic partition, so the list of touched batches is small by construction.
-    touched = rows.select("topic", "partition", "batch_no").distinct().collect()
+    # Of the batches that share a slot only the newest is written: at most one
+    # batch for each slot of each topic partition, however large the micro-batch.
+    seen = rows.select("topic", "partition", "batch_no").distinct()
+    newest = seen.groupBy("topic", "partition").agg(F.max("batch_no").alias("newest"))
+    touched = seen.join(newest, ["topic", "partition"]).where(F.col("batch_no") > F.col("newest") - slots).collect()
     folders = [f"{staged}/topic={t.topic}/partition={t.partition}/batch_no={t.batch_no}" for t in touched]
     layout = StructType([f for f in rows.schema.fields if f.name not in ("topic", "partition", "batch_no")]
                         + [StructField("topic", StringType()), StructField("partition", IntegerType()),
@@ -328,6 +330,10 @@ def run_ring(spark: SparkSession, stream: DataFrame, work: str, size: int = RING
 
     runner.run_to_completion(start_ring)
     runner.run_to_completion(start_rejects)
-    return spark.read.parquet(f"{work}/ring_parquet").select(
+    # a topic without records leaves no folder; this adds one without rows
+    layout = spark.createDataFrame([], "offset long, batch_no long, " + ", ".join(f"{n} string" for n in RING_FIELDS)
+                                   + ", topic string, partition int, slot int")
+    layout.write.mode("append").partitionBy("topic", "partition", "slot").parquet(f"{work}/ring_parquet")
+    return spark.read.schema(layout.schema).parquet(f"{work}/ring_parquet").select(
         "topic", "partition", "offset", F.col("batch_no").cast("bigint").alias("batch_no"),
         F.col("slot").cast("int").alias("slot"), *RING_FIELDS)

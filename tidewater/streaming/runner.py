@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 BatchFn = Callable[[DataFrame, int], None]
 
@@ -76,24 +78,43 @@ PROGRESS_SCHEMA = ("query_name string, run_id string, batch_id bigint, trigger_a
                    "num_input_rows bigint, duration_ms bigint")
 
 
-def progress_rows(query) -> list[tuple]:
-    """One row per micro-batch the query ran (in this start): the progress log
-    layout that ``tidewater.operators.progress`` summarises."""
-    from datetime import datetime
+class ProgressRows(StreamingQueryListener):
+    """Collects a row per micro-batch of every query: the progress log layout that
+    ``tidewater.operators.progress`` summarises.  A query itself remembers its last
+    hundred micro-batches only."""
 
-    rows = []
-    for p in query.recentProgress:
+    def __init__(self) -> None:
+        self.rows: dict[str, list[tuple]] = {}
+        self.ended: set[str] = set()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        p = event.progress
         started = datetime.fromisoformat(p.timestamp.replace("Z", "+00:00"))
-        rows.append((p.name, str(p.runId), p.batchId, started, p.numInputRows,
-                     int(p.durationMs.get("triggerExecution", 0))))
-    return rows
+        self.rows.setdefault(str(p.runId), []).append(
+            (p.name, str(p.runId), p.batchId, started, p.numInputRows, int(p.durationMs.get("triggerExecution", 0))))
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended.add(str(event.runId))
+
+    def of(self, query, patience_s: float = 30.0) -> list[tuple]:
+        """All rows of a query that has stopped, once its last event has arrived."""
+        run, until = str(query.runId), time.time() + patience_s
+        while run not in self.ended and time.time() < until:
+            time.sleep(0.05)
+        return self.rows.pop(run, [])
 
 
-def record_progress(query, progress_log: str | None) -> None:
+def record_progress(query, progress_log: str | None, progress: ProgressRows) -> None:
     """Append the query's micro-batch progress to the table at ``progress_log``."""
     if not progress_log:
         return
-    rows = progress_rows(query)
+    rows = progress.of(query)
     if rows:
         spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
         spark.createDataFrame(rows, PROGRESS_SCHEMA).write.mode("append").parquet(progress_log)
@@ -105,19 +126,26 @@ def run_to_completion(start: Callable[[], object], restarts: int = 3,
     from its checkpoint up to ``restarts`` times, ``delay_ms`` apart.  Each
     start's micro-batches are appended to ``progress_log`` when given, a
     restart showing up as a new run id.  Returns the number of restarts used."""
-    used = 0
-    while True:
-        query = start()
-        try:
-            query.awaitTermination()
-            record_progress(query, progress_log)
-            return used
-        except StreamingQueryException:
-            record_progress(query, progress_log)
-            if used >= restarts:
-                raise
-            used += 1
-            time.sleep(delay_ms / 1000.0)
+    used, progress = 0, ProgressRows()
+    streams = (SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()).streams
+    if progress_log:
+        streams.addListener(progress)
+    try:
+        while True:
+            query = start()
+            try:
+                query.awaitTermination()
+                record_progress(query, progress_log, progress)
+                return used
+            except StreamingQueryException:
+                record_progress(query, progress_log, progress)
+                if used >= restarts:
+                    raise
+                used += 1
+                time.sleep(delay_ms / 1000.0)
+    finally:
+        if progress_log:
+            streams.removeListener(progress)
 
 
 def land(stream: DataFrame, fn: BatchFn, checkpoint: str, name: str,
