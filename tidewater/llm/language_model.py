@@ -26,7 +26,7 @@ from .pieces import spread
 from .text_arrays import flat_bytes, lower_ascii, mix, span_hashes, text_slices, word_spans
 
 #: Text bytes of a chunk, which bound what a task holds.
-CHUNK_BYTES = 1 << 25
+CHUNK_BYTES = 1 << 24
 #: Shards of the counts, at least; there are never fewer than chunks, so that both grow alike.
 SHARDS = 256
 END = np.uint64(0x5DEECE66D)  # stands for the hash of the end of a text
