@@ -140,8 +140,9 @@ class CountTree:
         return query, self.order[node]
 
 
-def _search_blocks(percent: int):
-    """Rows come by block, first the points to index, then the queries."""
+def _search_blocks(percent: int, best: bool):
+    """Rows come by block, first the points to index, then the queries.  With ``best``
+    each query gives only the partner with the largest bound for its size."""
 
     def columns(batch: pa.RecordBatch) -> tuple:
         counts = np.frombuffer(b"".join(batch.column("counts").to_pylist()), np.uint32).reshape(-1, GROUPS)
@@ -165,8 +166,13 @@ def _search_blocks(percent: int):
                     tree = CountTree(counts, sizes)
                 query, point = tree.search(rows[1], rows[2], percent)
                 # a pair of two queries is found from either side; keep one
-                use = (rows[3][query] != component[point]) & (main[point] | (rows[0][query] > node[point]))
+                use = (rows[3][query] != component[point]) & (best | main[point] | (rows[0][query] > node[point]))
                 query, point = query[use], point[use]
+                if best:
+                    bound = np.minimum(rows[1][query], counts[point]).sum(1) / (rows[2][query] + sizes[point])
+                    order = np.lexsort((-bound, query))
+                    first = order[np.flatnonzero(np.diff(query[order], prepend=-1))]
+                    query, point = query[first], point[first]
                 yield pa.record_batch({"u": pa.array(rows[0][query], pa.binary()), "v": pa.array(node[point], pa.binary())})
 
     return run
@@ -220,23 +226,32 @@ def similar_groups(docs: DataFrame, percent: int = 80, words: int = WORDS) -> Da
 
     first = members.where("node <> hub").groupBy("node").agg(F.min("hub").alias("hub"))
     links = checkpointed(verified(first.select(F.col("node").alias("u"), F.col("hub").alias("v"))))
-    found = components(links)
-
-    # blocks that still hold several components: search each document outside the main one
-    placed = members.join(found, "node", "left").select("band", "size", "node", F.coalesce("component", "node").alias("component"))
-    parts = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
-    open_blocks = parts.groupBy("band").agg(F.count(F.lit(1)).alias("parts"), F.max(F.struct("n", "component"))["component"].alias("largest"))
-    rows = (placed.join(open_blocks.where("parts > 1"), "band")
-            .join(nodes.select("node", "n_shingles", "counts"), "node")
-            .withColumn("main", F.col("component") == F.col("largest"))
-            .withColumn("trees", F.ceil(F.col("size") / TREE_POINTS).cast("int")))
-    points = rows.withColumn("part", F.pmod(F.xxhash64("node"), "trees").cast("int")).withColumn("query", F.lit(False))
-    asked = (rows.where("not main").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("trees") - 1)))
-             .withColumn("query", F.lit(True)))
-    columns = ["band", "part", "query", "node", "component", "main", "n_shingles", "counts"]
-    pairs = (points.select(columns).unionByName(asked.select(columns)).repartition("band", "part")
-             .sortWithinPartitions("band", "part", "query").mapInArrow(_search_blocks(percent), "u binary, v binary"))
-    links = links.unionByName(verified(pairs.distinct()))
+
+    def open_pairs(found: DataFrame, best: bool) -> DataFrame:
+        """Pairs in different components, from blocks that hold several: the trees
+        are searched for each document outside its block's largest component."""
+        placed = members.join(found, "node", "left").select("band", "size", "node", F.coalesce("component", "node").alias("component"))
+        parts = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
+        blocks = parts.groupBy("band").agg(F.count(F.lit(1)).alias("parts"), F.max(F.struct("n", "component"))["component"].alias("largest"))
+        rows = (placed.join(blocks.where("parts > 1"), "band")
+                .join(nodes.select("node", "n_shingles", "counts"), "node")
+                .withColumn("main", F.col("component") == F.col("largest"))
+                .withColumn("trees", F.ceil(F.col("size") / TREE_POINTS).cast("int")))
+        points = rows.withColumn("part", F.pmod(F.xxhash64("node"), "trees").cast("int")).withColumn("query", F.lit(False))
+        asked = (rows.where("not main").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("trees") - 1)))
+                 .withColumn("query", F.lit(True)))
+        columns = ["band", "part", "query", "node", "component", "main", "n_shingles", "counts"]
+        return (points.select(columns).unionByName(asked.select(columns)).repartition("band", "part")
+                .sortWithinPartitions("band", "part", "query").mapInArrow(_search_blocks(percent, best), "u binary, v binary")
+                .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+
+    # join components by their likeliest links first, which leaves few pairs to verify
+    # even in groups of thousands of near copies; then verify all that are left
+    new = links
+    while not new.isEmpty():
+        new = checkpointed(verified(open_pairs(components(links), best=True)))
+        links = checkpointed(links.unionByName(new))
+    links = links.unionByName(verified(open_pairs(components(links), best=False)))
 
     groups = profiles.select("doc_id", "n_shingles", "node").join(components(links), "node", "left")
     groups = groups.withColumn("component", F.coalesce("component", "node"))
