@@ -1,10 +1,12 @@
 """Near-duplicate vectors by binary codes, with the cosine checked on the vectors.
 
 Iterative quantisation learns a rotation after which the signs of the coordinates
-keep as much of the vectors as they can.  The signs make a 64-bit code.  Multi-index
-tables key every vector by several selections of the code's bits, so two vectors
-are compared when one selection is equal.  A pair found in several tables counts
-in the first only, which both codes tell, so no list of pairs is ever made.
+keep as much of the vectors as they can.  The signs make a 64-bit code, and rotations
+learned from different starts make further ones.  Multi-index tables key every vector
+by selections of the codes' bits, so two vectors are compared when one selection is
+equal.  No bit serves two tables: a pair that one table misses is not likelier to be
+missed by the next.  A pair found in several tables counts in the first only, which
+the codes tell, so no list of pairs is ever made.
 """
 
 from __future__ import annotations
@@ -24,15 +26,17 @@ from .components import components
 #: Vectors that the rotation is learned from, at most (those of least hash).
 SAMPLE = 20_000
 BITS = 64
-TABLES = 32
+#: Chance of missing a pair whose cosine is just high enough, at most, and the fewest tables.
+MISS = 0.03
+LEAST_TABLES = 32
 #: Vectors of one table entry that a task compares at once; larger entries are split.
 BLOCK = 1024
 
 
-def learn_rotation(sample: np.ndarray, rounds: int = 50) -> np.ndarray:
+def learn_rotation(sample: np.ndarray, start: int = 0, rounds: int = 50) -> np.ndarray:
     """Projection of vectors to BITS balanced coordinates, by iterative quantisation."""
     size = sample.shape[1]
-    random = np.random.default_rng(0)
+    random = np.random.default_rng(start)
     _, axes = np.linalg.eigh(np.cov(sample, rowvar=False).reshape(size, size) if len(sample) > 1 else np.eye(size))
     axes = axes[:, ::-1][:, :BITS]
     rotation = np.linalg.qr(random.normal(size=(BITS, BITS)))[0][: axes.shape[1]]
@@ -44,27 +48,38 @@ def learn_rotation(sample: np.ndarray, rounds: int = 50) -> np.ndarray:
     return axes @ rotation
 
 
-def table_masks(vectors: int) -> np.ndarray:
-    """The code bits that each table looks at: about log2 of the number of vectors."""
+def table_bits(vectors: int, least: float) -> list[tuple[int, int]]:
+    """The code, and the mask of its bits, that each table looks at.
+
+    Keys have about log2 of the number of vectors bits, so that entries stay small.
+    Wider keys are equal less often, which more tables make up for: two vectors with
+    a cosine of ``least`` agree in a bit with a chance of 1 - acos(least) / pi.
+    """
     width = min(max(math.ceil(math.log2(max(vectors, 2))), 8), 40)
-    random = np.random.default_rng(1)
-    return np.array([sum(1 << int(b) for b in random.permutation(BITS)[:width]) for _ in range(TABLES)], np.uint64)
+    found = (1 - math.acos(least) / math.pi) ** width
+    tables = max(LEAST_TABLES, math.ceil(math.log(MISS) / math.log1p(-found)))
+    random, each = np.random.default_rng(1), BITS // width
+    bits = [part for _ in range(math.ceil(tables / each)) for part in random.permutation(BITS)[:each * width].reshape(each, width)]
+    return [(n // each, sum(1 << int(b) for b in part)) for n, part in enumerate(bits[:tables])]
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _codes(projection: np.ndarray):
-    weights = np.uint64(1) << np.arange(BITS, dtype=np.uint64)
+def vector_codes(vectors: np.ndarray, projections: list[np.ndarray]) -> np.ndarray:
+    """A row for each vector with its code under each projection."""
+    return np.hstack([np.packbits(vectors @ p > 0, axis=1, bitorder="little").view("<u8") for p in projections])
 
+
+def _coded(projections: list[np.ndarray]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                signs = _matrix(batch.column("vector")) @ projection > 0
-                code = (signs * weights).sum(1, dtype=np.uint64).view(np.int64)
-                yield pa.record_batch({"node": batch.column("node"), "copies": batch.column("copies"),
-                                       "vector": batch.column("vector"), "code": code})
+                codes = vector_codes(_matrix(batch.column("vector")), projections).view(np.int64)
+                offsets = np.arange(0, codes.size + 1, codes.shape[1], dtype=np.int32)
+                yield pa.record_batch({"node": batch.column("node"), "copies": batch.column("copies"), "vector": batch.column("vector"),
+                                       "codes": pa.ListArray.from_arrays(offsets, codes.ravel())})
 
     return run
 
@@ -82,7 +97,7 @@ def _roots(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return root
 
 
-def _compare(masks: np.ndarray, least: float):
+def _compare(tables: list[tuple[int, int]], least: float):
     """Links of all pairs of a table entry, in batches that end with an entry."""
 
     def links(rows: pa.Table) -> pa.RecordBatch:
@@ -92,7 +107,8 @@ def _compare(masks: np.ndarray, least: float):
         end = np.repeat(np.r_[edge[1:], len(key)], np.diff(np.r_[edge, len(key)]))
         vector = _matrix(rows.column("vector").combine_chunks())
         vector /= np.linalg.norm(vector, axis=1, keepdims=True)
-        code, copies = rows.column("code").to_numpy().view(np.uint64), rows.column("copies").to_numpy()
+        codes = rows.column("codes").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(key), -1)
+        copies = rows.column("copies").to_numpy()
         count, found = np.zeros(len(key), np.int64), []
         first, step = np.arange(len(key)), 1
         while len(first := first[first + step < end[first]]):
@@ -101,10 +117,9 @@ def _compare(masks: np.ndarray, least: float):
             one, two = first[use], second[use]
             near = np.einsum("ij,ij->i", vector[one], vector[two]) >= least
             one, two = one[near], two[near]
-            apart = code[one] ^ code[two]
-            for n, mask in enumerate(masks):  # found before, in an earlier table?
-                fresh = (apart & mask != 0) | (table[one] <= n)
-                one, two, apart = one[fresh], two[fresh], apart[fresh]
+            for n, (code, mask) in enumerate(tables):  # found before, in an earlier table?
+                fresh = ((codes[one, code] ^ codes[two, code]) & np.uint64(mask) != 0) | (table[one] <= n)
+                one, two = one[fresh], two[fresh]
             np.add.at(count, one, copies[two])
             np.add.at(count, two, copies[one])
             found.append((one, two))
@@ -159,12 +174,14 @@ def linked_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
              .groupBy("node").agg(F.count(F.lit(1)).alias("copies"), F.first("vector").alias("vector")))
     sample = np.array([x[0] for x in nodes.orderBy("node").limit(SAMPLE).select("vector").collect()])
     sample /= np.linalg.norm(sample, axis=1, keepdims=True)
-    masks = table_masks(common["count"])
-    coded = checkpointed(nodes.mapInArrow(_codes(learn_rotation(sample)), "node binary, copies long, vector array<double>, code long"))
-
-    tables = F.explode(F.array(*[F.struct(F.lit(n).alias("table"), F.col("code").bitwiseAND(F.lit(int(m.view(np.int64)))).alias("key"))
-                                 for n, m in enumerate(masks)])).alias("entry")
-    entries = coded.select("node", tables).select("node", "entry.*")
+    tables = table_bits(common["count"], least)
+    projections = [learn_rotation(sample, start) for start in range(tables[-1][0] + 1)]
+    coded = checkpointed(nodes.mapInArrow(_coded(projections), "node binary, copies long, vector array<double>, codes array<long>"))
+
+    signed = lambda mask: mask - (1 << BITS if mask >> BITS - 1 else 0)
+    keys = F.explode(F.array(*[F.struct(F.lit(n).alias("table"), F.col("codes")[code].bitwiseAND(F.lit(signed(mask)).cast("long")).alias("key"))
+                               for n, (code, mask) in enumerate(tables)])).alias("entry")
+    entries = coded.select("node", keys).select("node", "entry.*")
     shared = entries.groupBy("table", "key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     parts = F.ceil(F.col("size") / BLOCK).cast("int")
     split = (entries.join(shared, ["table", "key"]).withColumn("sub", F.pmod(F.xxhash64("node"), parts).cast("int"))
@@ -172,7 +189,7 @@ def linked_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
              .select("node", "table", "key", "sub", F.least("sub", "with").alias("a"), F.greatest("sub", "with").alias("b")))
     order = ["table", "key", "a", "b"]
     found = checkpointed(split.join(coded, "node").repartition(*order).sortWithinPartitions(*order)
-                         .mapInArrow(_compare(masks, least), "node binary, links long, other binary"))
+                         .mapInArrow(_compare(tables, least), "node binary, links long, other binary"))
 
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = components(found.select(F.col("node").alias("u"), F.col("other").alias("v")))
