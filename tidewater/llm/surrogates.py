@@ -4,6 +4,9 @@ A surrogate is a keyed permutation of the entity's own letters and digits: halve
 the text shift each other's characters in turn, each within its own alphabet.  So an
 entity gets the same surrogate everywhere, two entities never share one, and case,
 script, separators and length stay.  Titles and the gendered ends of names stay too.
+
+Names are recognised by a title.  The same text's other mentions of such a name, whole or
+in part, are replaced alike.  Names that have no title anywhere in a text stay.
 """
 
 from __future__ import annotations
@@ -25,22 +28,34 @@ HEX = ["0123456789", "abcdef", "ABCDEF"]
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _TITLES = ("Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Señor|Señora|Sr|Sra|Monsieur|Madame|Mme|Signor|Signora|"
            "Господин|Госпожа|Κύριος|Κυρία")
+#: A capitalised word; the 's of a genitive is not part of it.
+_NAME = r"\p{Lu}(?=[\p{L}'’-])\p{L}*+(?:['’-]\p{L}{2,}+)*+"
+_COUNTRY = r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+_PHONES = [
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
+    r"\+[1-9](?:[ ./()-]{0,2}\d){7,14}",  # any country, grouped in any way
+    # a leading 0 and an area code, but no date
+    r"(?!\d\d?[ ./-]\d\d?[ ./-]\d{4}(?!\d))\(?0[1-9](?:[ ./()-]{0,2}\d){7,10}",
+    r"[2-9]\d{2}[2-9]\d{6}",  # North America, ungrouped
+    r"[6-9]\d{2}(?:(?:[ -]?\d{3}){2}|(?:[ -]?\d{2}){3})",  # Spain
+]
 #: Kinds of entities, in the order in which they are tried, as Java expressions.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,24}(?![\w-])",
     "secret": r"""(?<!\w)(?i:password|passwd|pwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}["']?[^\s"',;]{6,}+""",
     "access_key": r"(?<!\w)(?:AKIA|ASIA|ghp_|sk-|xox[bp]-)[A-Za-z0-9-]{12,}+(?!\w)",
     "ip": rf"(?<![\w.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\w|\.\d)",
-    "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
+    "phone": rf"(?<![\w.+]|\d[,/-])(?:{'|'.join(_PHONES)})(?!\w|[.,]\d)",
     "card": r"(?<![\w.])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
-    "name": rf"(?<![\p{{L}}])(?:{_TITLES})\.? \p{{Lu}}[\p{{L}}'’-]++(?: \p{{Lu}}[\p{{L}}'’-]++){{0,2}}",
+    "name": rf"(?<![\p{{L}}])(?:{_TITLES})\.? {_NAME}(?: {_NAME}){{0,2}}",
 }
 _ANY = "|".join(PATTERNS.values())
 #: A text without any of these has no entity, which is much quicker to tell.
 _SIGNS, _WORDS = "[0-9@=:]", [*_TITLES.split("|"), "AKIA", "ASIA", "ghp_", "sk-", "xox"]
-#: What of an entity stays in front: key names, titles, prefixes, country codes, first digits.
+#: What of an entity stays in front: key names, titles, prefixes, first digits, and country
+#: codes or the 0 in their place, so that both forms of a phone number stay alike.
 _FRONT = {"secret": r"""^(\w+[_-]?\w*\s*[=:]\s*["']?)""", "access_key": r"^(AKIA|ASIA|ghp_|sk-|xox[bp]-)",
-          "phone": r"^(\+\d{1,3}[ .-]?)", "card": r"^(\d)", "name": rf"^((?:{_TITLES})\.? )"}
+          "phone": rf"^({_COUNTRY}[ .-]?(?:\(0\))?|\(?0)", "card": r"^(\d)", "name": rf"^((?:{_TITLES})\.? )"}
 
 #: What stays at the end; a card number gets a new last digit with the old check sum.
 _BACK = {"email": r"(\.[A-Za-z]+)$", "card": r"(\d)$"}
@@ -110,11 +125,12 @@ def _octets(text: Column, key: str) -> Column:
 
 
 def surrogate(entity: Column, key: str) -> Column:
-    """The surrogate of one entity, a text that one of PATTERNS matches whole."""
+    """The surrogate of one entity: a text that one of PATTERNS matches whole, or a name
+    without its title."""
     kinds = F.array(*map(F.lit, PATTERNS))
-    own = F.filter(F.zip_with(kinds, F.array(*map(F.lit, PATTERNS.values())), lambda kind, pattern: F.when(
-        F.regexp_like(entity, F.concat(F.lit("^(?:"), pattern, F.lit(")$"))), kind)), lambda kind: kind.isNotNull())[0]
-    return _let(own, lambda kind: _replaced(kind, entity, key))
+    own = F.get(F.filter(F.zip_with(kinds, F.array(*map(F.lit, PATTERNS.values())), lambda kind, pattern: F.when(
+        F.regexp_like(entity, F.concat(F.lit("^(?:"), pattern, F.lit(")$"))), kind)), lambda kind: kind.isNotNull()), F.lit(0))
+    return _let(F.coalesce(own, F.lit("name")), lambda kind: _replaced(kind, entity, key))
 
 
 def _replaced(kind: Column, entity: Column, key: str) -> Column:
@@ -139,6 +155,20 @@ def _replaced(kind: Column, entity: Column, key: str) -> Column:
     return F.when(kind == "ip", _octets(entity, key)).otherwise(_let(kept, joined))
 
 
+def _with_mentions(found: Column) -> Column:
+    """The expression of all entities in a text where ``found`` are those of PATTERNS: names
+    are also found without their titles, whole or in part."""
+    title = rf"^(?:{_TITLES})\.? (?=\p{{Lu}})"
+    names = F.transform(F.filter(found, lambda x: x.rlike(title)), lambda x: F.split(F.regexp_replace(x, title, ""), " "))
+    parts = F.array_sort(F.array_distinct(F.filter(F.flatten(names), lambda x: F.length(x) > 1)))
+
+    def expression(parts: Column) -> Column:
+        one = F.concat(F.lit("(?:"), F.array_join(parts, "|"), F.lit(r")(?![\p{L}\p{N}_])"))
+        return F.when(F.size(parts) > 0, F.concat(F.lit(_ANY + r"|(?<![\p{L}\p{N}_])"), one, F.lit("(?: "), one, F.lit("){0,2}"))).otherwise(F.lit(_ANY))
+
+    return _let(parts, expression)
+
+
 def with_surrogates(docs: DataFrame, key: str, text: str = "text", entities: str = "entities") -> DataFrame:
     """``docs`` with all entities in ``text`` replaced, and ``entities``: an array of
     (entity digest, surrogate) in the order of the text.
@@ -150,13 +180,16 @@ def with_surrogates(docs: DataFrame, key: str, text: str = "text", entities: str
     possible = reduce(lambda a, b: a | b, (F.contains(F.col(text), F.lit(x)) for x in _WORDS), F.col(text).rlike(_SIGNS))
     found = docs.withColumn("_found", F.when(possible, F.regexp_extract_all(F.col(text), F.lit(_ANY), F.lit(0)))
                             .otherwise(F.array().cast("array<string>")))
+    found = found.withColumn("_any", F.when(F.size("_found") > 0, _with_mentions(F.col("_found"))).otherwise(F.lit(_ANY)))
+    found = found.withColumn("_found", F.when(F.col("_any") != _ANY, F.regexp_extract_all(F.col(text), F.col("_any"), F.lit(0)))
+                             .otherwise(F.col("_found")))
     new = F.transform("_found", lambda x: surrogate(x, key))
     found = found.withColumn("_new", F.when(F.size("_found") > 0, new).otherwise(F.array().cast("array<string>")))
-    gaps = F.split(F.col(text), _ANY, -1)
+    gaps = F.split(F.col(text), F.col("_any"), -1)
     whole = F.array_join(F.flatten(F.zip_with(gaps, "_new", lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
     pairs = F.zip_with("_found", "_new", lambda a, b: F.struct(F.sha2(F.regexp_replace(a, r"^[^\p{L}\p{N}]+", "").cast("binary"), 256).alias("entity"), b.alias("surrogate")))
     return (found.withColumn(text, F.when(F.size("_new") > 0, whole).otherwise(F.col(text)))
-            .withColumn(entities, pairs).drop("_found", "_new"))
+            .withColumn(entities, pairs).drop("_found", "_any", "_new"))
 
 
 def collisions(replaced: DataFrame, entities: str = "entities") -> DataFrame:
