@@ -9,11 +9,16 @@ import os
 import duckdb
 import pytest
 
+from tests.replayed import replay
 from tidewater.plans import audit, landing, streams
 from tidewater.plans.reference import reference_sql
 
 JOBS = {name: getattr(mod, name) for mod in (audit, landing, streams)
         for name in reference_sql() if hasattr(mod, name)}
+#: Jobs that take a stream instead of a folder, with the topics they are given.
+STREAMED = {"fan_out": ["beacon-raw"]} | dict.fromkeys(
+    ("resume_after_stop", "land_rolling_ring", "stream_dedupe_event_ids", "stream_count_batches_with_gaps",
+     "stream_event_time_windows_watermarked"), ["beacon-raw", "beacon-v2"])
 
 
 def _norm(v):
@@ -43,7 +48,8 @@ def duck(sf):
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_matches_reference_sql(spark, sf, duck, name):
-    got = JOBS[name](spark, sf)
+    given = replay(spark, audit.messages(spark, sf, STREAMED[name]))[1] if name in STREAMED else sf
+    got = JOBS[name](spark, given)
     expected = duck.execute(reference_sql()[name])
     assert got.columns == [d[0] for d in expected.description]
     assert _rows(got.collect()) == _rows(expected.fetchall())

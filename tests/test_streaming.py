@@ -2,19 +2,14 @@
 
 from pyspark.sql import functions as F
 
+from tests.replayed import replay
 from tidewater.operators.batching import with_batches
 from tidewater.plans import audit, landing
-from tidewater.session import configure, work_dir
+from tidewater.session import configure
 from tidewater.sources import topics
 from tidewater.streaming import aggregates, runner
 
 
-def _replay(spark, messages, segments):
-    work = work_dir(spark, "test_stream")
-    topics.write_archive_segments(messages, f"{work}/archive", segments)
-    return work, topics.stream_archive(spark, topics.archive_files(f"{work}/archive"), files_per_trigger=1)
-
-
 def _run(spark, stream, work, drill=None, mode="append"):
     out = f"{work}/out"
     log = []
@@ -34,7 +29,7 @@ def _run(spark, stream, work, drill=None, mode="append"):
 def test_stream_count_batches_across_restart(spark, sf):
     configure(spark)
     msgs = audit.messages(spark, sf)
-    work, stream = _replay(spark, msgs, 4)
+    work, stream = replay(spark, msgs, 4)
     drill = runner.FailOnce(after_batch=2)
     got, log, restarts = _run(spark, aggregates.count_positions(stream, 500), work, drill)
     assert restarts == 1 and log.count(2) == 2 and len(set(log)) >= 4
@@ -48,7 +43,7 @@ def test_dedupe_state_survives_restart(spark, sf):
     configure(spark)
     msgs = audit.messages(spark, sf)
     ids = landing.parsed_fields(msgs).where("_accepted").where(F.col("event_id").isNotNull())
-    work, stream = _replay(spark, msgs, 3)
+    work, stream = replay(spark, msgs, 3)
     parsed = landing.parsed_fields(stream).where("_accepted").where(F.col("event_id").isNotNull())
     firsts = aggregates.first_seen(parsed.select("event_id", "topic", "partition", "offset"))
     got, log, _ = _run(spark, firsts, work, runner.FailOnce(after_batch=1))
@@ -57,14 +52,15 @@ def test_dedupe_state_survives_restart(spark, sf):
 
 
 def test_fan_out_exactly_once(spark, sf):
-    rows = {r.sink: (r.messages, r.distinct_positions) for r in landing.fan_out(spark, sf).collect()}
+    _, stream = replay(spark, audit.messages(spark, sf, ["beacon-raw"]))
+    rows = {r.sink: (r.messages, r.distinct_positions) for r in landing.fan_out(spark, stream).collect()}
     raw = audit.messages(spark, sf, ["beacon-raw"]).count()
     assert rows == {"a": (raw, raw), "b": (raw, raw)}
 
 
 def test_watermarked_windows_drop_only_late_records(spark, sf):
     from tidewater.plans import streams
-    got = streams.stream_event_time_windows_watermarked(spark, sf)
+    got = streams.stream_event_time_windows_watermarked(spark, replay(spark, audit.messages(spark, sf))[1])
     total = got.agg(F.sum("records")).first()[0]
     assert total > 0
     assert got.groupBy("topic", "window_start").count().where("count > 1").count() == 0
@@ -76,7 +72,7 @@ def test_ring_replaces_old_slots_across_micro_batches(spark):
     rows = [(None, ('{"event_id":"e%d","type":"t"}' % i).encode(), "t", 0, i * 2, None, 0) for i in range(23)]
     rows += [(None, b"[1]", "t", 0, 100, None, 0), (None, b"{bad", "t", 0, 101, None, 0)]
     msgs = spark.createDataFrame(rows, topics.MESSAGE_SCHEMA).withColumn("timestamp", F.current_timestamp())
-    work, stream = _replay(spark, msgs, 5)
+    work, stream = replay(spark, msgs, 5)
     ring = landing.run_ring(spark, stream, work, size=5, slots=3)
     got = sorted({(r.batch_no, r.slot) for r in ring.collect()})
     assert got == [(2, 2), (3, 0), (4, 1)]
@@ -116,7 +112,7 @@ def test_hourly_active_devices_and_stream_dedupe(spark, sf):
         devices[(m["topic"], hour)].add(dev)
     assert got == {k: (n, len(devices[k])) for k, n in per_hour.items()}
 
-    firsts = streams.stream_dedupe_event_ids(spark, sf).collect()
+    firsts = streams.stream_dedupe_event_ids(spark, replay(spark, audit.messages(spark, sf))[1]).collect()
     assert sorted(r.event_id for r in firsts) == sorted(ids)
 
 
@@ -136,7 +132,7 @@ def test_progress_log_feeds_run_metrics(spark, sf):
 
     configure(spark)
     msgs = audit.messages(spark, sf, ["beacon-v2"])
-    work, stream = _replay(spark, msgs, 3)
+    work, stream = replay(spark, msgs, 3)
     log = f"{work}/progress"
     restarts = landing.stream_landing.land_exactly_once(
         stream.select("topic", "partition", "offset", "value"), f"{work}/out", f"{work}/cp",
@@ -164,7 +160,7 @@ def test_watermark_drops_only_records_behind_it(spark):
     rows = [(None, ('{"ts":"2025-03-01T%s:00Z"}' % m).encode(), "t", 0, i, None, 0)
             for i, m in enumerate(minutes)]
     msgs = spark.createDataFrame(rows, topics.MESSAGE_SCHEMA).withColumn("timestamp", F.current_timestamp())
-    work, stream = _replay(spark, msgs, 3)
+    work, stream = replay(spark, msgs, 3)
     windows = aggregates.event_time_windows(_records_with_time(stream), "10 minutes")
     got, log, _ = _run(spark, windows, work)
     assert len(set(log)) >= 3
@@ -181,11 +177,11 @@ def test_fail_mode_stops_on_a_bad_message(spark):
     # Made-up messages for the test: one is not JSON on purpose.
     rows = [(None, b'{"event_id":"a"}', "t", 0, 0, None, 0), (None, b"{broken", "t", 0, 1, None, 0)]
     msgs = spark.createDataFrame(rows, topics.MESSAGE_SCHEMA).withColumn("timestamp", F.current_timestamp())
-    work, stream = _replay(spark, msgs, 1)
+    work, stream = replay(spark, msgs, 1)
     with pytest.raises(StreamingQueryException, match="not a JSON object record: t/0/1"):
         landing.stream_landing.land_parsed(stream, f"{work}/out", f"{work}/rej", f"{work}/cp",
                                            on_error="fail")
-    work, stream = _replay(spark, msgs, 1)
+    work, stream = replay(spark, msgs, 1)
     landing.stream_landing.land_parsed(stream, f"{work}/out", f"{work}/rej", f"{work}/cp")
     assert spark.read.parquet(f"{work}/out").count() == 1 and spark.read.parquet(f"{work}/rej").count() == 1
 
@@ -201,5 +197,5 @@ def test_recovery_jobs_replay_a_failed_micro_batch(spark, sf, monkeypatch):
     monkeypatch.setattr(runner.FailOnce, "__call__", spy)
     for job in (landing.fan_out, landing.resume_after_stop):
         seen.clear()
-        job(spark, sf).collect()
+        job(spark, replay(spark, audit.messages(spark, sf))[1]).collect()
         assert seen[:3] == [0, 1, 1] and len(seen) >= 4, (job.__name__, seen)

@@ -1,11 +1,9 @@
 """Landing jobs: topics streamed into files and tables, and sinks that round-trip.
 
-Streaming jobs read the archived topics as a stream, a few files per
-micro-batch.  Most stream the archive where it is stored; jobs whose point is
-behaviour across micro-batches (recovery drills, counters and state carried
-between micro-batches, a watermark) first lay the archive out in consecutive
-offset ranges, so every partition arrives in offset order over several
-micro-batches.  Every micro-batch is written into its own folder, so a replay
+Most streaming jobs read the archived topics as a stream where they are stored,
+a few files per micro-batch.  Jobs whose point is behaviour across micro-batches
+(recovery drills, counters and state carried between micro-batches, a watermark)
+take any stream of topic rows instead, as a broker delivers them.  Every micro-batch is written into its own folder, so a replay
 replaces rather than duplicates it.  Each job works in a fresh folder under
 the shared checkpoint root and returns what it landed, read back from storage.
 """
@@ -32,19 +30,7 @@ from tidewater.sources.tables import load
 from tidewater.streaming import landing as stream_landing
 from tidewater.streaming import runner
 
-SEGMENTS = 3
 FILES_PER_TRIGGER = 4
-# A replay reads one file per micro-batch, so its offset ranges (at least
-# SEGMENTS of them) always arrive as several micro-batches.
-REPLAY_FILES_PER_TRIGGER = 1
-
-
-def replay(spark: SparkSession, base: str, work: str, only_topics=None) -> DataFrame:
-    """The archived topics as a stream of several micro-batches, from the earliest offset."""
-    archive = f"{work}/archive"
-    topics.write_archive_segments(messages(spark, base, only_topics), archive, SEGMENTS)
-    return topics.stream_archive(spark, topics.archive_files(archive), only_topics,
-                                 REPLAY_FILES_PER_TRIGGER)
 
 
 def in_place(spark: SparkSession, base: str, only_topics=None) -> DataFrame:
@@ -82,23 +68,22 @@ RAW_POSITION_SCHEMA = StructType([StructField("topic", StringType()),
                                   StructField("value", BinaryType())])
 
 
-def resume_after_stop(spark, base):
-    """Raw messages of both topics landed exactly once across a failure between
+def resume_after_stop(spark, stream):
+    """Raw messages of a stream landed exactly once across a failure between
     a micro-batch's write and its commit, and the restart that follows."""
     work = _fresh(spark, "resume_after_stop")
-    stream = replay(spark, base, work, [RAW, V2]).select("topic", "partition", "offset", "value")
     out = f"{work}/out"
-    stream_landing.land_exactly_once(stream, out, f"{work}/checkpoint",
+    stream_landing.land_exactly_once(stream.select("topic", "partition", "offset", "value"), out, f"{work}/checkpoint",
                                      drill=runner.FailOnce(after_batch=1),
                                      progress_log=f"{work}/progress")
     return runner.read_batches(spark, out, schema=_with_batch(RAW_POSITION_SCHEMA))
 
 
-def fan_out(spark, base):
-    """One read of beacon-raw feeding two sinks, each holding every message
+def fan_out(spark, stream):
+    """One read of a topic's stream feeding two sinks, each holding every message
     once, also across a replayed micro-batch."""
     work = _fresh(spark, "fan_out")
-    stream = replay(spark, base, work, [RAW]).select("partition", "offset", "value")
+    stream = stream.select("partition", "offset", "value")
     sinks = {"a": f"{work}/a", "b": f"{work}/b"}
     stream_landing.fan_out_to(stream, sinks, f"{work}/checkpoint", drill=runner.FailOnce(after_batch=1))
     landed = [runner.read_batches(spark, path).select(F.lit(name).alias("sink"), "partition", "offset")
@@ -216,12 +201,12 @@ RING_SIZE, RING_SLOTS = stream_landing.RING_SIZE, stream_landing.RING_SLOTS
 run_ring = stream_landing.run_ring
 
 
-def land_rolling_ring(spark, base):
+def land_rolling_ring(spark, stream):
     """Records cut into batches of 5,000 per partition by a checkpointed
     counter per partition, only the newest 100 batches kept, each in slot
     batch_no mod 100, as Parquet and Arrow IPC files; non-records rejected."""
     work = _fresh(spark, "land_rolling_ring")
-    return run_ring(spark, replay(spark, base, work, [RAW, V2]), work)
+    return run_ring(spark, stream, work)
 
 
 ARROW_SCHEMA = StructType([StructField("topic", StringType()), StructField("partition", IntegerType()),

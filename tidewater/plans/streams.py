@@ -1,4 +1,4 @@
-"""Streaming analytics over the replayed topics, and the user-code hooks.
+"""Streaming analytics over topic streams, and the user-code hooks.
 
 Update-mode aggregates are landed as a log of row versions per micro-batch;
 the final result keeps the newest version of each key.
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.json import extract, with_record
 from tidewater.functions.text import decode_utf8
 from tidewater.plans.audit import RAW, V2, messages
-from tidewater.plans.landing import _fresh, in_place, replay
+from tidewater.plans.landing import _fresh, in_place
 from tidewater.streaming import aggregates, runner, udfs
 
 
@@ -57,30 +57,30 @@ def hourly_active_devices(spark, base):
     return runner.latest_version(versions, ["topic", "hour"])
 
 
-def stream_event_time_windows_watermarked(spark, base):
+def stream_event_time_windows_watermarked(spark, stream):
     """Records per topic and event-time minute with a 10-minute watermark;
     windows are emitted once closed and records later than that are dropped."""
     work = _fresh(spark, "event_time_windows")
-    recs = _records_with_time(replay(spark, base, work, [RAW, V2])).where(
+    recs = _records_with_time(stream).where(
         F.col("event_time").isNotNull())
     windows = aggregates.event_time_windows(recs, "10 minutes")
     return _land_updates(spark, windows, work, "event_windows", mode="append").drop("batch_id")
 
 
-def stream_dedupe_event_ids(spark, base):
+def stream_dedupe_event_ids(spark, stream):
     """Each event_id passed on once, the first time it is seen, across restarts."""
     work = _fresh(spark, "stream_dedupe_event_ids")
-    recs = _records_with_time(replay(spark, base, work, [RAW, V2])).where(
+    recs = _records_with_time(stream).where(
         F.col("event_id").isNotNull())
     firsts = aggregates.first_seen(recs, "event_id").select("event_id", "topic", "partition", "offset")
     return _land_updates(spark, firsts, work, "dedupe", mode="append").drop("batch_id")
 
 
-def stream_count_batches_with_gaps(spark, base):
+def stream_count_batches_with_gaps(spark, stream):
     """Exact count batches of 5,000 per partition on a stream whose offsets have
     gaps; one counter per partition is the checkpointed state."""
     work = _fresh(spark, "stream_count_batches")
-    numbered = aggregates.count_positions(replay(spark, base, work, [RAW, V2]), 5000)
+    numbered = aggregates.count_positions(stream, 5000)
     return _land_updates(spark, numbered, work, "count_positions", mode="append").drop("batch_id")
 
 

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
-from tidewater.session import checkpointed
-
 MESSAGE_SCHEMA = StructType([
     StructField("key", BinaryType()),
     StructField("value", BinaryType()),
@@ -27,9 +25,6 @@ MESSAGE_SCHEMA = StructType([
 
 MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
 
-# Source positions in the topic layout; together they identify a message.
-POSITION = ["topic", "partition", "offset"]
-
 
 def broker_options(bootstrap_servers: str, topics: Iterable[str], group_prefix: str) -> dict:
     """Options for Spark's Kafka source: subscribe to ``topics`` from the
@@ -74,51 +69,6 @@ def stream_archive(spark: SparkSession, path: str, topics: Iterable[str] | None
     return df
 
 
-def write_archive_segments(messages: DataFrame, path: str, segments: int,
-                           rows_per_file: int = 1_000_000) -> list[str]:
-    """Lay a topic table out as an archive of consecutive offset ranges per
-    partition, one folder of files per range, written oldest first.
-
-    Streaming the result (:func:`stream_archive` on ``archive_files(path)``)
-    replays every partition in offset order over several micro-batches, as a
-    broker would, since older folders are written, and so read, first.
-    The ranges come from each partition's least and greatest offset, a small
-    aggregate joined back by position, so no partition is sorted in one task.
-    At least ``segments`` ranges are used, more when the largest partition
-    would otherwise put over ``rows_per_file`` rows into one file.
-    """
-    bounds = (messages.groupBy("topic", "partition")
-              .agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"),
-                   F.count(F.lit(1)).alias("_rows")))
-    bounds = checkpointed(bounds)
-    largest = bounds.agg(F.max("_rows")).first()[0] or 0
-    segments = max(segments, -(-largest // rows_per_file))
-    span = F.col("_hi") - F.col("_lo") + 1
-    seg = F.least(F.floor((F.col("offset") - F.col("_lo")) * segments / span), F.lit(segments - 1))
-    tagged = (messages.join(bounds.drop("_rows"), ["topic", "partition"])
-              .withColumn("_segment", seg.cast("int"))
-              .select(*MESSAGE_COLUMNS, "_segment"))
-    tagged = tagged.persist()
-    written = []
-    try:
-        for s in range(segments):
-            out = f"{path}/segment-{s:05d}"
-            # One file per topic partition and range keeps each partition's
-            # messages in offset order however files are grouped into batches.
-            (tagged.where(F.col("_segment") == s).drop("_segment")
-             .repartition("topic", "partition").sortWithinPartitions(*POSITION)
-             .write.mode("errorifexists").parquet(out))
-            written.append(out)
-    finally:
-        tagged.unpersist()
-    return written
-
-
-def archive_files(path: str) -> str:
-    """Glob of the part files written by :func:`write_archive_segments`."""
-    return f"{path}/*/*.parquet"
-
-
 def read_range(messages: DataFrame, start, end) -> DataFrame:
     """Replay a time range the way a broker's offsets-for-times lookup does.
 
