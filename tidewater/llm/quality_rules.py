@@ -20,7 +20,8 @@ SYMBOLS = "#*$%&|<>"  # as a class of a regular expression
 FEATURES = ["word_length", "symbols", "shouting", "repeats"]
 #: Share of each group that the covariance is fitted to, and steps towards it.
 CORE, STEPS = 0.75, 4
-#: Groups with fewer texts are judged with their whole language, then with all texts.
+#: A group with so many texts counts as much as its whole language in the estimate that it
+#: is judged by, and a language as much as all texts; smaller ones count less.
 GROUP_TEXTS = 300
 #: Texts farther than this from the centre are rejected; a regular text of four
 #: normally distributed features is so far off once in some hundred million.
@@ -130,13 +131,19 @@ def fit(features: DataFrame) -> DataFrame:
 
 def judge(features: DataFrame, estimates: DataFrame) -> DataFrame:
     """Add ``distance`` and ``kept`` to texts with features."""
-    names = [c for c in estimates.columns if c != "texts"]
-    known = estimates.where((F.col("texts") >= GROUP_TEXTS) | F.col("group").startswith("2")).select(*names)
+    names = [c for c in estimates.columns if c not in ("group", "texts")]
     for level in (0, 1, 2):
-        own = known.select(F.col("group").alias(f"_group{level}"), F.struct(*[c for c in names if c != "group"]).alias(f"_e{level}"))
+        own = estimates.select(F.col("group").alias(f"_group{level}"), F.struct("texts", *names).alias(f"_e{level}"))
         features = features.withColumn(f"_group{level}", _group(level)).join(own, f"_group{level}", "left")
-    best = features.withColumn("_e", F.coalesce("_e0", "_e1", "_e2"))
-    solved = best.select("*", *[F.col(f"_e.{c}").alias(f"_{c}") for c in names if c != "group"])
+
+    def blended(name: str) -> Column:
+        value = F.col(f"_e2.{name}")
+        for own in ("_e1", "_e0"):
+            share = F.col(f"{own}.texts") / (F.col(f"{own}.texts") + GROUP_TEXTS)
+            value = F.coalesce(value + share * (F.col(f"{own}.{name}") - value), value)
+        return value
+
+    solved = features.select("*", *[blended(c).alias(f"_{c}") for c in names])
     out = solved.withColumn("distance", F.sqrt(_distance("_m", "_l")))
     out = out.withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= DISTANCE))
     return out.select(*[c for c in out.columns if not c.startswith("_")])
