@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tidewater.session import configure, table_path, work_dir
 
-from . import byte_bpe, embedding_links, language_model, packing, quality_model, quality_rules, shingle_join, surrogates, token_files, toxicity
+from . import (byte_bpe, embedding_links, importance, language_model, packing, page_text, quality_model, quality_rules,
+               shingle_join, surrogates, token_files, toxicity)
 
 #: Key of the surrogates; a deployment sets its own secret one.
 SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "example key")
@@ -95,3 +96,15 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probabilities of all documents, learned without a fixed tenth of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
     return language_model.likelihoods(read(spark, folder, "documents"), held_out)
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents drawn to resemble the benchmark, with their weights and ranks."""
+    draw = importance.importance_draw(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return draw.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, without the templates of its site."""
+    texts = page_text.extract_text(read(spark, folder, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_templates")
