@@ -35,7 +35,8 @@ class Element(NamedTuple):
 
 class Tree(NamedTuple):
     elements: list[Element]
-    #: 63-bit digest of each element's tag, texts and children; attributes don't count.
+    #: 63-bit digest of each element's tag, texts and children; attributes don't count.  An
+    #: element that holds nothing but one other has that one's digest.
     digests: list[int]
     #: (element, text) in page order; None as the text ends a block.
     texts: list[tuple[int, str | None]]
@@ -48,15 +49,17 @@ def attributes(element: Element) -> dict[str, str]:
 def parse(html: str) -> Tree:
     """The tree of ``html``.  Unclosed, misplaced and cut tags are tolerated."""
     elements, digests, texts = [Element("", "", -1)], [0], []
-    state = [blake2b(digest_size=8)]
+    state, single = [blake2b(digest_size=8)], [b""]  # single: the only child's digest, b"" if empty, None if there is more
     open_: list[int] = [0]
     lower, at = None, 0
 
     def close() -> None:
         node = open_.pop()
-        digest = state.pop().digest()
+        own = state.pop().digest()
+        digest = single.pop() or own
         digests[node] = int.from_bytes(digest) >> 1
         state[-1].update(b"<" + digest)
+        single[-1] = digest if single[-1] == b"" else None
         if elements[node].tag in BLOCK:
             texts.append((node, None))
 
@@ -75,6 +78,7 @@ def parse(html: str) -> Tree:
             text = unescape(text)
             texts.append((open_[-1], text))
             state[-1].update(b">" + " ".join(text.split()).encode("utf-8", "replace"))
+            single[-1] = None
         elif text:
             texts.append((open_[-1], " "))
 
@@ -103,6 +107,7 @@ def parse(html: str) -> Tree:
             texts.append((node, " "))
         open_.append(node)
         state.append(blake2b(tag.encode("utf-8", "replace"), digest_size=8))
+        single.append(b"")
         if tag in RAW:
             lower = html.lower() if lower is None else lower
             end = lower.find(f"</{tag}", at) if len(lower) == len(html) else html.find(f"</{tag}", at)

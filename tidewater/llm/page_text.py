@@ -123,10 +123,9 @@ def main_text(html: str, templates: set[int]) -> tuple[str, int]:
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, "html"):
-        rows = [(host, page, *page_parts(html)) for host, page, html in zip(*(batch.column(c).to_pylist() for c in ("host", "page", "html")))]
-        flat = [(host, page, own, part) for host, page, own, parts in rows for part in parts]
-        columns = list(zip(*flat)) or [[]] * 4
-        yield pa.record_batch([pa.array(x, pa.int64()) for x in columns], ["host", "page", "own", "part"])
+        rows = [page_parts(html) for html in batch.column("html").to_pylist()]
+        yield pa.record_batch({"host": batch.column("host"), "page": batch.column("page"), "own": pa.array([own for own, _ in rows], pa.int64()),
+                               "parts": pa.array([parts for _, parts in rows], pa.list_(pa.int64()))})
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,15 +146,16 @@ def extract_text(pages: DataFrame, many: int = MANY) -> DataFrame:
     """
     spark = configure(pages.sparkSession)
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    rows = pages.select(F.col("page_id").cast("long"), "url", "html", F.when(host != "", F.xxhash64(host)).alias("host"), F.xxhash64("html").alias("page"))
+    rows = (pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("host"))
+            .withColumn("page", F.xxhash64("host", "html")))
     path = work_dir(spark, "page_parts")
-    (rows.where("host is not null and html is not null").select("host", "page", "html")
-     .mapInArrow(_parts, "host long, page long, own long, part long").write.parquet(path))
-    parts = spark.read.parquet(path)
+    (rows.where("host <> '' and html is not null").select(F.xxhash64("host").alias("host"), "page", "html")
+     .mapInArrow(_parts, "host long, page long, own long, parts array<long>").write.parquet(path))
+    parts = spark.read.parquet(path).select("host", "page", "own", F.explode("parts").alias("part"))
+    parts = parts.withColumn("key", F.xxhash64("host", "part"))
     # pages first, then counts: a host with a third of all pages is spread by its parts and pages
-    shared = (parts.select("host", "part", "own").distinct().groupBy("host", "part").agg(F.count(F.lit(1)).alias("pages"))
-              .where(F.col("pages") >= many).select("host", "part"))
-    deleted = (parts.select("host", "page", "part").distinct().join(shared, ["host", "part"])
-               .groupBy("host", "page").agg(F.collect_list("part").alias("parts")))  # the elements of one page
-    return rows.join(deleted, ["host", "page"], "left").select("page_id", "url", "html", "parts").mapInArrow(
+    shared = parts.select("key", "own").distinct().groupBy("key").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= many).select("key")
+    deleted = (parts.select("key", "page", "part").distinct().join(shared, "key")
+               .groupBy("page").agg(F.collect_list("part").alias("parts")))  # the elements of one page
+    return rows.join(deleted, "page", "left").select("page_id", "url", "html", "parts").mapInArrow(
         _texts, "page_id long, url string, text string, n_templates long")
