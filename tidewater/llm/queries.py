@@ -7,6 +7,7 @@ Each function takes a session and the folder that holds the tables as
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,9 @@ from tidewater.session import configure, table_path, work_dir
 from . import (byte_bpe, embedding_links, importance, language_model, packing, page_text, quality_model, quality_rules,
                shingle_join, surrogates, token_files, toxicity)
 
-#: Key of the surrogates; a deployment sets its own secret one.
-SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "example key")
+#: Secret key of the surrogates.  Without a setting of its own every process draws a new one, so
+#: surrogates then agree within its runs only.
+SURROGATE_KEY = os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
 
 
 def tokenizer_file(name: str) -> str:

@@ -19,17 +19,19 @@ from pyspark.sql import functions as F
 
 from tidewater.session import configure
 
-#: Characters that replace one another.
+#: Characters that replace one another.  Other letters and digits: see _neighbours.
 ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
-             "àáâãäåèéêëìíîïòóôõöùúûü", "ÀÁÂÃÄÅÈÉÊËÌÍÎÏÒÓÔÕÖÙÚÛÜ", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ",
+             "àáâãäåèéêëìíîïòóôõöùúûü", "ÀÁÂÃÄÅÈÉÊËÌÍÎÏÒÓÔÕÖÙÚÛÜ", "āăąæēėęěīįıøōőœūůűų", "ĀĂĄÆĒĖĘĚĪĮØŌŐŒŪŮŰŲ",
+             "çćčďđðğģķļľłñńņňŕřśşšșßţťțþýźżž", "ÇĆČĎĐÐĞĢĶĻĽŁÑŃŅŇŔŘŚŞŠȘŢŤȚÞÝŹŻŽ", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ",
              "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ", "αεηιουω", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ"]
 HEX = ["0123456789", "abcdef", "ABCDEF"]
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+_GROUP = "[0-9A-Fa-f]{1,4}"
 _TITLES = ("Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Señor|Señora|Sr|Sra|Monsieur|Madame|Mme|Signor|Signora|"
            "Господин|Госпожа|Κύριος|Κυρία")
-#: A capitalised word; the 's of a genitive is not part of it.
-_NAME = r"\p{Lu}(?=[\p{L}'’-])\p{L}*+(?:['’-]\p{L}{2,}+)*+"
+#: A capitalised word, or one in a script without capitals; the 's of a genitive is not part of it.
+_NAME = r"(?:\p{Lu}(?=[\p{L}'’-])[\p{L}\p{M}]*+(?:['’-]\p{L}[\p{L}\p{M}]++)*+|\p{Lo}[\p{Lo}\p{M}]*+)"
 _COUNTRY = r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 _PHONES = [
     r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
@@ -45,6 +47,8 @@ PATTERNS = {
     "secret": r"""(?<!\w)(?i:password|passwd|pwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}["']?[^\s"',;]{6,}+""",
     "access_key": r"(?<!\w)(?:AKIA|ASIA|ghp_|sk-|xox[bp]-)[A-Za-z0-9-]{12,}+(?!\w)",
     "ip": rf"(?<![\w.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\w|\.\d)",
+    "ipv6": rf"(?<![\w:.])(?:(?:{_GROUP}:){{7}}{_GROUP}|(?:{_GROUP}:){{1,6}}(?::{_GROUP}){{1,6}})(?![\w:])",
+    "social_security": r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?!\w|[.-]\d)",
     "phone": rf"(?<![\w.+]|\d[,/-])(?:{'|'.join(_PHONES)})(?!\w|[.,]\d)",
     "card": r"(?<![\w.])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
     "name": rf"(?<![\p{{L}}])(?:{_TITLES})\.? {_NAME}(?: {_NAME}){{0,2}}",
@@ -70,20 +74,31 @@ def _letters(text: Column) -> Column:
     return F.filter(F.split(text, ""), lambda c: c != "")
 
 
-def _shift(characters: Column, by: Column, hexadecimal: Column) -> Column:
-    """Each character moved on in its alphabet by a hash of ``by`` and its place."""
+def _shift(characters: Column, by: Column, step: Column, hexadecimal: Column) -> Column:
+    """Each character moved on (back for a negative ``step``) in its alphabet by a hash of
+    ``by`` and its place.  A ``step`` of 0 moves by the place alone, but never by nothing."""
     def moved(c: Column, i: Column) -> Column:
         def pick(letters: Column) -> Column:
-            at = F.instr(letters, c) - 1 + F.pmod(F.xxhash64(by, i), F.length(letters))
-            return F.coalesce(F.substring(letters, F.pmod(at, F.length(letters)).cast("int") + 1, F.lit(1)), c)
+            size = F.length(letters)
+            turn = F.when(step == 0, F.pmod(i, F.greatest(size - 1, F.lit(1))) + 1).otherwise(F.pmod(F.xxhash64(by, i), size) * step)
+            return F.substring(letters, F.pmod(F.instr(letters, c) - 1 + turn, size).cast("int") + 1, F.lit(1))
 
-        return _let(F.when(hexadecimal, _alphabet(c, HEX)).otherwise(_alphabet(c, ALPHABETS)), pick)
+        return _let(F.coalesce(_alphabet(c, HEX, hexadecimal), _alphabet(c, ALPHABETS, ~hexadecimal), _neighbours(c)), pick)
 
     return F.transform(characters, moved)
 
 
-def _alphabet(c: Column, alphabets: list[str]) -> Column:
-    return F.filter(F.array(*map(F.lit, alphabets)), lambda letters: F.contains(letters, c))[0]
+def _alphabet(c: Column, alphabets: list[str], use: Column) -> Column:
+    return F.when(use, F.get(F.filter(F.array(*map(F.lit, alphabets)), lambda letters: F.contains(letters, c)), F.lit(0)))
+
+
+def _neighbours(c: Column) -> Column:
+    """The alphabet of a letter or digit that ALPHABETS doesn't hold: those of its kind among
+    the 64 characters around it in Unicode."""
+    kind = F.when(c.rlike(r"\p{Lu}"), r"\p{Lu}").when(c.rlike(r"\p{Ll}"), r"\p{Ll}").when(c.rlike(r"\p{Nd}"), r"\p{Nd}").otherwise(r"[\p{Lo}\p{Lm}\p{Lt}]")
+    start = F.floor(F.ascii(c) / 64) * 64
+    around = F.transform(F.array(*map(F.lit, range(64))), lambda n: F.decode(F.unhex(F.lpad(F.hex(start + n), 8, "0")), "UTF-32"))
+    return F.array_join(F.filter(around, lambda x: F.regexp_like(x, kind) & ~F.contains(F.lit("".join(ALPHABETS)), x)), "")
 
 
 def _permuted(text: Column, key: str, hexadecimal: Column) -> Column:
@@ -94,10 +109,14 @@ def _permuted(text: Column, key: str, hexadecimal: Column) -> Column:
         half = F.floor((F.size(characters) + 1) / 2).cast("int")
         return F.struct(F.slice(characters, F.lit(1), half).alias("a"), F.slice(characters, half + 1, F.size(characters) - half).alias("b"))
 
+    # Two keyed steps forward, one that moves every character, and the two steps back: as
+    # the middle one leaves nothing in place, no text is its own surrogate.
+    steps = F.array(*[F.struct(F.lit(n).alias("n"), F.lit(step).alias("by")) for n, step in ((0, 1), (1, 1), (2, 0), (1, -1), (0, -1))])
+    secret = lambda n, other: F.sha2(F.concat_ws("\n", F.lit(key), n.cast("string"), F.array_join(other, "")).cast("binary"), 256)
     core = F.aggregate(
-        F.array(*map(F.lit, range(4))), _let(_letters(F.regexp_replace(text, keep, "")), halves),
-        lambda s, n: F.struct(s["b"].alias("a"), _shift(s["a"], F.concat_ws("", F.lit(key), n.cast("string"), s["b"]), hexadecimal).alias("b")),
-        lambda s: F.concat(s["a"], s["b"]))
+        steps, _let(_letters(F.regexp_replace(text, keep, "")), halves),
+        lambda s, x: F.struct(s["b"].alias("a"), _let(secret(x["n"], s["b"]), lambda by: _shift(s["a"], by, x["by"], hexadecimal)).alias("b")),
+        lambda s: F.concat(s["b"], s["a"]))
     return F.aggregate(
         _letters(text), F.struct(F.lit("").alias("out"), core.alias("rest")),
         lambda s, c: F.when(c.rlike(keep), F.struct(F.concat(s["out"], c).alias("out"), s["rest"].alias("rest")))
@@ -138,14 +157,14 @@ def _replaced(kind: Column, entity: Column, key: str) -> Column:
     pick = lambda table: reduce(lambda rest, item: F.when(kind == item[0], item[1]).otherwise(rest), table.items(), F.lit("^()"))
     kept = F.struct(*[F.call_function("regexp_extract", entity, pick(table), F.lit(1)).alias(name)
                       for name, table in (("front", _FRONT), ("back", _BACK))])
-    # the last letter of every name stays, which tells the gender in many languages
-    ends = F.when(kind == "name", 1).otherwise(0)
+    # the last letter of every capitalised name stays, which tells the gender in many languages
+    ends = lambda part: F.when((kind == "name") & part.rlike(r"^\p{Lu}"), 1).otherwise(0)
     between = F.when(kind == "name", " ").when(kind == "email", "@").otherwise("\n")
 
     def new_middle(middle: Column) -> Column:
-        hexadecimal = (kind == "secret") & middle.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$")
+        hexadecimal = (kind == "ipv6") | (kind == "secret") & middle.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$")
         return F.call_function("array_join", F.transform(F.split(middle, between), lambda part: F.concat(
-            _permuted(F.substring(part, F.lit(1), F.length(part) - ends), key, hexadecimal), F.right(part, ends))), between)
+            _permuted(F.substring(part, F.lit(1), F.length(part) - ends(part)), key, hexadecimal), F.right(part, ends(part)))), between)
 
     def joined(x: Column) -> Column:
         middle = F.substring(entity, F.length(x["front"]) + 1, F.length(entity) - F.length(x["front"]) - F.length(x["back"]))
@@ -177,19 +196,18 @@ def with_surrogates(docs: DataFrame, key: str, text: str = "text", entities: str
     give equal results; other columns stay, but one called ``entities`` is replaced.
     """
     configure(docs.sparkSession)
+    found, every, new = (f"_{name}{'_' * len(''.join(docs.columns))}" for name in ("found", "any", "new"))  # longer than any given name
     possible = reduce(lambda a, b: a | b, (F.contains(F.col(text), F.lit(x)) for x in _WORDS), F.col(text).rlike(_SIGNS))
-    found = docs.withColumn("_found", F.when(possible, F.regexp_extract_all(F.col(text), F.lit(_ANY), F.lit(0)))
-                            .otherwise(F.array().cast("array<string>")))
-    found = found.withColumn("_any", F.when(F.size("_found") > 0, _with_mentions(F.col("_found"))).otherwise(F.lit(_ANY)))
-    found = found.withColumn("_found", F.when(F.col("_any") != _ANY, F.regexp_extract_all(F.col(text), F.col("_any"), F.lit(0)))
-                             .otherwise(F.col("_found")))
-    new = F.transform("_found", lambda x: surrogate(x, key))
-    found = found.withColumn("_new", F.when(F.size("_found") > 0, new).otherwise(F.array().cast("array<string>")))
-    gaps = F.split(F.col(text), F.col("_any"), -1)
-    whole = F.array_join(F.flatten(F.zip_with(gaps, "_new", lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
-    pairs = F.zip_with("_found", "_new", lambda a, b: F.struct(F.sha2(F.regexp_replace(a, r"^[^\p{L}\p{N}]+", "").cast("binary"), 256).alias("entity"), b.alias("surrogate")))
-    return (found.withColumn(text, F.when(F.size("_new") > 0, whole).otherwise(F.col(text)))
-            .withColumn(entities, pairs).drop("_found", "_any", "_new"))
+    nothing = F.array().cast("array<string>")
+    rows = docs.withColumn(found, F.when(possible, F.regexp_extract_all(F.col(text), F.lit(_ANY), F.lit(0))).otherwise(nothing))
+    rows = rows.withColumn(every, F.when(F.size(found) > 0, _with_mentions(F.col(found))).otherwise(F.lit(_ANY)))
+    rows = rows.withColumn(found, F.when(F.col(every) != _ANY, F.regexp_extract_all(F.col(text), F.col(every), F.lit(0))).otherwise(F.col(found)))
+    rows = rows.withColumn(new, F.when(F.size(found) > 0, F.transform(found, lambda x: surrogate(x, key))).otherwise(nothing))
+    gaps = F.split(F.col(text), F.col(every), -1)
+    whole = F.array_join(F.flatten(F.zip_with(gaps, new, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
+    pairs = F.zip_with(found, new, lambda a, b: F.struct(F.sha2(F.regexp_replace(a, r"^[^\p{L}\p{N}]+", "").cast("binary"), 256).alias("entity"), b.alias("surrogate")))
+    return (rows.withColumn(text, F.when(F.size(new) > 0, whole).otherwise(F.col(text)))
+            .withColumn(entities, pairs).drop(found, every, new))
 
 
 def collisions(replaced: DataFrame, entities: str = "entities") -> DataFrame:
