@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.functions.csv import csv_line
-from tidewater.functions.json import extract, json_kind, top_level_fields, type_probe
+from tidewater.functions.json import extract
+from tidewater.operators import records
 from tidewater.operators.delivery import delivery_reconciliation
 from tidewater.session import configure
 from tidewater.streaming import landing, runner
@@ -25,10 +26,19 @@ def test_event_times_out_of_range_are_null(one, ts, year):
     assert (row["at"] and row["at"].year) == year
 
 
-def test_keys_that_look_like_numbers_keep_their_names(one):
-    text = '{"fw1.0": 1.0, "n": 2, "list": [3.0]}'
-    fields = one(text).select(F.explode(top_level_fields(type_probe("text")))).select("key", json_kind("value").alias("kind"))
-    assert {r["key"]: r["kind"] for r in fields.collect()} == {"fw1.0": "decimal", "n": "integer", "list": "array"}
+@pytest.mark.parametrize("text, types", [
+    ('{"fw1.0": 1.0, "n": 2, "list": [3.0]}', {"fw1.0": ("decimal", "double"), "n": ("integer", "bigint"), "list": ("array", "array<double>")}),
+    ('{"v:1.0,beta": 1, "o": {"a, b: c": 1, "d": 2.0 }}',
+     {"v:1.0,beta": ("integer", "bigint"), "o": ("object", "struct<`a, b: c`:bigint,d:double>")}),
+    ('{"big": %s, "huge": 1e999, "s": "1.0,"}' % ("7" * 45), {"big": ("integer", "bigint"), "huge": ("decimal", "double"), "s": ("string", "string")}),
+    ('{"k": 1.0, "k": "x", "k": 2}', {"k": ("integer", "string")}),
+])
+def test_kinds_and_types_of_odd_keys_and_numbers(spark, text, types):
+    message = spark.createDataFrame([("t", 0, 0, text)], "topic string, partition int, offset long, value string")
+    message = message.withColumn("value", F.encode("value", "UTF-8"))
+    configure(spark)
+    assert {r["field"]: r["kind"] for r in records.field_type_profile(message).collect()} == {k: kind for k, (kind, _) in types.items()}
+    assert {r["field"]: r["data_type"] for r in records.infer_table(message).collect()} == {k: ddl for k, (_, ddl) in types.items()}
 
 
 @pytest.mark.parametrize("number, cell", [("1.0", "1.0"), ("1", "1"), ("1e-20", "0.00000000000000000001"), ("-2.5e10", "-25000000000.0"),

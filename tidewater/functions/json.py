@@ -155,21 +155,13 @@ def json_kind(v) -> Column:
 ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
 
 
-def type_probe(text) -> Column:
-    """A VARIANT of a record text for type checks only.
-
-    Spark's variant parser stores ``1.0`` as the decimal ``1``, which would
-    make a number written with a fraction look like an integer.  In this copy
-    every number whose fraction is made only of zeros gets ``.5`` instead, so
-    numbers keep the kind they were written with.  Such a number follows a
-    colon, comma or bracket, which keeps keys like ``fw1.0`` as they are.
-    Values must not be read from it."""
-    marked = F.regexp_replace(_col(text), r"(?<=[:,\[]\s{0,9}-?[0-9]{1,40})\.0+(?=\s*(?:[,}\]]|$))", ".5")
-    return F.try_parse_json(marked)
+def kinds_in_doubt(text) -> Column:
+    """True when a record text may hold a number whose VARIANT hides how it is written:
+    one with a fraction of zeros (``1.0`` is stored as 1) or an integer of more than 38
+    digits (stored as a double)."""
+    return F.regexp_like(_col(text), F.lit(r"\.0++\s*+[,}\]]|[0-9]{39}"))
 
 
 def top_level_fields(v) -> Column:
     """Map of top-level key -> variant value of a record (last repeated key wins)."""
     return _col(v).try_cast("map<string,variant>")
-
-

@@ -7,16 +7,18 @@ and type inference all stay inside the JVM.
 
 from __future__ import annotations
 
+import json
+import re
+
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from tidewater.functions.json import (extract, json_kind, json_text_value, top_level_fields,
-                                      type_probe, with_record)
+from tidewater.functions.json import (extract, json_kind, json_text_value, kinds_in_doubt,
+                                      top_level_fields, with_record)
 from tidewater.functions.text import JSON_WS_CLASS, decode_utf8, is_strict_utf8
 from tidewater.operators.validate import with_validity
-from tidewater.session import checkpointed
 
 
 def records(messages: DataFrame) -> DataFrame:
@@ -107,68 +109,65 @@ def spark_type_ddl(variant_type: Column) -> Column:
     """Turn a variant schema (``OBJECT<k: BIGINT>``) into the Spark type that
     JSON inference gives (``struct<k:bigint>``): integers bigint, other or
     mixed numbers double, a mix of anything else string, only nulls string."""
-    out = variant_type
-    for pattern, replacement in _TYPE_REWRITES:
-        out = F.regexp_replace(out, pattern, replacement)
-    return out
+    def rewritten(part: Column) -> Column:
+        for pattern, replacement in _TYPE_REWRITES:
+            part = F.regexp_replace(part, pattern, replacement)
+        return part
+
+    # names with special characters stand between backticks and stay as they are
+    parts = F.regexp_extract_all(variant_type, F.lit("`(?:[^`]|``)*+`|[^`]++"), F.lit(0))
+    return F.array_join(F.transform(parts, lambda part: F.when(part.startswith("`"), part).otherwise(rewritten(part))), "")
+
+
+_STRING_OR_NUMBER = re.compile(r'"(?:[^"\\]++|\\.)*+"|-?[0-9][0-9.eE+-]*+')
+
 
+def _same_kind(token: re.Match) -> str:
+    text = token[0]
+    return text if text[0] == '"' else "0" if text.lstrip("-").isdigit() else "0.5"
 
-class _Pairs(list):
-    """Key/value pairs of one JSON object, in written order, repeats kept."""
 
+def typed_pairs(text: str, every: bool = True) -> list[tuple[str, str]]:
+    """Top-level (key, JSON text) pairs of an object text, with every number replaced by
+    0 or 0.5, whichever is of its kind.  Repeated keys all count, or only the last."""
+    objects = [[]]
 
-def _plain(value):
-    if isinstance(value, _Pairs):
-        return {k: _plain(v) for k, v in value}
-    if isinstance(value, list):
-        return [_plain(v) for v in value]
-    return value
+    def remember(pairs: list[tuple[str, object]]) -> dict:
+        objects[0] = pairs  # the outermost object ends last
+        return dict(pairs)
 
+    whole = json.loads(_STRING_OR_NUMBER.sub(_same_kind, text), object_pairs_hook=remember)
+    return [(key, json.dumps(value)) for key, value in (objects[0] if every else whole.items())]
 
-def _all_pairs(text: str):
-    import json
 
-    pairs = json.loads(text, object_pairs_hook=_Pairs)
-    return [(k, json.dumps(_plain(v), ensure_ascii=False)) for k, v in pairs]
+_PAIRS = ArrayType(StructType([StructField("field", StringType()), StructField("value", StringType())]))
 
 
-@F.pandas_udf(ArrayType(StructType([StructField("field", StringType()),
-                                    StructField("value", StringType())])))
-def every_pair(texts: pd.Series) -> pd.Series:
-    """All top-level (key, JSON text) pairs of object texts, repeats included."""
-    return texts.map(lambda t: None if t is None else [{"field": k, "value": v} for k, v in _all_pairs(t)])
+def _pairs_udf(every: bool):
+    @F.pandas_udf(_PAIRS)
+    def pairs(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: None if t is None else [{"field": k, "value": v} for k, v in typed_pairs(t, every)])
 
+    return pairs
 
-REPEATS_PER_TASK = 100_000
 
+def field_values(recs: DataFrame, *keep: str, every: bool = True, mark: bool = False) -> DataFrame:
+    """One row per top-level (field, v) of each record, for its kind and type only.  With
+    ``mark`` each record has one more row, without a field, to count records by.
 
-def with_repeat_flag(recs: DataFrame) -> DataFrame:
-    """Add ``_repeats``: the record writes some top-level key more than once."""
+    ``v`` is the value's VARIANT.  Where that may hide how a number is written, or where a
+    record repeats a key and ``every`` value counts, a small Python helper lists the values
+    instead.  All other records hand it a null, so they cost it next to nothing and the
+    records are read once."""
     keys = F.json_object_keys("_text")
-    return recs.withColumn("_repeats", F.size(keys) > F.size(F.array_distinct(keys)))
-
-
-def field_values(recs: DataFrame, *keep: str) -> DataFrame:
-    """One row per top-level (key, value) of each record, typed for inference.
-
-    A record without repeated keys is exploded from its VARIANT.  A record
-    that repeats a key (rare; flagged in the JVM) is exploded from a small
-    Python helper that lists every occurrence, so each repeated value counts.
-    Only flagged records reach Python, spread over as many tasks as their
-    count needs (none at all when there are none)."""
-    if "_repeats" not in recs.columns:
-        recs = with_repeat_flag(recs)
-    plain = (recs.where(~F.col("_repeats"))
-             .select(*keep, F.explode(top_level_fields(type_probe(F.col("_text")))).alias("field", "v")))
-    flagged = recs.where(F.col("_repeats"))
-    count = flagged.count()
-    if count == 0:
-        return plain
-    tasks = -(-count // REPEATS_PER_TASK)
-    repeated = (flagged.repartition(tasks)
-                .select(*keep, F.explode(every_pair("_text")).alias("_p"))
-                .select(*keep, F.col("_p.field").alias("field"), type_probe(F.col("_p.value")).alias("v")))
-    return plain.unionByName(repeated)
+    repeats = F.size(keys) > F.size(F.array_distinct(keys))
+    odd = kinds_in_doubt("_text") | repeats if every else kinds_in_doubt("_text")
+    listed = recs.select(*keep, "_rec", _pairs_udf(every)(F.when(odd, F.col("_text"))).alias("_pairs"))
+    typed = F.transform("_pairs", lambda p: F.struct(p["field"].alias("key"), F.parse_json(p["value"]).alias("value")))
+    pairs = F.when(F.col("_pairs").isNotNull(), typed).otherwise(F.map_entries(top_level_fields("_rec")))
+    if mark:
+        pairs = F.concat(pairs, F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("variant").alias("value"))))
+    return listed.select(*keep, F.explode(pairs).alias("_p")).select(*keep, F.col("_p.key").alias("field"), F.col("_p.value").alias("v"))
 
 
 def infer_table(messages: DataFrame) -> DataFrame:
@@ -176,9 +175,7 @@ def infer_table(messages: DataFrame) -> DataFrame:
 
     Types merge as an aggregate with partial aggregation, so a hot key costs
     no more than any other and nothing is collected in one place."""
-    recs = checkpointed(with_repeat_flag(records(messages).select("_text")))
-    fields = field_values(recs)
-    merged = fields.groupBy("field").agg(F.expr("schema_of_variant_agg(v)").alias("_vt"))
+    merged = field_values(records(messages)).groupBy("field").agg(F.expr("schema_of_variant_agg(v)").alias("_vt"))
     return merged.select("field", spark_type_ddl(F.col("_vt")).alias("data_type"))
 
 
@@ -187,19 +184,17 @@ def field_type_profile(messages: DataFrame) -> DataFrame:
 
     Present kinds are counted from the exploded fields; ``missing`` is the
     topic's record count minus the field's present count, so no record is
-    ever paired with a field it lacks."""
-    recs = records(messages).select("topic", "_text")
-    per_topic = recs.groupBy("topic").agg(F.count(F.lit(1)).alias("_records"))
-    present = (recs.select("topic", F.explode(top_level_fields(type_probe(F.col("_text"))))
-                           .alias("field", "v"))
+    ever paired with a field it lacks, and the topic is read once."""
+    counted = (field_values(records(messages), "topic", every=False, mark=True)
                .groupBy("topic", "field", json_kind(F.col("v")).alias("kind"))
                .agg(F.count(F.lit(1)).alias("records")))
-    missing = (present.groupBy("topic", "field").agg(F.sum("records").alias("_present"))
-               .join(per_topic, "topic")
-               .where(F.col("_records") > F.col("_present"))
-               .select("topic", "field", F.lit("missing").alias("kind"),
-                       (F.col("_records") - F.col("_present")).alias("records")))
-    return present.unionByName(missing)
+    # a field has a handful of kinds, so from here on there is a row per field
+    fields = (counted.groupBy("topic", "field")
+              .agg(F.collect_list(F.struct("kind", "records")).alias("kinds"), F.sum("records").alias("present"))
+              .withColumn("all", F.max(F.when(F.col("field").isNull(), F.col("present"))).over(Window.partitionBy("topic"))))
+    missing = F.array(F.struct(F.lit("missing").alias("kind"), (F.col("all") - F.col("present")).alias("records")))
+    return (fields.where("field is not null").select("topic", "field", F.inline(F.concat("kinds", missing)))
+            .where("records > 0"))
 
 
 def key_set_drift(messages: DataFrame) -> DataFrame:

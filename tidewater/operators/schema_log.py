@@ -16,16 +16,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.batching import with_batches
-from tidewater.operators.records import field_values, records, spark_type_ddl, with_repeat_flag
-from tidewater.session import checkpointed
+from tidewater.operators.records import field_values, records, spark_type_ddl
 
 GROUP = ["topic", "partition"]
 
 
 def schema_evolution_log(messages: DataFrame, batch_size: int = 5000) -> DataFrame:
     batched = with_batches(messages.select("topic", "partition", "offset", "value"), batch_size)
-    recs = with_repeat_flag(records(batched).select(*GROUP, "batch_no", "_text"))
-    recs = checkpointed(recs)
+    recs = records(batched)
     per_batch = recs.groupBy(*GROUP, "batch_no").agg(F.count(F.lit(1)).alias("_recs"))
     so_far = Window.partitionBy(*GROUP).orderBy("batch_no").rowsBetween(Window.unboundedPreceding, 0)
     per_batch = per_batch.select(*GROUP, "batch_no",
