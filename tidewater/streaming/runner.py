@@ -121,11 +121,13 @@ def record_progress(query, progress_log: str | None, progress: ProgressRows) ->
 
 
 def run_to_completion(start: Callable[[], object], restarts: int = 3,
-                      delay_ms: int = 1000, progress_log: str | None = None) -> int:
-    """Start a query that processes what is available and stops, restarting it
-    from its checkpoint up to ``restarts`` times, ``delay_ms`` apart.  Each
-    start's micro-batches are appended to ``progress_log`` when given, a
-    restart showing up as a new run id.  Returns the number of restarts used."""
+                      delay_ms: int = 1000, progress_log: str | None = None,
+                      stop: Callable[[object], bool] | None = None, poll_s: float = 0.5) -> int:
+    """Run a query until it ends by itself or ``stop(query)``, asked every ``poll_s``
+    seconds, says so.  A failed query is restarted from its checkpoint up to
+    ``restarts`` times, ``delay_ms`` apart.  Each start's micro-batches are
+    appended to ``progress_log`` when given, a restart showing up as a new run
+    id.  Returns the number of restarts used."""
     used, progress = 0, ProgressRows()
     streams = (SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()).streams
     if progress_log:
@@ -134,7 +136,12 @@ def run_to_completion(start: Callable[[], object], restarts: int = 3,
         while True:
             query = start()
             try:
-                query.awaitTermination()
+                if stop is None:
+                    query.awaitTermination()
+                else:
+                    while not query.awaitTermination(poll_s):
+                        if stop(query):
+                            query.stop()
                 record_progress(query, progress_log, progress)
                 return used
             except StreamingQueryException:
@@ -150,17 +157,23 @@ def run_to_completion(start: Callable[[], object], restarts: int = 3,
 
 def land(stream: DataFrame, fn: BatchFn, checkpoint: str, name: str,
          drill: FailOnce | None = None, restarts: int = 3, delay_ms: int = 1000,
-         log: list | None = None, progress_log: str | None = None) -> int:
-    """Run ``fn`` on every micro-batch of ``stream`` until it has caught up."""
+         log: list | None = None, progress_log: str | None = None,
+         trigger: dict | None = None, stop: Callable[[object], bool] | None = None) -> int:
+    """Run ``fn`` on every micro-batch of ``stream``.
+
+    Without a ``trigger`` the query ends once it has caught up.  With one, such as
+    ``{"processingTime": "10 seconds"}``, it runs on and takes up new messages as
+    they arrive, until ``stop(query)`` is true.  A micro-batch that the stop cuts
+    off runs again at the next start, so a stop loses and repeats nothing."""
     writer_fn = for_each_batch(fn, drill, log)
 
     def start():
         return (stream.writeStream.queryName(name)
                 .option("checkpointLocation", checkpoint)
-                .trigger(availableNow=True)
+                .trigger(**(trigger or {"availableNow": True}))
                 .foreachBatch(writer_fn).start())
 
-    return run_to_completion(start, restarts, delay_ms, progress_log)
+    return run_to_completion(start, restarts, delay_ms, progress_log, stop)
 
 
 def latest_version(df: DataFrame, key: list[str], version: str = "batch_id") -> DataFrame:
