@@ -1,7 +1,7 @@
 """Landing jobs: topics streamed into files and tables, and sinks that round-trip.
 
 Most streaming jobs read the archived topics as a stream where they are stored,
-a few files per micro-batch.  Jobs whose point is behaviour across micro-batches
+up to a number of bytes per micro-batch.  Jobs whose point is behaviour across micro-batches
 (recovery drills, counters and state carried between micro-batches, a watermark)
 take any stream of topic rows instead, as a broker delivers them.  Every micro-batch is written into its own folder, so a replay
 replaces rather than duplicates it.  Each job works in a fresh folder under
@@ -30,16 +30,18 @@ from tidewater.sources.tables import load
 from tidewater.streaming import landing as stream_landing
 from tidewater.streaming import runner
 
-FILES_PER_TRIGGER = 4
+#: What a micro-batch of an archived topic takes up, in as many files as that is.
+BYTES_PER_TRIGGER = 64 << 30
 
 
-def in_place(spark: SparkSession, base: str, only_topics=None) -> DataFrame:
+def in_place(spark: SparkSession, base: str, only_topics=None, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
     """The archived topics streamed where they are stored, from the earliest
-    offset: every file is read once, a few files per micro-batch."""
+    offset: every file is read once."""
     configure(spark)
     # a pattern that only the table itself matches, be it a file or a folder
     path = table_path(base, MESSAGES)
-    return topics.stream_archive(spark, f"{path[:-1]}[{path[-1]}]", only_topics, FILES_PER_TRIGGER)
+    return topics.stream_archive(spark, f"{path[:-1]}[{path[-1]}]", only_topics,
+                                 bytes_per_trigger=bytes_per_trigger)
 
 
 def _fresh(spark: SparkSession, job: str) -> str:

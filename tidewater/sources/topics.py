@@ -57,12 +57,15 @@ def read_archive(spark: SparkSession, path: str, topics: Iterable[str] | None =
 
 
 def stream_archive(spark: SparkSession, path: str, topics: Iterable[str] | None = None,
-                   files_per_trigger: int | None = None) -> DataFrame:
+                   files_per_trigger: int | None = None, bytes_per_trigger: int | None = None) -> DataFrame:
     """Archived topic rows as a stream: each new file in ``path`` is read once,
-    oldest first, at most ``files_per_trigger`` files per micro-batch."""
+    oldest first, at most ``files_per_trigger`` files or about ``bytes_per_trigger``
+    per micro-batch, or all there are."""
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
     df = reader.parquet(path)
     if topics is not None:
         df = df.where(F.col("topic").isin(list(topics)))

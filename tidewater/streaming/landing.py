@@ -3,7 +3,9 @@
 Every function takes a streaming DataFrame in the topic layout (from a live
 broker or an archive), target folders and a checkpoint folder, runs until
 the available input is landed, restarting from the checkpoint after a
-failure, and leaves each message exactly once in every output.
+failure, and leaves each message exactly once in every output.  With a
+``trigger`` and ``stop`` (see :func:`tidewater.streaming.runner.land`) it runs
+on instead and takes up new messages until it is asked to stop.
 """
 
 from __future__ import annotations
@@ -50,14 +52,14 @@ def parsed_fields(df: DataFrame) -> DataFrame:
 
 def land_exactly_once(stream: DataFrame, out: str, checkpoint: str, name: str | None = None,
                       drill: runner.FailOnce | None = None, log: list | None = None,
-                      progress_log: str | None = None) -> int:
+                      progress_log: str | None = None, **how) -> int:
     """Land rows as they are, each micro-batch replacing its own folder."""
     return runner.land(stream, lambda df, b: runner.write_batch(df, out, b), checkpoint,
-                       name or _name("land"), drill=drill, log=log, progress_log=progress_log)
+                       name or _name("land"), drill=drill, log=log, progress_log=progress_log, **how)
 
 
 def fan_out_to(stream: DataFrame, sinks: dict[str, str], checkpoint: str, name: str | None = None,
-               drill: runner.FailOnce | None = None) -> int:
+               drill: runner.FailOnce | None = None, **how) -> int:
     """One read of the stream per micro-batch, written to every sink folder."""
 
     def each(df, batch_id):
@@ -68,7 +70,7 @@ def fan_out_to(stream: DataFrame, sinks: dict[str, str], checkpoint: str, name:
         finally:
             df.unpersist()
 
-    return runner.land(stream, each, checkpoint, name or _name("fan_out"), drill=drill)
+    return runner.land(stream, each, checkpoint, name or _name("fan_out"), drill=drill, **how)
 
 
 def fail_on_rejects(parsed: DataFrame) -> DataFrame:
@@ -83,7 +85,7 @@ def fail_on_rejects(parsed: DataFrame) -> DataFrame:
 
 def land_parsed(stream: DataFrame, out: str, rejects: str, checkpoint: str,
                 name: str | None = None, drill: runner.FailOnce | None = None,
-                progress_log: str | None = None, on_error: str = "reject") -> int:
+                progress_log: str | None = None, on_error: str = "reject", **how) -> int:
     """Valid object messages landed as Snappy Parquet (at most 100,000 rows
     per file) with the beacon columns.  With ``on_error="reject"`` other
     messages go to ``rejects``; with ``"fail"`` the first one stops the query
@@ -105,7 +107,7 @@ def land_parsed(stream: DataFrame, out: str, rejects: str, checkpoint: str,
             parsed.unpersist()
 
     return runner.land(stream, write, checkpoint, name or _name("land_parsed"), drill=drill,
-                       progress_log=progress_log)
+                       progress_log=progress_log, **how)
 
 
 def land_into_table(spark: SparkSession, stream: DataFrame, table: str, location: str,
@@ -127,7 +129,7 @@ def land_into_table(spark: SparkSession, stream: DataFrame, table: str, location
 
 
 def land_objects(stream: DataFrame, objects: str, log: str, rejects: str, checkpoint: str,
-                 name: str | None = None) -> int:
+                 name: str | None = None, **how) -> int:
     """Each valid message re-serialised compactly and stored as one object in
     a folder named ``beacon_<epoch seconds>.txt``; a log row per object."""
     from tidewater.operators.validate import with_validity
@@ -152,7 +154,7 @@ def land_objects(stream: DataFrame, objects: str, log: str, rejects: str, checkp
         finally:
             checked.unpersist()
 
-    return runner.land(stream, write, checkpoint, name or _name("objects"))
+    return runner.land(stream, write, checkpoint, name or _name("objects"), **how)
 
 
 def _printer(rows):
@@ -166,7 +168,7 @@ def print_batch(df: DataFrame) -> None:
 
 
 def land_text(stream: DataFrame, text: str, log: str, checkpoint: str, name: str | None = None,
-              echo: bool = True) -> dict:
+              echo: bool = True, **how) -> dict:
     """One read feeding the console and a text file: each non-null message is
     printed and appended as a line.  Returns run metrics: records, seconds,
     records per second and seconds per record (None when a divisor is 0)."""
@@ -184,7 +186,7 @@ def land_text(stream: DataFrame, text: str, log: str, checkpoint: str, name: str
             df.unpersist()
 
     started = time.time()
-    runner.land(decoded, write, checkpoint, name or _name("text"), log=counted)
+    runner.land(decoded, write, checkpoint, name or _name("text"), log=counted, **how)
     seconds = time.time() - started
     records = df_count(stream.sparkSession, log)
     return {"records": records, "seconds": seconds,
@@ -241,7 +243,7 @@ def write_csv_parts(lines: DataFrame, out: str, header: list[str], batch_id: int
 
 
 def land_csv(stream: DataFrame, header: list[str], out: str, log: str, rejects: str,
-             checkpoint: str, name: str | None = None) -> int:
+             checkpoint: str, name: str | None = None, **how) -> int:
     """Records landed as CSV part files that each start with ``header``, values
     aligned by key name; non-records and records with other keys rejected."""
 
@@ -258,7 +260,7 @@ def land_csv(stream: DataFrame, header: list[str], out: str, log: str, rejects:
         finally:
             lines.unpersist()
 
-    return runner.land(stream, write, checkpoint, name or _name("csv"))
+    return runner.land(stream, write, checkpoint, name or _name("csv"), **how)
 
 
 RING_SIZE, RING_SLOTS = 5000, 100
