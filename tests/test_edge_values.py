@@ -6,7 +6,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.functions.csv import csv_line
+from tidewater.functions.csv import with_csv_line
 from tidewater.functions.json import extract
 from tidewater.operators import records
 from tidewater.operators.delivery import delivery_reconciliation
@@ -44,12 +44,19 @@ def test_kinds_and_types_of_odd_keys_and_numbers(spark, text, types):
 @pytest.mark.parametrize("number, cell", [("1.0", "1.0"), ("1", "1"), ("1e-20", "0.00000000000000000001"), ("-2.5e10", "-25000000000.0"),
                                           ("1.2345678901234567e-5", "0.000012345678901234567"), ("0.25", "0.25")])
 def test_csv_numbers_read_back_as_the_same_double(one, number, cell):
-    line = one('{"a": %s, "b": "x"}' % number).select(csv_line(F.col("rec"), F.col("text"), ["a", "b"])).first()[0]
+    line = with_csv_line(one('{"a": %s, "b": "x"}' % number), "rec", "text", ["a", "b"]).first()["csv_line"]
     found = line.removesuffix(",x")
     assert found == cell or len(cell) > 20 and len(found) == len(cell)
     assert float(found) == float(number)
 
 
+@pytest.mark.parametrize("text, line", [
+    ('{"a": {"k": 1}, "b": 1, "a": {"k": 2.0}}', '"{""k"":2.0}",1'), ('{"a": 1.0, "a": 3, "b": %s}' % ("7" * 45), "3," + "7" * 45),
+    ('{"b": [1e999, "x"], "a": null, "c": 0}', ',"[1e999,""x""]"'), ('{"a": true, "b": "1e999"}', "true,1e999")])
+def test_csv_lines_take_the_last_key_as_it_is_written(one, text, line):
+    assert with_csv_line(one(text), "rec", "text", ["a", "b"]).first()["csv_line"] == line
+
+
 def test_topics_seen_only_in_receipts_are_reported(spark):
     receipts = spark.createDataFrame([("only-here", 0, None, None)], "topic string, partition int, offset long, error string")
     messages = spark.createDataFrame([("other", 0, 1)], "topic string, partition int, offset long")

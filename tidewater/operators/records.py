@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from tidewater.functions.exact_json import compact
 from tidewater.functions.json import (extract, json_kind, json_text_value, kinds_in_doubt,
                                       top_level_fields, with_record)
 from tidewater.functions.text import JSON_WS_CLASS, decode_utf8, is_strict_utf8
@@ -47,20 +48,20 @@ def parse(messages: DataFrame) -> DataFrame:
         props.alias("props")).alias("record"))
 
 
-def normalize(messages: DataFrame) -> DataFrame:
-    """Each valid message written compactly with the same meaning.
+def normalize(messages: DataFrame, *keep: str) -> DataFrame:
+    """Each valid message written compactly with the same meaning, beside its position or
+    the columns to ``keep``.
 
     Objects and arrays are re-serialised token by token, which keeps key
     order and repeated keys and writes non-ASCII text as UTF-8.  A top-level
     scalar keeps its own JSON text with outer white space removed.
     """
+    keep = keep or ("topic", "partition", "offset")
     valid = with_validity(messages).where("_valid")
     text = F.col("_text")
     trimmed = F.regexp_replace(text, f"^{JSON_WS_CLASS}+|{JSON_WS_CLASS}+\\z", "")
     container = F.regexp_like(text, F.lit(f"^{JSON_WS_CLASS}*[\\[{{]"))
-    return valid.select("topic", "partition", "offset",
-                        F.when(container, F.get_json_object(text, "$")).otherwise(trimmed)
-                        .alias("normalized"))
+    return valid.select(*keep, F.when(container, compact(text)).otherwise(trimmed).alias("normalized"))
 
 
 def header(messages: DataFrame) -> DataFrame:

@@ -137,10 +137,7 @@ def land_objects(stream: DataFrame, objects: str, log: str, rejects: str, checkp
     def write(df, batch_id):
         checked = with_validity(df).persist()
         try:
-            valid = checked.where("_valid")
-            labelled = rec_ops.normalize(valid.drop("_text", "_valid")).join(
-                valid.select("topic", "partition", "offset", "timestamp"),
-                ["topic", "partition", "offset"])
+            labelled = rec_ops.normalize(checked.where("_valid").drop("_text", "_valid"), "topic", "partition", "offset", "timestamp")
             seconds = F.unix_seconds("timestamp")
             labelled = labelled.select(
                 "topic", "partition", "offset", seconds.alias("label"),
