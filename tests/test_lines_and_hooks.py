@@ -5,6 +5,7 @@ from collections import Counter
 from tests.brute import pairs, rows, strict_json
 from tidewater.plans import audit, landing, streams
 from tidewater.session import table_path
+from tidewater.sources.tables import load
 
 
 def _lines(sf):
@@ -16,7 +17,7 @@ def _drop_cr(text):
 
 
 def test_publish_json_lines(spark, sf):
-    got = {(r.file_name, r.line_no): r.message for r in landing.publish_json_lines(spark, sf).collect()}
+    got = {(r.file_name, r.line_no): r.message for r in landing.publish_json_lines(spark, load(spark, sf, "beacon_lines")).collect()}
     expected = {}
     for r in _lines(sf):
         text = _drop_cr(r["value"])

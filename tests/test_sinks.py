@@ -9,7 +9,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tests.brute import pairs, record, rows, strict_text
-from tidewater.functions.csv import csv_line
+from tidewater.functions.csv import with_csv_line
 from tidewater.functions.json import with_record
 from tidewater.plans import audit, landing
 from tidewater.session import configure, table_path, work_dir
@@ -114,8 +114,7 @@ def test_csv_lines_match_python(spark, sf):
     msgs = audit.messages(spark, sf, ["beacon-raw"])
     recs = with_record(msgs).where(F.col("_rec").isNotNull())
     got = {(r.partition, r.offset): r.line for r in
-           recs.select("partition", "offset", csv_line(F.col("_rec"), F.col("_text"), header).alias("line"))
-           .collect()}
+           with_csv_line(recs, "_rec", "_text", header, "line").collect()}
     for r in rows(table_path(sf, "beacon_messages")):
         rec = record(r["value"]) if r["topic"] == "beacon-raw" else None
         if rec is None:

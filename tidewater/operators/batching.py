@@ -56,9 +56,9 @@ def with_batches(messages: DataFrame, size: int) -> DataFrame:
             .drop("n"))
 
 
-def summarize_batches(batched: DataFrame) -> DataFrame:
+def summarize_batches(batched: DataFrame, *keep: str) -> DataFrame:
     """One row per (topic, partition, batch_no): rows, first and last offset."""
-    return (batched.groupBy("topic", "partition", "batch_no")
+    return (batched.groupBy("topic", "partition", "batch_no", *keep)
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset")))
 
@@ -94,6 +94,18 @@ def ring_retention(messages: DataFrame, size: int, slots: int) -> DataFrame:
                                             "first_offset", "last_offset")
 
 
+def ring_rows(messages: DataFrame, size: int, slots: int) -> DataFrame:
+    """The messages of the surviving batches with their ``batch_no`` and ``slot``.
+
+    Only positions are numbered; a message finds its batch among the first offsets of its
+    partition's batches, of which there are ``slots`` at most."""
+    kept = ring_retention(messages, size, slots)
+    starts = kept.groupBy(*GROUP).agg(F.array_sort(F.collect_list(F.struct("first_offset", "batch_no", "slot"))).alias("_starts"))
+    own = F.try_element_at(F.filter("_starts", lambda s: s["first_offset"] <= F.col("offset")), F.lit(-1))
+    return (messages.join(starts, GROUP).withColumn("_own", own).where("_own is not null")
+            .select(*messages.columns, "_own.batch_no", "_own.slot"))
+
+
 def previous_row(df: DataFrame, order: str | list[str], carry: list[str],
                  group: list[str] | None = None) -> DataFrame:
     """Add ``prev_<c>`` for each ``carry`` column: its value on the row just

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import (batching, delivery, offsets, profiles, progress, records,
                                  schema_log, sessions, validate)
-from tidewater.session import configure, table_path
+from tidewater.session import configure, table_path, work_dir
+from tidewater.sinks.keyed_tables import KeyedTable
 from tidewater.sources import topics
 from tidewater.sources.tables import load
 
@@ -44,8 +45,10 @@ def json_valid_filter(spark, base):
 
 
 def json_rejects(spark, base):
-    """Messages that are not exactly one valid JSON value."""
-    return validate.rejected_messages(messages(spark, base))
+    """Messages that are not exactly one valid JSON value, written to a rejects table."""
+    path = work_dir(configure(spark), "json_rejects")
+    validate.rejected_messages(messages(spark, base)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def reject_reasons(spark, base):
@@ -195,8 +198,14 @@ def count_batches_no_tail(spark, base):
 
 
 def ring_retention(spark, base):
-    """The newest 100 count batches of 5,000 per partition, with their slots."""
-    return batching.ring_retention(messages(spark, base), 5000, 100)
+    """The newest 100 count batches of 5,000 per partition, stored in a ring of slots for
+    each partition; the slots read back."""
+    msgs = messages(spark, base)
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in msgs.schema if f.name not in ("topic", "partition"))
+    ring = KeyedTable(work_dir(configure(spark), "ring_retention"), f"{columns}, batch_no long", "topic string, partition int, slot int")
+    ring.create(spark).apply(batching.ring_rows(msgs, 5000, 100), 0, lambda stored, new: new)
+    return batching.summarize_batches(ring.read(spark), "slot").select(
+        "topic", "partition", "batch_no", "slot", "rows", "first_offset", "last_offset")
 
 
 def offset_gaps(spark, base):

@@ -17,16 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType)
 
+from tidewater.functions.exact_json import compact
 from tidewater.functions.json import json_text_value
 from tidewater.functions.text import decode_utf8, drop_one_cr
 from tidewater.operators import records as rec_ops
 from tidewater.operators.batching import number_in_partition
 from tidewater.plans.audit import MESSAGES, RAW, V2, messages
 from tidewater.session import checkpointed, configure, table_path, work_dir
-from tidewater.sinks import arrow, files
+from tidewater.sinks import arrow, csv_datasets, files
 from tidewater.sinks import topics as topic_sink
 from tidewater.sources import topics
-from tidewater.sources.tables import load
 from tidewater.streaming import landing as stream_landing
 from tidewater.streaming import runner
 
@@ -199,6 +199,14 @@ def land_topic_csv(spark, base):
     return runner.read_batches(spark, log)
 
 
+def stream_csv_append(spark, stream, dataset):
+    """A topic's records appended to the CSV dataset at ``dataset`` from a stream;
+    the whole dataset read back by its header."""
+    work = _fresh(spark, "stream_csv_append")
+    stream_landing.append_csv(stream, dataset, f"{work}/log", f"{work}/rejects", f"{work}/checkpoint")
+    return csv_datasets.read_dataset(spark, dataset)
+
+
 RING_SIZE, RING_SLOTS = stream_landing.RING_SIZE, stream_landing.RING_SLOTS
 run_ring = stream_landing.run_ring
 
@@ -298,23 +306,22 @@ def topic_publish(spark, base):
     return published.select("key", "value")
 
 
-def publish_json_lines(spark, base):
-    """Export lines checked strictly; valid lines published compactly to
-    beacon-raw with a null key, invalid lines quarantined, and a per-partition
-    report of what was published."""
+def publish_json_lines(spark, lines):
+    """Export lines (file_name, line_no, value) checked strictly; valid lines
+    published compactly to beacon-raw with a null key, invalid lines quarantined
+    as they are, and a per-partition report of what was published."""
     work = _fresh(spark, "publish_json_lines")
-    lines = load(spark, base, "beacon_lines").select(
-        "file_name", "line_no", drop_one_cr("value").alias("_line"))
+    lines = lines.select("file_name", "line_no", "value", drop_one_cr("value").alias("_line"))
     parsed = lines.withColumn("_valid", json_text_value(F.col("_line")).isNotNull())
     parsed = checkpointed(parsed)
     valid = parsed.where("_valid")
     container = F.regexp_like(F.col("_line"), F.lit("^[ \\t\\n\\r]*[\\[{]"))
     trimmed = F.regexp_replace(F.col("_line"), "^[ \\t\\n\\r]+|[ \\t\\n\\r]+\\z", "")
     published = valid.select("file_name", "line_no",
-                             F.when(container, F.get_json_object("_line", "$")).otherwise(trimmed)
+                             F.when(container, compact("_line")).otherwise(trimmed)
                              .alias("message"))
     rejects = parsed.where(~F.col("_valid")).select(
-        "file_name", "line_no", F.col("_line").alias("value"))
+        "file_name", "line_no", "value")
     rejects.write.mode("errorifexists").parquet(f"{work}/rejects")
     target = f"{work}/topics"
     as_messages = published.select(F.lit(None).cast("binary").alias("key"),

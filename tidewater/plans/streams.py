@@ -14,7 +14,7 @@ from tidewater.functions.json import extract, with_record
 from tidewater.functions.text import decode_utf8
 from tidewater.plans.audit import RAW, V2, messages
 from tidewater.plans.landing import _fresh, in_place
-from tidewater.streaming import aggregates, runner, udfs
+from tidewater.streaming import aggregates, live, runner, udfs
 
 
 def _records_with_time(stream):
@@ -78,10 +78,17 @@ def stream_dedupe_event_ids(spark, stream):
 
 def stream_count_batches_with_gaps(spark, stream):
     """Exact count batches of 5,000 per partition on a stream whose offsets have
-    gaps; one counter per partition is the checkpointed state."""
+    gaps; one stored counter per partition carries on between micro-batches."""
     work = _fresh(spark, "stream_count_batches")
-    numbered = aggregates.count_positions(stream, 5000)
-    return _land_updates(spark, numbered, work, "count_positions", mode="append").drop("batch_id")
+    counters = live.counter_table(work).create(spark)
+
+    def write(batch, batch_id):
+        numbered = live.number_on(batch.select("topic", "partition", "offset"), batch_id, counters)
+        runner.write_batch(numbered.select("topic", "partition", "offset", F.floor(F.col("n") / 5000).alias("batch_no"),
+                                           F.pmod("n", F.lit(5000)).cast("int").alias("position")), f"{work}/out", batch_id)
+
+    runner.land(stream, write, f"{work}/checkpoint", f"count_batches_{uuid.uuid4().hex[:8]}")
+    return runner.read_batches(spark, f"{work}/out", schema="topic string, partition int, offset long, batch_no long, position int, batch_id long")
 
 
 def message_length(text: str) -> int:

@@ -24,7 +24,7 @@ CSV_WRITE = {
 # The writer puts nothing for a null and "" for an empty string.  The reader
 # maps an unquoted empty field to its null marker and a quoted one to the empty
 # string; a marker that never occurs in data keeps the two apart.
-CSV_READ = {**CSV_WRITE, "multiLine": "true", "mode": "FAILFAST", "nullValue": "\u0000",
+CSV_READ = {**CSV_WRITE, "multiLine": "true", "mode": "FAILFAST", "nullValue": "\u0000null\u0000",
             "emptyValue": ""}
 
 PARQUET_ROWS_PER_FILE = 100_000
@@ -69,7 +69,8 @@ def write_objects(df: DataFrame, path: str, folder: str, body: str = "body",
 def read_objects(spark: SparkSession, path: str, folder: str) -> DataFrame:
     """Objects written by :func:`write_objects`: folder and body, one row per object."""
     df = spark.read.text(path, wholetext=True)
-    return df.select(F.col(folder).cast("string").alias("folder"),
+    name = F.col(folder) if folder in df.columns else F.lit(None)  # without objects there are no folders
+    return df.select(name.cast("string").alias("folder"),
                      F.regexp_replace("value", "\n\\z", "").alias("body"))
 
 

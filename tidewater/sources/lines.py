@@ -33,10 +33,11 @@ def _file_heads(paths):
         yield pd.DataFrame({"_path": pdf["_path"], "_bom": starts})
 
 
-def scan_lines(spark: SparkSession, root: str) -> DataFrame:
+def scan_lines(spark: SparkSession, root: str, keep_cr: bool = False) -> DataFrame:
     """Every line of every file under ``root``: file_name (path relative to
     ``root``), line_no (1-based) and value.  Empty, blank, invalid and very
-    long lines are all kept; a byte-order mark stays in the first line."""
+    long lines are all kept; a byte-order mark stays in the first line, and with
+    ``keep_cr`` the carriage return of a CRLF line ending does too."""
     base = root.rstrip("/") + "/"
     raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
            .text(root)
@@ -52,7 +53,8 @@ def scan_lines(spark: SparkSession, root: str) -> DataFrame:
     # The line reader drops a byte-order mark at the start of a file; one
     # small job over the file list reads each file's first bytes to put it back.
     heads = raw.select("_path").distinct().mapInPandas(_file_heads, "_path string, _bom boolean")
-    path = F.regexp_replace(F.col("_path"), "^file:(//)?", "")
+    # the metadata's path is encoded like a URL, but for its plus signs
+    path = F.url_decode(F.replace(F.regexp_replace(F.col("_path"), "^file:(//)?", ""), F.lit("+"), F.lit("%2B")))
     prefix = F.regexp_replace(F.lit(base), "^file:(//)?", "")
     line_no = F.col("_base") + F.col("_row") - F.col("_first_row") + 1
     value = F.when((line_no == 1) & F.col("_bom"), F.concat(F.lit("\ufeff"), F.col("value"))) \
@@ -61,4 +63,4 @@ def scan_lines(spark: SparkSession, root: str) -> DataFrame:
             .select(F.when(path.startswith(prefix), F.substring(path, F.length(prefix) + 1, 1 << 30))
                     .otherwise(path).alias("file_name"),
                     line_no.alias("line_no"),
-                    drop_one_cr(value).alias("value")))
+                    (value if keep_cr else drop_one_cr(value)).alias("value")))

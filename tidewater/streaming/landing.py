@@ -208,13 +208,13 @@ def first_record_keys(records_df: DataFrame) -> list[str]:
     return list(first["keys"] or [])
 
 
-def aligned_lines(records_df: DataFrame, header: list[str]) -> DataFrame:
+def aligned_lines(records_df: DataFrame, header: list[str], quote_empty: bool = False) -> DataFrame:
     """Records as CSV lines in ``header`` order, flagged ``_fits`` when they
     have no key outside the header."""
     keys = F.array_distinct(F.json_object_keys("_text"))
     outside = F.array_except(keys, F.array(*[F.lit(h) for h in header])) if header else keys
     lined = with_csv_line(records_df.select("topic", "partition", "offset", "value", "_rec", "_text"),
-                          "_rec", "_text", header)
+                          "_rec", "_text", header, quote_empty=quote_empty)
     return lined.select("topic", "partition", "offset", "value", (F.size(outside) == 0).alias("_fits"),
                         "csv_line")
 
@@ -240,13 +240,13 @@ def write_csv_parts(lines: DataFrame, out: str, header: list[str], batch_id: int
 
 
 def land_csv(stream: DataFrame, header: list[str], out: str, log: str, rejects: str,
-             checkpoint: str, name: str | None = None, **how) -> int:
+             checkpoint: str, name: str | None = None, quote_empty: bool = False, **how) -> int:
     """Records landed as CSV part files that each start with ``header``, values
     aligned by key name; non-records and records with other keys rejected."""
 
     def write(df, batch_id):
         staged = with_record(df)
-        lines = aligned_lines(staged.where(F.col("_rec").isNotNull()), header).persist()
+        lines = aligned_lines(staged.where(F.col("_rec").isNotNull()), header, quote_empty).persist()
         try:
             good = lines.where("_fits")
             write_csv_parts(good, out, header, batch_id)
@@ -260,6 +260,17 @@ def land_csv(stream: DataFrame, header: list[str], out: str, log: str, rejects:
     return runner.land(stream, write, checkpoint, name or _name("csv"), **how)
 
 
+def append_csv(stream: DataFrame, dataset: str, log: str, rejects: str, checkpoint: str, name: str = "appended", **how) -> int:
+    """Append a stream's records to an existing CSV dataset, aligned to its header.
+
+    Each micro-batch has a folder of its own below ``<dataset>/<name>``, so a replay replaces
+    its own files and those of other writers stay as they are."""
+    from tidewater.sinks.csv_datasets import read_header
+
+    header = read_header(stream.sparkSession, dataset)
+    return land_csv(stream, header, f"{dataset}/{name}", log, rejects, checkpoint, quote_empty=True, **how)
+
+
 RING_SIZE, RING_SLOTS = 5000, 100
 RING_FIELDS = ["event_id", "device_id", "type"]
 
