@@ -19,11 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tidewater.session import qualified
+
 
 def _filesystem(root: str):
     from pyarrow import fs
 
-    filesystem, base = fs.FileSystem.from_uri(root if "://" in root else "file://" + root)
+    filesystem, base = fs.FileSystem.from_uri(root)
     return filesystem, base.rstrip("/")
 
 
@@ -37,7 +39,7 @@ def export_arrow(df: DataFrame, out: str, group: list[str], order: str) -> DataF
     manifest_schema = StructType([StructField("path", StringType())]
                                  + [StructField(g, StringType()) for g in group]
                                  + [StructField("rows", LongType())])
-    columns = df.columns
+    columns, out = df.columns, qualified(df.sparkSession, out)
 
     def write(batches):
         filesystem, base = _filesystem(out)

@@ -14,7 +14,7 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -110,6 +110,41 @@ def land_parsed(stream: DataFrame, out: str, rejects: str, checkpoint: str,
                        progress_log=progress_log, **how)
 
 
+OUTCOMES = ["accepted", "rejected", "tombstone"]
+
+
+def land_with_metrics(stream: DataFrame, out: str, metrics: str, topics: list[str], checkpoint: str,
+                      name: str | None = None, **how) -> int:
+    """Land every message below ``out/batch_id=<n>/outcome=<accepted, rejected or tombstone>`` and
+    log each micro-batch's figures as soon as it is written.
+
+    The figures are observed while the messages are written, so they cost no second pass.
+    ``metrics`` gets a row per micro-batch and topic of ``topics``: counts, bytes of accepted
+    values, seconds, records per second and seconds per record.  A replayed micro-batch
+    replaces its own rows."""
+    def write(df, batch_id):
+        staged = with_record(df.select("topic", "partition", "offset", "value"))
+        outcome = F.when(F.col("value").isNull(), "tombstone").when(F.col("_rec").isNotNull(), "accepted").otherwise("rejected")
+        judged = staged.select("topic", "partition", "offset", decode_utf8("value").alias("text"), outcome.alias("outcome"),
+                               F.octet_length("value").alias("_bytes"))
+        seen, counts = Observation(), []
+        for n, topic in enumerate(topics):
+            own = lambda value, case=F.lit(True): F.coalesce(F.sum(F.when((F.col("topic") == topic) & case, value)), F.lit(0)).cast("long")
+            counts += [own(F.lit(1), F.col("outcome") == x).alias(f"{x}_{n}") for x in OUTCOMES]
+            counts.append(own(F.col("_bytes"), F.col("outcome") == "accepted").alias(f"bytes_{n}"))
+        started = time.time()
+        runner.write_batch(judged.observe(seen, *counts).drop("_bytes"), out, batch_id, partition_by=["outcome"])
+        seconds, found = time.time() - started, seen.get
+        records = sum(v for k, v in found.items() if not k.startswith("bytes"))
+        rows = [(topic, *(found[f"{x}_{n}"] for x in (*OUTCOMES, "bytes")), seconds, records / seconds, seconds / records if records else None)
+                for n, topic in enumerate(topics)]
+        log = stream.sparkSession.createDataFrame(rows, "topic string, accepted long, rejected long, tombstones long, accepted_bytes long, "
+                                                        "seconds double, records_per_second double, seconds_per_record double")
+        runner.write_batch(log.coalesce(1), metrics, batch_id)
+
+    return runner.land(stream, write, checkpoint, name or _name("metered"), **how)
+
+
 def land_into_table(spark: SparkSession, stream: DataFrame, table: str, location: str,
                     checkpoint: str) -> None:
     """Declare a one-column Parquet table by DDL (if absent), expose the stream
