@@ -80,10 +80,9 @@ def stream_count_batches_with_gaps(spark, stream):
     """Exact count batches of 5,000 per partition on a stream whose offsets have
     gaps; one stored counter per partition carries on between micro-batches."""
     work = _fresh(spark, "stream_count_batches")
-    counters = live.counter_table(work).create(spark)
 
     def write(batch, batch_id):
-        numbered = live.number_on(batch.select("topic", "partition", "offset"), batch_id, counters)
+        numbered = live.number_on(batch.select("topic", "partition", "offset"), batch_id, f"{work}/counters")
         runner.write_batch(numbered.select("topic", "partition", "offset", F.floor(F.col("n") / 5000).alias("batch_no"),
                                            F.pmod("n", F.lit(5000)).cast("int").alias("position")), f"{work}/out", batch_id)
 
