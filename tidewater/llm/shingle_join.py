@@ -5,20 +5,25 @@ point.  The summed minima of two points' coordinates bound the overlap of their
 sets from above, for single documents as for boxes of an R-tree.  One tree over
 all documents would compare almost everything with everything, because boxes of
 so many dimensions overlap; so trees are built inside blocks of documents that
-share a min-hash band, in 32 bands that together miss a pair at the threshold
-once in twenty million.  Surviving pairs are verified on their full sets.
-
-Documents with equal sets are one node, and pairs that are connected already
-need no verification, so large groups of copies cost about one pair a document.
+share a min-hash band, with so many bands that a pair at the threshold is missed
+once in twenty million.
+
+Documents with equal sets are one node, and blocks with equal members are one
+block.  The sets travel to their blocks, where surviving pairs are verified; only
+links that join two groups leave a task, so the output grows with the documents and
+not with the pairs.  A block too large for one task is split into parts that share
+one document; what stays apart in them is then searched in all parts.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.session import checkpointed, configure
@@ -27,13 +32,19 @@ from .components import components
 from .text_arrays import flat_bytes, lower_ascii, mix, span_hashes, text_slices, word_spans
 
 WORDS = 5
-BANDS, ROWS = 32, 4
+#: Min-hashes of a band, and the chance that no band finds a pair at the threshold.
+ROWS, MISS = 4, 5e-8
 GROUPS = 64
-#: Points of a block that one tree indexes; larger blocks are split over more trees.
-TREE_POINTS = 4096
+#: Documents and shingles of a block that one tree indexes; larger blocks have more trees.
+TREE_POINTS, TREE_SHINGLES = 4096, 1 << 20
 FAN = 16
 
-_PROFILE = "doc_id long, node binary, n_shingles long, counts binary, bands array<long>"
+_PROFILE = "doc_id long, mark long, node binary, n_shingles long, counts binary, bands array<long>"
+
+
+def band_count(percent: int) -> int:
+    """Bands that find a pair with a similarity of ``percent``; lower ones need more."""
+    return max(1, math.ceil(math.log(MISS) / math.log1p(-min(percent / 100, 0.999) ** ROWS)))
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> list[np.ndarray]:
@@ -66,8 +77,8 @@ def _digests(flat: np.ndarray, first: np.ndarray) -> list[bytes]:
     return [own.tobytes() for own in np.stack(sums, 1)]
 
 
-def _profiles(words: int):
-    factors = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+def _profiles(words: int, count: int):
+    factors = mix(np.arange(1, count * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -81,14 +92,14 @@ def _profiles(words: int):
             node, bands = [None] * len(sets), [None] * len(sets)
             if len(some):
                 least = np.stack([np.minimum.reduceat((flat * k) >> np.uint64(32), first) for k in factors], 1)
-                least = least.reshape(len(some), BANDS, ROWS)
-                keys = np.arange(BANDS, dtype=np.uint64)[None, :] + np.zeros((len(some), 1), np.uint64)
+                least = least.reshape(len(some), count, ROWS)
+                keys = np.arange(count, dtype=np.uint64)[None, :] + np.zeros((len(some), 1), np.uint64)
                 for n in range(ROWS):
                     keys = mix(keys + least[:, :, n])
                 for at, own, band in zip(some.tolist(), _digests(flat, first), keys.astype(np.int64)):
                     node[at], bands[at] = own, band
             yield pa.record_batch({
-                "doc_id": batch.column("doc_id"), "node": pa.array(node, pa.binary()), "n_shingles": size,
+                "doc_id": batch.column("doc_id"), "mark": batch.column("mark"), "node": pa.array(node, pa.binary()), "n_shingles": size,
                 "counts": pa.array([x.tobytes() for x in counts], pa.binary()), "bands": pa.array(bands, pa.list_(pa.int64()))})
 
     return run
@@ -140,40 +151,96 @@ class CountTree:
         return query, self.order[node]
 
 
-def _search_blocks(percent: int, best: bool):
-    """Rows come by block, first the points to index, then the queries.  With ``best``
-    each query gives only the partner with the largest bound for its size."""
-
-    def columns(batch: pa.RecordBatch) -> tuple:
-        counts = np.frombuffer(b"".join(batch.column("counts").to_pylist()), np.uint32).reshape(-1, GROUPS)
-        return (np.array(batch.column("node").to_pylist(), object), counts, batch.column("n_shingles").to_numpy(),
-                np.array(batch.column("component").to_pylist(), object), batch.column("main").to_numpy(zero_copy_only=False))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, points, tree = None, [], None
+class Block:
+    """Documents of one tree, and which of them are known to be connected."""
+
+    def __init__(self, node: np.ndarray, component: np.ndarray, counts: np.ndarray, sets: list[np.ndarray]) -> None:
+        self.node, self.sizes = node, np.array([*map(len, sets)])
+        self.tree = CountTree(counts, self.sizes)
+        self.shingles, self.places = np.unique(np.concatenate(sets), return_inverse=True)
+        self.first = np.cumsum(self.sizes) - self.sizes
+        self.slots: dict[bytes, int] = {}
+        self.slot = self._slots(component)
+
+    def _slots(self, component: np.ndarray) -> np.ndarray:
+        slot = np.array([self.slots.setdefault(c, len(self.slots)) for c in component])
+        known = getattr(self, "root", np.zeros(0, np.int64))
+        self.root = np.concatenate([known, np.arange(len(known), len(self.slots))])
+        return slot
+
+    def apart(self) -> np.ndarray:
+        """Documents outside the largest group."""
+        group = self.root[self.slot]
+        return np.flatnonzero(group != np.bincount(group).argmax())
+
+    def _overlaps(self, own: np.ndarray) -> np.ndarray:
+        """Shingles that each document shares with the set ``own``."""
+        place = np.minimum(np.searchsorted(self.shingles, own), len(self.shingles) - 1)
+        shared = np.zeros(len(self.shingles), np.uint8)
+        shared[place[self.shingles[place] == own]] = 1
+        return np.add.reduceat(shared[self.places], self.first, dtype=np.int64)
+
+    def join(self, node: np.ndarray, component: np.ndarray, counts: np.ndarray, sets: list[np.ndarray],
+             percent: int) -> Iterator[tuple[bytes, bytes]]:
+        """Links from the given documents to those of the tree that join two groups."""
+        slot, sizes = self._slots(component), np.array([*map(len, sets)])
+        step = max(1, (1 << 20) // len(self.node))
+        for at in range(0, len(node), step):
+            query, point = self.tree.search(counts[at: at + step], sizes[at: at + step], percent)
+            order = np.argsort(query, kind="stable")
+            query, point = query[order] + at, point[order]
+            edges = np.flatnonzero(np.diff(query, prepend=-1))
+            for n, found in zip(query[edges].tolist(), np.split(point, edges[1:])):
+                found = found[self.root[self.slot[found]] != self.root[slot[n]]]
+                if not len(found):
+                    continue
+                # overlap i of sets a and b is enough if 100 i >= percent (a + b - i)
+                near = found[(100 + percent) * self._overlaps(sets[n])[found] >= percent * (sizes[n] + self.sizes[found])]
+                groups, one = np.unique(self.root[self.slot[near]], return_index=True)
+                self.root[np.isin(self.root, groups)] = self.root[slot[n]]
+                yield from ((node[n], other) for other in self.node[near[one]])
+
+
+def _columns(batches: list[pa.RecordBatch]) -> tuple:
+    table = pa.Table.from_batches(batches)
+    counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint32).reshape(-1, GROUPS)
+    node, component = (np.array(table.column(c).to_pylist(), object) for c in ("node", "component"))
+    return node, component, counts, [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
+
+
+def _link_blocks(percent: int):
+    """Rows come by block and part, first the documents to index, then those to search for.
+    A part without the latter is searched for its own documents."""
+
+    def links(points: list[pa.RecordBatch], queries: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, bytes]]:
+        rows = _columns(points)
+        block, asked = Block(*rows), False
+        for batch in queries:
+            asked = True
+            yield from block.join(*_columns([batch]), percent)
+        if not asked:  # one document first: in a group of near copies it joins most others
+            for some in (np.arange(1), None):
+                some = block.apart() if some is None else some
+                yield from block.join(*(x[some] for x in rows[:3]), [rows[3][n] for n in some], percent)
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
         for batch in batches:
-            keys = [*zip(batch.column("band").to_pylist(), batch.column("part").to_pylist(), batch.column("query").to_pylist())]
+            keys = [*zip(*(batch.column(c).to_pylist() for c in ("band", "part", "query")))]
             edges = [n for n in range(len(keys)) if n == 0 or keys[n] != keys[n - 1]] + [len(keys)]
-            for a, b in zip(edges, edges[1:]):
-                if keys[a][:2] != block:
-                    block, points, tree = keys[a][:2], [], None
-                rows = columns(batch.slice(a, b - a))
-                if not keys[a][2]:
-                    points.append(rows)
-                    continue
-                if tree is None:
-                    node, counts, sizes, component, main = map(np.concatenate, zip(*points)) if points else rows
-                    tree = CountTree(counts, sizes)
-                query, point = tree.search(rows[1], rows[2], percent)
-                # a pair of two queries is found from either side; keep one
-                use = (rows[3][query] != component[point]) & (best | main[point] | (rows[0][query] > node[point]))
-                query, point = query[use], point[use]
-                if best:
-                    bound = np.minimum(rows[1][query], counts[point]).sum(1) / (rows[2][query] + sizes[point])
-                    order = np.lexsort((-bound, query))
-                    first = order[np.flatnonzero(np.diff(query[order], prepend=-1))]
-                    query, point = query[first], point[first]
-                yield pa.record_batch({"u": pa.array(rows[0][query], pa.binary()), "v": pa.array(node[point], pa.binary())})
+            yield from ((keys[a], batch.slice(a, b - a)) for a, b in zip(edges, edges[1:]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, part in groupby(pieces(batches), lambda x: x[0][:2]):
+            points, rest = [], iter(())
+            for key, batch in part:
+                if key[2]:
+                    rest = chain([batch], (own for _, own in part))
+                    break
+                points.append(batch)
+            found = [*links(points, rest)] if points else []
+            if found:
+                u, v = zip(*found)
+                yield pa.record_batch({"u": pa.array(u, pa.binary()), "v": pa.array(v, pa.binary())})
 
     return run
 
@@ -182,16 +249,60 @@ def _sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets = shingle_sets(*flat_bytes(batch.column("text")), words)
-            # a doc_id may stand for several texts: only the node's own set counts
-            own = [x if len(x) and _digests(x, np.zeros(1, np.int64))[0] == node else None
-                   for x, node in zip(sets, batch.column("node").to_pylist())]
-            rows = [n for n, x in enumerate(own) if x is not None]
+            # another text may have the same mark: only the node's own set counts
+            rows = [n for n, (x, node) in enumerate(zip(sets, batch.column("node").to_pylist()))
+                    if len(x) and _digests(x, np.zeros(1, np.int64))[0] == node]
             yield pa.record_batch({"node": batch.column("node").take(pa.array(rows, pa.int64())),
-                                   "shingles": pa.array([own[n].astype(np.int64) for n in rows], pa.list_(pa.int64()))})
+                                   "shingles": pa.array([sets[n].tobytes() for n in rows], pa.binary())})
 
     return run
 
 
+def _marked(docs: DataFrame, *more: Column) -> DataFrame:
+    """``doc_id``, ``text`` and a hash of both, after the columns ``more``."""
+    number = F.col("doc_id").cast("long")
+    return docs.select(*more, number.alias("doc_id"), "text", F.xxhash64(number, "text").alias("mark"))
+
+
+def _grouped(docs: DataFrame, percent: int, words: int) -> DataFrame:
+    """doc_id, mark, n_shingles and component (null without words) of each marked row."""
+    profiles = checkpointed(docs.mapInArrow(_profiles(words, band_count(percent)), _PROFILE))
+    nodes = profiles.where("node is not null").groupBy("node").agg(
+        F.min("mark").alias("mark"), F.first("n_shingles").alias("n_shingles"), F.first("counts").alias("counts"), F.first("bands").alias("bands"))
+    members = nodes.select("node", "mark", "n_shingles", "counts", F.explode("bands").alias("band"), F.xxhash64("node").alias("h"))
+    blocks = members.groupBy("band").agg(
+        F.count(F.lit(1)).alias("size"), F.sum("n_shingles").alias("shingles"), F.min("h").alias("hub"),
+        F.bit_xor("h").alias("x"), F.bit_xor(F.xxhash64("node", "h")).alias("y")).where("size > 1")
+    # bands often hold the same documents: one of them is enough
+    blocks = blocks.groupBy("size", "shingles", "hub", "x", "y").agg(F.min("band").alias("band"))
+    parts = F.ceil(F.greatest(F.col("size") / TREE_POINTS, F.col("shingles") / TREE_SHINGLES)).cast("int")
+    members = checkpointed(members.join(blocks.select("band", "hub", parts.alias("parts")), "band"))
+
+    texts = members.select("node", "mark").distinct()
+    sets = (docs.select("mark", "text").join(texts, "mark").mapInArrow(_sets(words), "node binary, shingles binary")
+            .groupBy("node").agg(F.first("shingles").alias("shingles")))
+
+    def found(rows: DataFrame) -> DataFrame:
+        rows = rows.select("band", "part", "query", "node", "component", "counts").join(sets, "node")
+        return (rows.repartition("band", "part").sortWithinPartitions("band", "part", "query")
+                .mapInArrow(_link_blocks(percent), "u binary, v binary"))
+
+    own, every = F.pmod("h", F.col("parts")).cast("int"), F.sequence(F.lit(0), F.col("parts") - 1)
+    links = checkpointed(found(members.select("*", F.explode(F.when(F.col("h") == F.col("hub"), every).otherwise(F.array(own))).alias("part"))
+                               .select("*", F.lit(False).alias("query"), F.col("node").alias("component"))))
+    split = members.where("parts > 1")
+    if not split.isEmpty():
+        placed = split.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+        largest = (placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
+                   .groupBy("band").agg(F.count(F.lit(1)).alias("groups"), F.max(F.struct("n", "component"))["component"].alias("main")))
+        placed = checkpointed(placed.join(largest.where("groups > 1"), "band"))
+        points = placed.select("*", own.alias("part"), F.lit(False).alias("query"))
+        asked = placed.where("component <> main").select("*", F.explode(every).alias("part"), F.lit(True).alias("query"))
+        links = links.unionByName(found(points.unionByName(asked)))
+    return (profiles.select("doc_id", "mark", "n_shingles", "node").join(components(links), "node", "left")
+            .select("doc_id", "mark", "n_shingles", F.coalesce("component", "node").alias("component")))
+
+
 def similar_groups(docs: DataFrame, percent: int = 80, words: int = WORDS) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles and component_id, the smallest
     doc_id that is reachable by links.
@@ -200,70 +311,28 @@ def similar_groups(docs: DataFrame, percent: int = 80, words: int = WORDS) -> Da
     shingles (A-Z in lower case) is ``percent`` or more.  Documents without words
     are linked with nothing; a document shorter than a shingle is one shingle.  Rows
     that share a doc_id stay apart unless their texts are linked; a null doc_id gets
-    the smallest other doc_id of its group, if any.  Further columns are ignored.
+    the smallest other doc_id of its group, if any.  Further columns are ignored, and an
+    empty table gives no rows.
     """
     configure(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    profiles = checkpointed(docs.mapInArrow(_profiles(words), _PROFILE))
-    nodes = profiles.where("node is not null").dropDuplicates(["node"])
-    members = nodes.select("node", F.explode("bands").alias("band"))
-    blocks = members.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("hub")).where("size > 1")
-    members = checkpointed(members.join(blocks, "band"))
-
-    # one text of each node that has a possible partner
-    texts = (profiles.where("node is not null").join(members.select("node").distinct(), "node", "left_semi")
-             .groupBy("node").agg(F.min(F.struct("doc_id", "n_shingles")).alias("sample"))
-             .select("node", F.col("sample.doc_id").alias("doc_id")))
-    near = docs.join(texts, docs["doc_id"].eqNullSafe(texts["doc_id"])).select("node", "text")
-    sets = checkpointed(near.mapInArrow(_sets(words), "node binary, shingles array<long>"))
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        left = sets.select(F.col("node").alias("u"), F.col("shingles").alias("a"))
-        right = sets.select(F.col("node").alias("v"), F.col("shingles").alias("b"))
-        both = F.size(F.array_intersect("a", "b"))
-        return (pairs.join(left, "u").join(right, "v")
-                .where((100 + percent) * both >= percent * (F.size("a") + F.size("b"))).select("u", "v"))
-
-    first = members.where("node <> hub").groupBy("node").agg(F.min("hub").alias("hub"))
-    links = checkpointed(verified(first.select(F.col("node").alias("u"), F.col("hub").alias("v"))))
-
-    def open_pairs(found: DataFrame, best: bool) -> DataFrame:
-        """Pairs in different components, from blocks that hold several: the trees
-        are searched for each document outside its block's largest component."""
-        placed = members.join(found, "node", "left").select("band", "size", "node", F.coalesce("component", "node").alias("component"))
-        parts = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
-        blocks = parts.groupBy("band").agg(F.count(F.lit(1)).alias("parts"), F.max(F.struct("n", "component"))["component"].alias("largest"))
-        rows = (placed.join(blocks.where("parts > 1"), "band")
-                .join(nodes.select("node", "n_shingles", "counts"), "node")
-                .withColumn("main", F.col("component") == F.col("largest"))
-                .withColumn("trees", F.ceil(F.col("size") / TREE_POINTS).cast("int")))
-        points = rows.withColumn("part", F.pmod(F.xxhash64("node"), "trees").cast("int")).withColumn("query", F.lit(False))
-        asked = (rows.where("not main").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("trees") - 1)))
-                 .withColumn("query", F.lit(True)))
-        columns = ["band", "part", "query", "node", "component", "main", "n_shingles", "counts"]
-        return (points.select(columns).unionByName(asked.select(columns)).repartition("band", "part")
-                .sortWithinPartitions("band", "part", "query").mapInArrow(_search_blocks(percent, best), "u binary, v binary")
-                .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
-
-    # join components by their likeliest links first, which leaves few pairs to verify
-    # even in groups of thousands of near copies; then verify all that are left
-    new = links
-    while not new.isEmpty():
-        new = checkpointed(verified(open_pairs(components(links), best=True)))
-        links = checkpointed(links.unionByName(new))
-    links = links.unionByName(verified(open_pairs(components(links), best=False)))
-
-    groups = profiles.select("doc_id", "n_shingles", "node").join(components(links), "node", "left")
-    groups = groups.withColumn("component", F.coalesce("component", "node"))
+    groups = _grouped(_marked(docs), percent, words)
     least = groups.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("least"))
     return groups.join(least, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
 
 
 def keep_one_each(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: of each group the document with the
-    smallest doc_id stays, with its columns.  Rows that repeat it whole go too."""
-    groups = checkpointed(similar_groups(docs, percent))
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    own = docs.join(first.withColumnRenamed("doc_id", "_first"), F.col("doc_id").cast("long").eqNullSafe(F.col("_first")), "left_semi")
-    return own.distinct()
+    """The rows of ``docs`` without near duplicates, with their columns.
+
+    Of each group one row stays, that with the smallest doc_id (null last), also where
+    rows share a doc_id.  Texts without words stay, but for repeats of doc_id and text.
+    """
+    configure(docs.sparkSession)
+    groups = _grouped(_marked(docs), percent, WORDS)
+    same = groups.groupBy("component", "doc_id", "mark").agg(F.count(F.lit(1)).alias("copies"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "mark", "copies")
+    group = F.coalesce("component", F.concat(F.lit("mark "), F.col("mark").cast("string")).cast("binary"))
+    first = checkpointed(same.groupBy(group.alias("group")).agg(F.min(order).alias("first")).select("first.mark", "first.copies"))
+    kept = _marked(docs, F.struct("*").alias("row")).select("row", "mark").join(first, "mark")
+    repeated = kept.where("copies > 1").groupBy("mark").agg(F.first("row").alias("row"))
+    return kept.where("copies = 1").select("row.*").unionByName(repeated.select("row.*"))
