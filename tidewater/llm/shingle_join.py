@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.session import checkpointed, configure
+from tidewater.session import checkpointed, configure, work_dir
 
 from .components import components
 from .text_arrays import flat_bytes, lower_ascii, mix, span_hashes, text_slices, word_spans
@@ -39,7 +39,7 @@ GROUPS = 64
 TREE_POINTS, TREE_SHINGLES = 4096, 1 << 20
 FAN = 16
 
-_PROFILE = "doc_id long, mark long, node binary, n_shingles long, counts binary, bands array<long>"
+_PROFILE = "doc_id long, mark long, node binary, n_shingles long, bands array<long>"
 
 
 def band_count(percent: int) -> int:
@@ -86,9 +86,6 @@ def _profiles(words: int, count: int):
             size = np.array([*map(len, sets)], np.int64)
             some = np.flatnonzero(size)
             flat, first = np.concatenate([*sets, np.zeros(0, np.uint64)]), (np.cumsum(size) - size)[some]
-            counts = np.zeros((len(sets), GROUPS), np.uint32)
-            row = np.repeat(np.arange(len(sets)), size)
-            np.add.at(counts, (row, (flat >> np.uint64(58)).astype(np.int64)), 1)
             node, bands = [None] * len(sets), [None] * len(sets)
             if len(some):
                 least = np.stack([np.minimum.reduceat((flat * k) >> np.uint64(32), first) for k in factors], 1)
@@ -100,11 +97,18 @@ def _profiles(words: int, count: int):
                     node[at], bands[at] = own, band
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"), "mark": batch.column("mark"), "node": pa.array(node, pa.binary()), "n_shingles": size,
-                "counts": pa.array([x.tobytes() for x in counts], pa.binary()), "bands": pa.array(bands, pa.list_(pa.int64()))})
+                "bands": pa.array(bands, pa.list_(pa.int64()))})
 
     return run
 
 
+def group_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles of each set fall into each group."""
+    row = np.repeat(np.arange(len(sets)), [*map(len, sets)])
+    group = (np.concatenate(sets) >> np.uint64(58)).astype(np.int64)
+    return np.bincount(row * GROUPS + group, minlength=len(sets) * GROUPS).astype(np.uint32).reshape(-1, GROUPS)
+
+
 class CountTree:
     """A packed R-tree over count vectors.  Only the upper corners of boxes and the
     smallest set in them matter for the bound."""
@@ -203,9 +207,9 @@ class Block:
 
 def _columns(batches: list[pa.RecordBatch]) -> tuple:
     table = pa.Table.from_batches(batches)
-    counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint32).reshape(-1, GROUPS)
     node, component = (np.array(table.column(c).to_pylist(), object) for c in ("node", "component"))
-    return node, component, counts, [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
+    sets = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
+    return node, component, group_counts(sets), sets
 
 
 def _link_blocks(percent: int):
@@ -268,22 +272,24 @@ def _grouped(docs: DataFrame, percent: int, words: int) -> DataFrame:
     """doc_id, mark, n_shingles and component (null without words) of each marked row."""
     profiles = checkpointed(docs.mapInArrow(_profiles(words, band_count(percent)), _PROFILE))
     nodes = profiles.where("node is not null").groupBy("node").agg(
-        F.min("mark").alias("mark"), F.first("n_shingles").alias("n_shingles"), F.first("counts").alias("counts"), F.first("bands").alias("bands"))
-    members = nodes.select("node", "mark", "n_shingles", "counts", F.explode("bands").alias("band"), F.xxhash64("node").alias("h"))
+        F.min("mark").alias("mark"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
+    members = nodes.select("node", "mark", "n_shingles", F.explode("bands").alias("band"), F.xxhash64("node").alias("h"))
     blocks = members.groupBy("band").agg(
-        F.count(F.lit(1)).alias("size"), F.sum("n_shingles").alias("shingles"), F.min("h").alias("hub"),
-        F.bit_xor("h").alias("x"), F.bit_xor(F.xxhash64("node", "h")).alias("y")).where("size > 1")
+        F.count(F.lit(1)).alias("size"), F.sum("n_shingles").alias("shingles"), F.min("h").alias("hub"), F.bit_xor("h").alias("x")
+        ).where("size > 1")
     # bands often hold the same documents: one of them is enough
-    blocks = blocks.groupBy("size", "shingles", "hub", "x", "y").agg(F.min("band").alias("band"))
+    blocks = blocks.groupBy("size", "shingles", "hub", "x").agg(F.min("band").alias("band"))
     parts = F.ceil(F.greatest(F.col("size") / TREE_POINTS, F.col("shingles") / TREE_SHINGLES)).cast("int")
-    members = checkpointed(members.join(blocks.select("band", "hub", parts.alias("parts")), "band"))
+    path = work_dir(docs.sparkSession, "shingle_blocks")
+    members.drop("n_shingles").join(blocks.select("band", "hub", parts.alias("parts")), "band").write.parquet(path)
+    members = docs.sparkSession.read.parquet(path)  # of known size, so that few members don't move the texts
 
     texts = members.select("node", "mark").distinct()
     sets = (docs.select("mark", "text").join(texts, "mark").mapInArrow(_sets(words), "node binary, shingles binary")
             .groupBy("node").agg(F.first("shingles").alias("shingles")))
 
     def found(rows: DataFrame) -> DataFrame:
-        rows = rows.select("band", "part", "query", "node", "component", "counts").join(sets, "node")
+        rows = rows.select("band", "part", "query", "node", "component").join(sets, "node")
         return (rows.repartition("band", "part").sortWithinPartitions("band", "part", "query")
                 .mapInArrow(_link_blocks(percent), "u binary, v binary"))
 
