@@ -120,8 +120,9 @@ def fit(features: DataFrame) -> DataFrame:
         (F.col(f"s{i}") ** 2 if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i in size for j in range(i + 1)])))
     for _ in range(STEPS):  # the core is what lies nearest by the last estimate
         near = rows.join(estimates, "group").withColumn("d", _distance())
-        limits = stored(near.groupBy("group").agg(F.percentile_approx("d", CORE).alias("limit")))
-        core = near.join(limits, "group").where("d <= limit")
+        limits = stored(near.groupBy("group").agg(
+            F.percentile_approx("d", CORE).alias("limit"), *[F.first(c).alias(c) for c in estimates.columns if c != "group"]))
+        core = rows.join(limits, "group").where(_distance() <= F.col("limit"))
         estimates = stored(_factor(core.groupBy("group").agg(
             F.first("texts").alias("texts"), *[F.avg(name).alias(f"m{i}") for i, name in enumerate(FEATURES)],
             # the core of a normal distribution is narrower than the whole
