@@ -108,8 +108,9 @@ def fit(features: DataFrame) -> DataFrame:
 
     def stored(estimates: DataFrame) -> DataFrame:
         path = work_dir(spark, "quality_rules")
-        estimates.write.parquet(path)
-        return spark.read.schema(estimates.schema).parquet(path)  # a few rows per group, of known size
+        # one row per group in one small file, so that its size lets the texts stay where they are
+        estimates.repartition(1).write.parquet(path)
+        return spark.read.schema(estimates.schema).parquet(path)
 
     middle = rows.groupBy("group").agg(*[F.percentile_approx(name, 0.5).alias(f"m{i}") for i, name in enumerate(FEATURES)])
     middle = stored(middle)

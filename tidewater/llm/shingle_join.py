@@ -273,7 +273,8 @@ def _grouped(docs: DataFrame, percent: int, words: int) -> DataFrame:
     profiles = checkpointed(docs.mapInArrow(_profiles(words, band_count(percent)), _PROFILE))
     nodes = profiles.where("node is not null").groupBy("node").agg(
         F.min("mark").alias("mark"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
-    members = nodes.select("node", "mark", "n_shingles", F.explode("bands").alias("band"), F.xxhash64("node").alias("h"))
+    # a short hash stands for the node; should two nodes share one, they are only compared more often
+    members = nodes.select("n_shingles", F.explode("bands").alias("band"), F.xxhash64("node").alias("h"))
     blocks = members.groupBy("band").agg(
         F.count(F.lit(1)).alias("size"), F.sum("n_shingles").alias("shingles"), F.min("h").alias("hub"), F.bit_xor("h").alias("x")
         ).where("size > 1")
@@ -281,7 +282,8 @@ def _grouped(docs: DataFrame, percent: int, words: int) -> DataFrame:
     blocks = blocks.groupBy("size", "shingles", "hub", "x").agg(F.min("band").alias("band"))
     parts = F.ceil(F.greatest(F.col("size") / TREE_POINTS, F.col("shingles") / TREE_SHINGLES)).cast("int")
     path = work_dir(docs.sparkSession, "shingle_blocks")
-    members.drop("n_shingles").join(blocks.select("band", "hub", parts.alias("parts")), "band").write.parquet(path)
+    (members.drop("n_shingles").join(blocks.select("band", "hub", parts.alias("parts")), "band")
+     .join(nodes.select("node", "mark", F.xxhash64("node").alias("h")), "h").write.parquet(path))
     members = docs.sparkSession.read.parquet(path)  # of known size, so that few members don't move the texts
 
     texts = members.select("node", "mark").distinct()
