@@ -4,7 +4,7 @@ import datetime as dt
 
 from tidewater.plans import landing
 from tidewater.session import configure, work_dir
-from tidewater.sinks import csv_datasets, files
+from tidewater.sinks import csv_datasets, files, objects
 from tidewater.sources import topics
 from tidewater.sources.lines import scan_lines
 
@@ -19,8 +19,8 @@ def test_odd_strings_survive_csv(spark):
 
 def test_an_empty_topic_has_no_objects(spark):
     path = f"{work_dir(configure(spark), 'objects')}/out"
-    files.write_objects(spark.createDataFrame([], "folder string, body string"), path, "folder")
-    assert files.read_objects(spark, path, "folder").collect() == []
+    objects.write_objects(spark.createDataFrame([], "folder string, body string"), path, "folder")
+    assert objects.read_objects(spark, path).collect() == []
 
 
 def test_file_names_with_blanks_and_signs(spark, tmp_path):

@@ -13,7 +13,7 @@ from tidewater.functions.csv import with_csv_line
 from tidewater.functions.json import with_record
 from tidewater.plans import audit, landing
 from tidewater.session import configure, table_path, work_dir
-from tidewater.sinks import arrow, files
+from tidewater.sinks import arrow, files, objects
 from tidewater.sinks import topics as topic_sink
 from tidewater.sources import topics
 
@@ -46,13 +46,22 @@ def test_objects_one_per_row(spark):
     configure(spark)
     df = spark.createDataFrame([("m1", "x"), ("m1", "x"), ("m2", "multi\nline")], "folder string, body string")
     out = f"{work_dir(spark, 'test_objects')}/out"
-    files.write_objects(df, out, "folder")
-    got = Counter((r.folder, r.body) for r in files.read_objects(spark, out, "folder").collect())
+    objects.write_objects(df, out, "folder")
+    got = Counter((r.folder, r.body) for r in objects.read_objects(spark, out).collect())
     assert got == Counter([("m1", "x"), ("m1", "x"), ("m2", "multi\nline")])
     written = [f for _, _, fs in os.walk(out) for f in fs if f.endswith(".txt")]
     assert len(written) == 3
 
 
+def test_an_object_holds_its_text_and_nothing_else(spark):
+    rows = [("a/b", "é\n"), (None, ""), ("m", "x")]
+    out = f"{work_dir(configure(spark), 'test_objects')}/out"
+    objects.write_objects(spark.createDataFrame(rows, "folder string, body string"), out, "folder")
+    assert {tuple(r) for r in objects.read_objects(spark, out).collect()} == set(rows)
+    written = [os.path.join(d, f) for d, _, fs in os.walk(out) for f in fs if f.endswith(".txt")]
+    assert sorted(open(f, "rb").read() for f in written) == [b"", b"x", "é\n".encode()]
+
+
 def test_arrow_export_one_file_per_group(spark):
     configure(spark)
     df = spark.range(0, 23).select(F.lit("t").alias("topic"), (F.col("id") % 2).cast("int").alias("partition"),
