@@ -7,6 +7,9 @@ from collections import Counter
 from tests.brute import pairs, record, rows, strict_json, strict_text
 from tidewater.plans import audit, landing
 from tidewater.session import table_path
+from tidewater.sources.topics import MESSAGE_SCHEMA, stream_archive
+from tidewater.streaming import landing as stream_landing
+from tidewater.streaming.runner import FailOnce
 
 
 def _msgs(sf):
@@ -65,6 +68,16 @@ def test_objects(spark, sf):
             assert r.body == original.strip(" \t\r\n")
 
 
+def test_a_replay_replaces_its_objects(spark, tmp_path):
+    at = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [(None, bytearray(b'{"n": %d}' % n), "t", 0, n, at, 0) for n in range(3)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{tmp_path}/in")
+    stream_landing.land_objects(stream_archive(spark, f"{tmp_path}/in"), f"{tmp_path}/objects", f"{tmp_path}/log", f"{tmp_path}/rejects",
+                                f"{tmp_path}/checkpoint", drill=FailOnce(after_batch=0))
+    stored = [f.read_bytes() for f in (tmp_path / "objects").rglob("*.txt") if f.is_file()]
+    assert sorted(stored) == [b'{"n":%d}' % n for n in range(3)]
+
+
 def test_csv_jobs(spark, sf):
     msgs = _msgs(sf)
     raw = [m for m in msgs if m["topic"] == "beacon-raw"]
