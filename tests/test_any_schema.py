@@ -44,6 +44,13 @@ def test_every_field_gets_a_column(spark):
     assert any_schema.merged_schema(records(messages(session, ["{}", "x"]))).fields == []
 
 
+def test_a_record_is_parsed_once_for_all_its_fields(spark):
+    session = case_sensitive(configure(spark))
+    recs = records(messages(session, ['{"a": 1, "b": "x", "c": {"d": [1], "e": 2.5}}']))
+    typed = recs.select(any_schema.typed_record("_text", any_schema.merged_schema(recs)).alias("record"))
+    assert typed._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+
+
 def brute_objects(text):
     """Prefixes that parse as one object, found by trying every end."""
     found, rest = [], text.removeprefix("﻿").lstrip(" \t\n\r")

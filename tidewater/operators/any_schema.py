@@ -48,8 +48,10 @@ def _typed(value: Column, kind: DataType) -> Column:
 
 
 def typed_record(text, schema: StructType) -> Column:
-    """A record text as a struct of ``schema``; arrays are kept as compact JSON."""
-    return _typed(F.from_json(mark(text), _as_text(schema)), schema)
+    """A record text as a struct of ``schema``; arrays are kept as compact JSON.
+
+    The parsed text is the element of an array, so that it is parsed once, not once a field."""
+    return F.transform(F.array(F.from_json(mark(text), _as_text(schema))), lambda parsed: _typed(parsed, schema))[0]
 
 
 def leaves(schema: StructType, path: tuple[str, ...] = ()) -> list[tuple[tuple[str, ...], str]]:
