@@ -3,7 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.batching import count_batches, number_in_partition, previous_row, ring_retention
+from tidewater.operators.batching import count_batches, in_batches, number_in_partition, previous_row, ring_retention
 from tidewater.session import configure
 
 
@@ -45,3 +45,13 @@ def test_ring_keeps_newest_slots(spark):
     log = _log(spark, {0: 23})
     got = sorted((r.batch_no, r.slot, r.rows) for r in ring_retention(log, 5, 3).collect())
     assert got == [(2, 2, 5), (3, 0, 5), (4, 1, 3)]
+
+
+def test_messages_find_their_batch_without_meeting_in_one_task(spark):
+    session = configure(spark.newSession())
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    log = _log(session, {0: 95, 1: 7})
+    rows = in_batches(log, ring_retention(log, 10, 4))
+    assert "SortMergeJoin" not in rows._jdf.queryExecution().sparkPlan().toString().split("_starts")[0]
+    found = {(r["partition"], r["batch_no"], r["slot"]): r["count"] for r in rows.groupBy("partition", "batch_no", "slot").count().collect()}
+    assert found == {(0, 6, 2): 10, (0, 7, 3): 10, (0, 8, 0): 10, (0, 9, 1): 5, (1, 0, 0): 7}
