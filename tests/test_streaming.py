@@ -78,6 +78,8 @@ def test_ring_replaces_old_slots_across_micro_batches(spark):
     assert got == [(2, 2), (3, 0), (4, 1)]
     assert ring.count() == 5 + 5 + 3
     assert spark.read.parquet(f"{work}/rejects").count() == 2
+    # counters are stored, so no task has to hold a partition's messages to count them
+    assert spark.read.parquet(f"{work}/counters").agg(F.max("seen")).first()[0] == 23
 
 
 def test_hourly_active_devices_and_stream_dedupe(spark, sf):
