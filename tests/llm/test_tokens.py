@@ -4,11 +4,14 @@ import os
 import uuid
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidewater.llm import byte_bpe, packing, range_coder, token_files
+from tidewater.session import configure
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -34,6 +37,16 @@ def test_byte_bpe_equals_the_library_and_decodes(docs):
         assert bytes(row["decoded"]).decode() == (row["text"] or "")
 
 
+def test_long_texts_reach_workers_in_small_batches(spark):
+    texts = configure(spark).range(0, 400, 1, 1).select(F.repeat(F.lit("word "), 10_000).alias("text"))  # 20 MB
+
+    def sizes(batches):
+        yield from (pa.record_batch({"size": pa.array([batch.nbytes])}) for batch in batches)
+
+    found = [r["size"] for r in texts.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) >= 20_000_000 and max(found) < 5_000_000
+
+
 @pytest.mark.parametrize("ids", [np.zeros(1), np.full(5000, 65535), np.arange(2048), np.arange(9000) % 7,
                                  np.random.default_rng(0).integers(0, 65536, 6001)])
 def test_range_coder_round_trip(ids):
