@@ -67,6 +67,17 @@ def test_token_files_hold_all_documents_in_order(spark, docs, tmp_path):
     assert [r["start"] for r in rows] == [0, *np.cumsum([r["n_tokens"] for r in rows])[:-1]]
 
 
+def test_ids_read_from_token_files_are_not_shuffled(spark, docs, tmp_path):
+    path = f"file://{tmp_path}/{uuid.uuid4().hex}"
+    token_files.write_token_files(docs, path, vocabulary("byte_bpe_50k.json"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = token_files.read_token_files(spark, path)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_packing_fills_every_window_once_and_in_proportion(docs):
     name = "word_bpe_49k.json"
     rows = sorted(packing.pack(docs, vocabulary(name), end_id=2, window=256, piece=64).collect(), key=lambda r: (r["sequence_id"], r["offset"]))
