@@ -10,7 +10,8 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidewater.llm import byte_bpe, packing, range_coder, token_files
+from tidewater.llm import byte_bpe, packing, range_coder, token_files, token_ids
+from tidewater.llm.pieces import PieceIds
 from tidewater.session import configure
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -47,6 +48,21 @@ def test_long_texts_reach_workers_in_small_batches(spark):
     assert sum(found) >= 20_000_000 and max(found) < 5_000_000
 
 
+def test_only_new_pieces_are_examined_by_the_encoder(monkeypatch):
+    texts = ["w" * 7 + " known words" * 5000, "known words" + " known" * 5000 + " Straße'x \u00c3 new"]
+    seen, letters = [], token_ids._letters
+    encoder = token_ids.LibraryEncoder(vocabulary("byte_bpe_50k.json"))
+    monkeypatch.setattr(token_ids, "_letters", lambda data: seen.append(len(data)) or letters(data))
+    cache, found = PieceIds(encoder), []
+    for text in texts:
+        data = np.frombuffer(text.encode(), np.uint8)
+        pieces, _ = token_ids.piece_spans(data, np.array([0, len(data)]))
+        seen.clear()
+        found.append(cache.encode(data, pieces[:-1], pieces[1:])[0].tolist() + [0])
+        assert len(seen) == 1 and seen[0] < 100
+    assert found == library_ids("byte_bpe_50k.json", texts, 0)
+
+
 @pytest.mark.parametrize("ids", [np.zeros(1), np.full(5000, 65535), np.arange(2048), np.arange(9000) % 7,
                                  np.random.default_rng(0).integers(0, 65536, 6001)])
 def test_range_coder_round_trip(ids):
