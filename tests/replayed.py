@@ -17,3 +17,15 @@ def replay(spark, messages, segments=3):
         (ranges.where(F.col("_range") == n).drop("_range").coalesce(1)
          .write.parquet(f"{work}/archive/{n}"))
     return work, topics.stream_archive(spark, f"{work}/archive/*/*.parquet", files_per_trigger=1)
+
+
+def counted(stream):
+    """The stream, and a counter of the rows that pass each time it is read."""
+    passed = stream.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            passed.add(batch.num_rows)
+            yield batch
+
+    return stream.mapInArrow(count, stream.schema), passed

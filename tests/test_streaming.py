@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tests.replayed import replay
+from tests.replayed import counted, replay
 from tidewater.operators.batching import with_batches
 from tidewater.plans import audit, landing
 from tidewater.session import configure
@@ -82,6 +82,24 @@ def test_ring_replaces_old_slots_across_micro_batches(spark):
     assert spark.read.parquet(f"{work}/counters").agg(F.max("seen")).first()[0] == 23
 
 
+def test_the_ring_reads_each_message_once_and_keeps_odd_rows_apart(spark):
+    configure(spark)
+    # Made-up messages for the test: records with and without fields, one of them twice, and non-records.
+    values = ['{"event_id":"a","type":"t"}', '{"event_id":null,"device_id":7}', "{}", "{}", None, "", "[1]", '{"a":1} x', "null"]
+    offsets = [0, 1, 2, 2, 3, 4, 5, 6, 7]
+    rows = [(None, v if v is None else bytearray(v.encode()), "t", 0, o, None, 0) for v, o in zip(values, offsets)]
+    rows += [(None, bytearray(b"\xff"), "t", 0, 8, None, 0), (None, bytearray(b"{}"), "t", 1, 0, None, 0)]
+    work, stream = replay(spark, spark.createDataFrame(rows, topics.MESSAGE_SCHEMA), 2)
+    stream, passed = counted(stream)
+    ring = landing.run_ring(spark, stream, work, size=3, slots=3)
+    assert passed.value == len(rows)
+    found = sorted(((r.partition, r.offset, r.batch_no, r.event_id, r.device_id, r.type) for r in ring.collect()), key=str)
+    assert found == [(0, 0, 0, "a", None, "t"), (0, 1, 0, None, None, None), (0, 2, 0, None, None, None),
+                     (0, 2, 1, None, None, None), (1, 0, 0, None, None, None)]
+    rejects = {(r.offset, r.value) for r in spark.read.parquet(f"{work}/rejects").collect()}
+    assert rejects == {(3, None), (4, ""), (5, "[1]"), (6, '{"a":1} x'), (7, "null"), (8, "\ufffd")}
+
+
 def test_hourly_active_devices_and_stream_dedupe(spark, sf):
     import datetime as dt
     import re

land_rolling_ring: parse each micro-batch once

Symptom: every micro-batch of the ring was read and its JSON parsed three times: to sample offset ranges, to number the records, and to write the rejects.
Evidence: over 620,000 messages in three micro-batches land_rolling_ring read 8,986,258 rows, and the three passes of the first micro-batch took 21 of the job's 104 CPU seconds.
Fix: the parsed fields, and the values of rejected messages only, are kept on the executors' disks until the micro-batch is written; all three steps read those.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1215 -> 965 s, shuffle 1.11 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 7.74 -> 4.27 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 268 -> 303 MB; at 6 GB of input CPU 3754 -> 2524 s, shuffle 5.19 -> 5.16 GB, spill 0.00 -> 0.00 GB, read 43.76 -> 23.35 GB, longest task 28 -> 37 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1142 -> 929 s, shuffle 1.11 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 7.74 -> 4.27 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 268 -> 303 MB.

@@ -13,6 +13,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -364,12 +365,21 @@ def run_ring(spark: SparkSession, stream: DataFrame, work: str, size: int = RING
     batches of ``size``, and each batch lands in slot ``batch_no mod slots``,
     replacing the older batch there; non-records go to ``work/rejects``.
     Returns the ring's Parquet contents."""
+    fields = {n: rec_ops.BEACON_FIELDS[n] for n in RING_FIELDS}
+
     def write(df, batch_id):
-        staged = with_record(df)
-        recs = extract(staged.where(F.col("_rec").isNotNull()), "_rec", {n: rec_ops.BEACON_FIELDS[n] for n in RING_FIELDS})
-        numbered = number_on(recs.select("topic", "partition", "offset", *RING_FIELDS), batch_id, f"{work}/counters")
-        land_ring_batch(spark, numbered.withColumn("batch_no", batch_of("n", size)).drop("n"), work, batch_id, slots)
-        runner.write_batch(rejected(staged.where(F.col("_rec").isNull())), f"{work}/rejects", batch_id)
+        staged = with_record(df).withColumn("_accepted", F.col("_rec").isNotNull())
+        rejected_value = F.when(~F.col("_accepted"), F.col("value")).alias("value")
+        # numbering reads its input twice and the rejects once more; what they need of a message is small
+        parsed = (extract(staged, "_rec", fields)
+                  .select("topic", "partition", "offset", "_accepted", rejected_value, *RING_FIELDS).persist(StorageLevel.DISK_ONLY))
+        try:
+            recs = parsed.where("_accepted").select("topic", "partition", "offset", *RING_FIELDS)
+            numbered = number_on(recs, batch_id, f"{work}/counters")
+            land_ring_batch(spark, numbered.withColumn("batch_no", batch_of("n", size)).drop("n"), work, batch_id, slots)
+            runner.write_batch(rejected(parsed.where(~F.col("_accepted"))), f"{work}/rejects", batch_id)
+        finally:
+            parsed.unpersist()
 
     runner.land(stream, write, f"{work}/checkpoint", _name("ring"))
     # a topic without records leaves no folder; this adds one without rows
