@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from tests.replayed import counted, replay
 from tidewater.operators.batching import with_batches
 from tidewater.plans import audit, landing
-from tidewater.session import configure
+from tidewater.session import configure, work_dir
 from tidewater.sources import topics
 from tidewater.streaming import aggregates, runner
+from tidewater.streaming import landing as stream_landing
 
 
 def _run(spark, stream, work, drill=None, mode="append"):
@@ -100,6 +101,25 @@ def test_the_ring_reads_each_message_once_and_keeps_odd_rows_apart(spark):
     assert rejects == {(3, None), (4, ""), (5, "[1]"), (6, '{"a":1} x'), (7, "null"), (8, "\ufffd")}
 
 
+def test_csv_landing_reads_each_message_once_and_rejects_odd_rows(spark):
+    configure(spark)
+    # Made-up messages for the test: records that fit the header, one of them twice, a record with another key, and non-records.
+    values = ['{"a":1,"b":"x,y"}', '{"b":null}', "{}", "{}", '{"a":1,"c":2}', None, "", "[1]", '{"a":1} x', "null"]
+    offsets = [0, 1, 2, 2, 3, 4, 5, 6, 7, 8]
+    rows = [(None, v if v is None else bytearray(v.encode()), "t", 0, o, None, 0) for v, o in zip(values, offsets)]
+    rows.append((None, bytearray(b"\xff"), "t", None, None, None, 0))
+    for header, lines in ((["a", "b"], [(0, '1,"x,y"'), (1, ","), (2, ","), (2, ",")]), ([], [(2, ""), (2, "")])):
+        work = work_dir(spark, "csv")
+        spark.createDataFrame(rows, topics.MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{work}/in")
+        stream, passed = counted(topics.stream_archive(spark, f"{work}/in"))
+        stream_landing.land_csv(stream, header, f"{work}/csv", f"{work}/log", f"{work}/rejects", f"{work}/checkpoint")
+        assert passed.value == len(rows)
+        assert sorted((r.offset, r.csv_line) for r in runner.read_batches(spark, f"{work}/log").collect()) == lines
+        texts = [(o, v) for v, o in zip(values, offsets) if o not in dict(lines)] + [(None, "\ufffd")]
+        rejects = [(r.offset, r.value) for r in runner.read_batches(spark, f"{work}/rejects").collect()]
+        assert sorted(rejects, key=str) == sorted(texts, key=str)
+
+
 def test_hourly_active_devices_and_stream_dedupe(spark, sf):
     import datetime as dt
     import re

land_topic_csv: parse each micro-batch once, also for its rejects

Symptom: the stream was read and its JSON parsed a second time to find the messages that are no records.
Evidence: over 620,000 messages land_topic_csv read 2,308,108 rows, and writing 6,921 rejects took 14.1 of the job's 136 CPU seconds.
Fix: messages that are no records stay beside the CSV lines, which were kept for the length of a micro-batch already; all rejects come from there. The values of accepted records are no longer kept with their lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 861 -> 845 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 2.49 GB, longest task 48 -> 54 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3988 -> 3214 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 28.68 -> 14.94 GB, longest task 89 -> 78 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 898 -> 745 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 2.49 GB, longest task 60 -> 43 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -289,14 +289,16 @@ def land_csv(stream: DataFrame, header: list[str], out: str, log: str, rejects:
 
     def write(df, batch_id):
         staged = with_record(df)
-        lines = aligned_lines(staged.where(F.col("_rec").isNotNull()), header, quote_empty).persist()
+        # a message that is no record goes along without a text, and so fits no header
+        text = F.when(F.col("_rec").isNotNull(), F.col("_text"))
+        lines = (aligned_lines(staged.withColumn("_text", text), header, quote_empty)
+                 .withColumn("_fits", F.coalesce("_fits", F.lit(False)))
+                 .withColumn("value", F.when(~F.col("_fits"), F.col("value"))).persist())
         try:
             good = lines.where("_fits")
             write_csv_parts(good, out, header, batch_id)
             runner.write_batch(good.select("partition", "offset", "csv_line"), log, batch_id)
-            bad = (staged.where(F.col("_rec").isNull()).select("topic", "partition", "offset", "value")
-                   .unionByName(lines.where(~F.col("_fits")).select("topic", "partition", "offset", "value")))
-            runner.write_batch(rejected(bad), rejects, batch_id)
+            runner.write_batch(rejected(lines.where(~F.col("_fits"))), rejects, batch_id)
         finally:
             lines.unpersist()
 
